@@ -49,22 +49,49 @@ def segment_union(returns: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Mean return per group and horizon over all entries: ``by``, yrN_gain_perc…"""
-    aggs = [c for n in horizons for c in sum_and_count(_ret(n), f"all{n}")]
-    return returns.groupBy(*by).agg(*aggs).select(*by, *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])
-
-
-def segment_mean_report(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Two rows per group, 'all_trades' and 'new_high_trades', with yrN_gain_perc means.
+def segment_sums(
+    returns: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int] = HORIZONS,
+    yearly: bool = False,
+    all_: bool = True,
+    new: bool = True,
+) -> DataFrame:
+    """Exact partial sums and counts per group (and entry year when ``yearly``).
 
-    The new-high row exists even when the group has no new high (NULL means).
+    Columns ``allN_sum``/``allN_n`` over all entries and ``newN_sum``/``newN_n``
+    over new-high entries. Sums and counts merge by addition, so they can be
+    rolled up to coarser groups with ``rollup_sums`` before the means are
+    finished.
     """
     aggs = []
     for n in horizons:
-        aggs += sum_and_count(_ret(n), f"all{n}")
-        aggs += sum_and_count(F.when(_is_new_high(), _ret(n)), f"new{n}")
-    sums = returns.groupBy(*by).agg(*aggs)
+        if all_:
+            aggs += sum_and_count(_ret(n), f"all{n}")
+        if new:
+            aggs += sum_and_count(F.when(_is_new_high(), _ret(n)), f"new{n}")
+    keys = [F.col(k) for k in by]
+    if yearly:
+        keys.append(entry_year("trade_date").alias("trade_year"))
+    return returns.groupBy(*keys).agg(*aggs)
+
+
+def rollup_sums(sums: DataFrame, mapping: DataFrame, key: str, to_by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Re-groups partial sums from ``key`` to the coarser ``to_by`` given by ``mapping`` (key -> to_by).
+
+    The inner join drops keys without a mapping; ``extra`` grouping columns
+    (such as the entry year) are kept.
+    """
+    measures = [c for c in sums.columns if c.endswith("_sum") or c.endswith("_n")]
+    return (
+        sums.join(mapping.select(key, *to_by), key)
+        .groupBy(*to_by, *extra)
+        .agg(*[F.sum(c).alias(c) for c in measures])
+    )
+
+
+def finish_segment_means(sums: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Two rows per group from ``segment_sums``: 'all_trades' and 'new_high_trades' with yrN_gain_perc."""
     rows = F.array(
         *[
             F.struct(
@@ -77,25 +104,40 @@ def segment_mean_report(returns: DataFrame, by: Sequence[str], horizons: Sequenc
     return sums.select(*by, F.inline(rows))
 
 
-def _yearly_sums(returns: DataFrame, by: Sequence[str], horizons: Sequence[int], all_: bool, new: bool) -> DataFrame:
-    aggs = []
+def finish_yearly_report(sums: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per group and year from yearly ``segment_sums``: all-entry and new-high means side by side."""
+    cols = []
     for n in horizons:
-        if all_:
-            aggs += sum_and_count(_ret(n), f"all{n}")
-        if new:
-            aggs += sum_and_count(F.when(_is_new_high(), _ret(n)), f"new{n}")
-    return returns.groupBy(*by, entry_year("trade_date").alias("trade_year")).agg(*aggs)
+        cols += [
+            mean_from(f"all{n}").alias(f"all_trades_yr{n}_gain_perc"),
+            mean_from(f"new{n}").alias(f"new_high_trades_yr{n}_gain_perc"),
+        ]
+    return sums.select(*by, "trade_year", *cols)
+
+
+def mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Mean return per group and horizon over all entries: ``by``, yrN_gain_perc…"""
+    sums = segment_sums(returns, by, horizons, new=False)
+    return sums.select(*by, *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])
+
+
+def segment_mean_report(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Two rows per group, 'all_trades' and 'new_high_trades', with yrN_gain_perc means.
+
+    The new-high row exists even when the group has no new high (NULL means).
+    """
+    return finish_segment_means(segment_sums(returns, by, horizons), by, horizons)
 
 
 def yearly_mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Mean return of all entries per group, entry year and horizon."""
-    sums = _yearly_sums(returns, by, horizons, True, False)
+    sums = segment_sums(returns, by, horizons, yearly=True, new=False)
     return sums.select(*by, "trade_year", *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])
 
 
 def conditional_mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Mean return of new-high entries per group and entry year; NULL for a year without any."""
-    sums = _yearly_sums(returns, by, horizons, False, True)
+    sums = segment_sums(returns, by, horizons, yearly=True, all_=False)
     return sums.select(
         *by, "trade_year", *[mean_from(f"new{n}").alias(f"new_high_trades_yr{n}_gain_perc") for n in horizons]
     )
@@ -103,14 +145,7 @@ def conditional_mean_returns(returns: DataFrame, by: Sequence[str], horizons: Se
 
 def yearly_report(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per group and entry year, side by side: all-entry and new-high mean for each horizon."""
-    sums = _yearly_sums(returns, by, horizons, True, True)
-    cols = []
-    for n in horizons:
-        cols += [
-            mean_from(f"all{n}").alias(f"all_trades_yr{n}_gain_perc"),
-            mean_from(f"new{n}").alias(f"new_high_trades_yr{n}_gain_perc"),
-        ]
-    return sums.select(*by, "trade_year", *cols)
+    return finish_yearly_report(segment_sums(returns, by, horizons, yearly=True), by, horizons)
 
 
 def ordered_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:

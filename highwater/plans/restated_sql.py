@@ -141,28 +141,28 @@ medians AS (
 )"""
 
 
-def _segment_rows(key: str, horizons=HORIZONS) -> str:
+def _segment_rows(key: str, horizons=HORIZONS, source: str = "fr") -> str:
     parts = []
     for n in horizons:
-        parts.append(f"SELECT {key}, 'all_trade' AS segment, {n} AS horizon, yr{n}_gain_percent AS value FROM fr")
+        parts.append(f"SELECT {key}, 'all_trade' AS segment, {n} AS horizon, yr{n}_gain_percent AS value FROM {source}")
         parts.append(
             f"SELECT {key}, 'new_high_trades' AS segment, {n} AS horizon, yr{n}_gain_percent AS value "
-            f"FROM fr WHERE is_new_high_yn = 'y'"
+            f"FROM {source} WHERE is_new_high_yn = 'y'"
         )
     return " UNION ALL ".join(parts)
 
 
-def _median_report(with_: str, key: str, nulls: str) -> str:
+def _median_report(with_: str, key: str, nulls: str, source: str = "fr") -> str:
     cols = ", ".join(f"max(CASE WHEN horizon = {n} THEN median END) AS yr{n}_median_gain" for n in HORIZONS)
     return (
         with_
         + ","
-        + _median_sql(f"{key}, segment, horizon", _segment_rows(key), nulls)
+        + _median_sql(f"{key}, segment, horizon", _segment_rows(key, HORIZONS, source), nulls)
         + f"\nSELECT {key}, segment, {cols} FROM medians GROUP BY {key}, segment"
     )
 
 
-def _mean_report(with_: str, key: str) -> str:
+def _mean_report(with_: str, key: str, source: str = "fr") -> str:
     all_ = ", ".join(f"{mean_sql(f'yr{n}_gain_percent')} AS yr{n}_gain_perc" for n in HORIZONS)
     new = ", ".join(
         f"{mean_sql(f'CASE WHEN is_new_high_yn = ' + chr(39) + 'y' + chr(39) + f' THEN yr{n}_gain_percent END')} "
@@ -171,12 +171,12 @@ def _mean_report(with_: str, key: str) -> str:
     )
     return (
         with_
-        + f"\nSELECT {key}, 'all_trades' AS segment, {all_} FROM fr GROUP BY {key}"
-        + f"\nUNION ALL SELECT {key}, 'new_high_trades' AS segment, {new} FROM fr GROUP BY {key}"
+        + f"\nSELECT {key}, 'all_trades' AS segment, {all_} FROM {source} GROUP BY {key}"
+        + f"\nUNION ALL SELECT {key}, 'new_high_trades' AS segment, {new} FROM {source} GROUP BY {key}"
     )
 
 
-def _yearly_report(with_: str, key: str) -> str:
+def _yearly_report(with_: str, key: str, source: str = "fr") -> str:
     cols = []
     for n in HORIZONS:
         cols.append(f"{mean_sql(f'yr{n}_gain_percent')} AS all_trades_yr{n}_gain_perc")
@@ -187,7 +187,7 @@ def _yearly_report(with_: str, key: str) -> str:
     return (
         with_
         + f"\nSELECT {key}, CAST(year(trade_date) AS INTEGER) AS trade_year, {', '.join(cols)} "
-        + f"FROM fr GROUP BY {key}, year(trade_date)"
+        + f"FROM {source} GROUP BY {key}, year(trade_date)"
     )
 
 
@@ -369,3 +369,107 @@ INDEX_LOAD_SQL = (
     + _series_cte("index_levels", "index_id", "index_code")
     + "\nSELECT index_id, index_code, trade_date, close_price FROM series_all"
 )
+
+
+# Vendor feed of instrument closes
+
+DAILY_CLOSES_LOAD_SQL = (
+    "WITH "
+    + _series_cte("daily_closes", "instrument_id")
+    + "\nSELECT instrument_id, trade_date, close_price, received_at, revisions FROM series_all "
+    + "WHERE close_price IS NULL OR close_price > 0"
+)
+
+PANEL_WITH = (
+    "WITH "
+    + _series_cte("daily_closes", "instrument_id")
+    + ",\nseries AS (SELECT instrument_id, trade_date, close_price FROM series_all "
+    + "WHERE close_price IS NULL OR close_price > 0)"
+    + _forward_ctes("instrument_id")
+    + """,
+attrs AS (
+  SELECT i.instrument_id, e.exchange_code, i.kind, nullif(lower(trim(i.sector, ' ')), '') AS sector
+  FROM instruments i JOIN exchanges e ON i.exchange_id = e.exchange_id
+),
+frx AS (SELECT fr.*, a.exchange_code, a.kind, a.sector FROM fr JOIN attrs a USING (instrument_id))"""
+)
+
+FORWARD_RETURNS_PANEL_SQL = PANEL_WITH + "\nSELECT * EXCLUDE (exchange_code, kind, sector) FROM frx"
+
+INSTRUMENT_SEGMENT_MEAN_REPORT_SQL = _mean_report(PANEL_WITH, "instrument_id")
+
+INSTRUMENT_YEARLY_REPORT_SQL = _yearly_report(PANEL_WITH, "instrument_id")
+
+INSTRUMENT_SEGMENT_MEDIAN_REPORT_SQL = _median_report(PANEL_WITH, "instrument_id", "count")
+
+EXCHANGE_SEGMENT_MEAN_REPORT_SQL = _mean_report(PANEL_WITH, "exchange_code", "frx")
+
+SECTOR_SEGMENT_MEAN_REPORT_SQL = _mean_report(PANEL_WITH, "sector", "frx")
+
+KIND_SEGMENT_MEAN_REPORT_SQL = _mean_report(PANEL_WITH, "kind", "frx")
+
+EXCHANGE_YEARLY_REPORT_SQL = _yearly_report(PANEL_WITH, "exchange_code", "frx")
+
+EXCHANGE_SEGMENT_MEDIAN_REPORT_SQL = _median_report(PANEL_WITH, "exchange_code", "count", "frx")
+
+EXCHANGE_SEGMENT_MEDIAN_REPORT_NONNULL_SQL = _median_report(PANEL_WITH, "exchange_code", "drop", "frx")
+
+HORIZON_COVERAGE_REPORT_SQL = (
+    PANEL_WITH
+    + """,
+classed AS (
+  SELECT l.instrument_id, l.horizon,
+         CASE WHEN censored THEN 'censored' WHEN exit_row_number IS NULL THEN 'unmatched'
+              WHEN ret IS NOT NULL THEN 'with_return' ELSE 'null_price' END AS klass
+  FROM long l WHERE trade_date >= DATE '1998-01-01'
+)
+SELECT a.exchange_code, c.horizon, count(*) AS entries,
+       count(*) FILTER (WHERE klass = 'with_return') AS with_return,
+       count(*) FILTER (WHERE klass = 'unmatched') AS unmatched,
+       count(*) FILTER (WHERE klass = 'censored') AS censored,
+       count(*) FILTER (WHERE klass = 'null_price') AS null_price
+FROM classed c JOIN attrs a USING (instrument_id)
+GROUP BY a.exchange_code, c.horizon"""
+)
+
+SERIES_GAP_REPORT_SQL = (
+    "WITH "
+    + _series_cte("daily_closes", "instrument_id")
+    + """,
+kept AS (SELECT * FROM series_all WHERE close_price IS NULL OR close_price > 0),
+gaps AS (
+  SELECT instrument_id, trade_date,
+         trade_date - lag(trade_date) OVER (PARTITION BY instrument_id ORDER BY trade_date) AS gap
+  FROM kept
+)
+SELECT instrument_id, count(*) AS rows, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days, count(*) FILTER (WHERE gap > 10) AS gaps_over_10
+FROM gaps GROUP BY instrument_id"""
+)
+
+CONFLICTING_REVISIONS_SQL = """
+WITH dated AS (SELECT * FROM daily_closes WHERE trade_date IS NOT NULL),
+per_day AS (
+  SELECT instrument_id, trade_date,
+         count(DISTINCT close_price) + max(CASE WHEN close_price IS NULL THEN 1 ELSE 0 END) AS distinct_closes,
+         count(*) AS rows, max(received_at) AS latest
+  FROM dated GROUP BY instrument_id, trade_date
+),
+latest_rows AS (
+  SELECT d.instrument_id, d.trade_date,
+         count(DISTINCT d.close_price) + max(CASE WHEN d.close_price IS NULL THEN 1 ELSE 0 END) AS latest_values
+  FROM dated d JOIN per_day p
+    ON d.instrument_id = p.instrument_id AND d.trade_date = p.trade_date AND d.received_at = p.latest
+  GROUP BY d.instrument_id, d.trade_date
+),
+winners AS (
+  SELECT instrument_id, trade_date, close_price AS winner FROM (
+    SELECT *, row_number() OVER (PARTITION BY instrument_id, trade_date
+                                 ORDER BY received_at DESC, close_price DESC NULLS LAST) AS pick
+    FROM dated) WHERE pick = 1
+)
+SELECT p.instrument_id, p.trade_date, CAST(p.distinct_closes AS BIGINT) AS distinct_closes, p.rows, w.winner,
+       l.latest_values > 1 AS same_time_conflict
+FROM per_day p JOIN latest_rows l USING (instrument_id, trade_date) JOIN winners w USING (instrument_id, trade_date)
+WHERE p.distinct_closes > 1
+"""
