@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from highwater.operators.series import FLAG
+from highwater.operators.series import FLAG, PREV_HIGH, flag_new_highs
 from highwater.plans import reports
 from highwater.plans.forward import forward_returns, forward_returns_long
 from highwater.sources.prices import daily_closes_quarantine, load_daily_closes, price_scan
@@ -208,3 +208,59 @@ def exchange_segment_median_report_nonnull(spark: SparkSession, tables_dir: str)
 def approx_exchange_segment_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exchange, rank medians (NULLs counted) from a quantile sketch, rank error at most n/10000."""
     return reports.approx_segment_median_report(_exchange_returns(spark, tables_dir), ["exchange_code"])
+
+
+# Views kept current by the incremental and streaming jobs
+
+
+def new_high_alerts(closes: DataFrame) -> DataFrame:
+    """Days that closed at a new all-time high (full history, NULL closes excluded).
+
+    Columns: instrument_id, trade_date, close_price, prev_high (the previous
+    row's running high, NULL on an instrument's first day).
+    """
+    flagged = flag_new_highs(closes.select(*BY, "trade_date", "close_price"), BY)
+    return flagged.where((F.col(FLAG) == "y") & F.col("close_price").isNotNull()).select(
+        *BY, "trade_date", "close_price", F.col(PREV_HIGH).alias("prev_high")
+    )
+
+
+def running_high_summary(closes: DataFrame) -> DataFrame:
+    """Per instrument: last day, all-time high, the earliest day it was reached, and new-high days so far."""
+    flagged = flag_new_highs(closes.select(*BY, "trade_date", "close_price"), BY)
+    # Largest close first, then the earliest date (dates negated as day numbers).
+    best = F.max(F.struct(F.col("close_price"), (-F.unix_date("trade_date")).alias("neg_day")))
+    summary = flagged.groupBy(*BY).agg(
+        F.max("trade_date").alias("last_trade_date"),
+        best.alias("_best"),
+        F.count(F.when(F.col(FLAG) == "y", F.lit(1))).alias("new_high_days"),
+    )
+    high = F.col("_best.close_price")
+    return summary.select(
+        *BY,
+        "last_trade_date",
+        high.alias("all_time_high"),
+        F.when(high.isNotNull(), F.date_from_unix_date(-F.col("_best.neg_day"))).alias("high_date"),
+        "new_high_days",
+    )
+
+
+def instrument_return_sums(closes: DataFrame) -> DataFrame:
+    """Per instrument, exact sums and counts of its entries' returns, all and new-high (see ``reports.segment_sums``)."""
+    returns = forward_returns(closes.select(*BY, "trade_date", "close_price"), BY)
+    return reports.segment_sums(returns, BY)
+
+
+def pooled_exchange_means(sums: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Exchange segment means from per-instrument sums."""
+    pooled = reports.rollup_sums(sums, attributes, "instrument_id", ["exchange_code"])
+    return reports.finish_segment_means(pooled, ["exchange_code"])
+
+
+def stream_new_high_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over the whole feed in one batch: new-high days of the curated closes."""
+    return new_high_alerts(curated_closes(spark, tables_dir))
+
+
+def running_high_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return running_high_summary(curated_closes(spark, tables_dir))

@@ -473,3 +473,61 @@ SELECT p.instrument_id, p.trade_date, CAST(p.distinct_closes AS BIGINT) AS disti
 FROM per_day p JOIN latest_rows l USING (instrument_id, trade_date) JOIN winners w USING (instrument_id, trade_date)
 WHERE p.distinct_closes > 1
 """
+
+
+# Quote lines
+
+QUOTE_LINES_PARSED_SQL = r"""
+WITH lines AS (
+  SELECT line_id, feed_file, line_no, received_at,
+         list_transform(string_split(raw_line, ','), lambda x: regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g')) AS f
+  FROM quote_lines
+  WHERE regexp_replace(raw_line, '^[ \t]+|[ \t]+$', '', 'g') <> ''
+),
+body AS (SELECT * FROM lines WHERE lower(f[1]) <> 'exchange_code'),
+lookup AS (
+  SELECT upper(regexp_replace(e.exchange_code, '^[ \t]+|[ \t]+$', '', 'g')) AS code,
+         upper(regexp_replace(i.ticker, '^[ \t]+|[ \t]+$', '', 'g')) AS ticker,
+         max(i.instrument_id) AS instrument_id
+  FROM instruments i JOIN exchanges e USING (exchange_id)
+  GROUP BY 1, 2 HAVING count(*) = 1
+),
+typed AS (
+  SELECT b.*,
+         len(f) = 4 AS four,
+         CASE WHEN len(f) = 4 AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(f[3], '%Y-%m-%d')::DATE END AS d,
+         len(f) = 4 AND (f[4] = '' OR upper(f[4]) = 'NA') AS no_price,
+         CASE WHEN len(f) = 4 AND regexp_full_match(f[4], '[+-]?[0-9]*(\.[0-9]*)?') AND regexp_matches(f[4], '[0-9]')
+              THEN round(TRY_CAST(f[4] AS DECIMAL(38,10)), 2) END AS p
+  FROM body b
+),
+classified AS (
+  SELECT t.*, l.instrument_id AS iid,
+         CASE WHEN NOT four THEN 'bad_format'
+              WHEN d IS NULL OR strftime(d, '%Y-%m-%d') <> f[3] THEN 'bad_date'
+              WHEN NOT (no_price OR coalesce(p > 0 AND p < 1000000, false)) THEN 'bad_price'
+              WHEN l.instrument_id IS NULL THEN 'unknown_instrument'
+              ELSE 'ok' END AS status
+  FROM typed t LEFT JOIN lookup l ON four AND l.code = upper(t.f[1]) AND l.ticker = upper(t.f[2])
+)
+SELECT line_id, feed_file, line_no,
+       CASE WHEN status = 'ok' THEN iid END AS instrument_id,
+       CASE WHEN status = 'ok' THEN d END AS trade_date,
+       CASE WHEN status = 'ok' AND NOT no_price THEN CAST(p AS DECIMAL(8,2)) END AS close_price,
+       status, received_at
+FROM classified
+"""
+
+QUOTE_REJECT_SUMMARY_SQL = (
+    "SELECT status, count(*) AS lines FROM (" + QUOTE_LINES_PARSED_SQL + ") GROUP BY status"
+)
+
+MERGE_QUOTE_BACKFILL_SQL = (
+    "WITH parsed AS (" + QUOTE_LINES_PARSED_SQL + "),\n"
+    + "candidates AS (SELECT instrument_id, trade_date, close_price, received_at FROM daily_closes "
+    + "UNION ALL SELECT instrument_id, trade_date, close_price, received_at FROM parsed WHERE status = 'ok'),"
+    + _series_cte("candidates", "instrument_id")
+    + "\nSELECT instrument_id, trade_date, close_price, received_at, revisions FROM series_all "
+    + "WHERE close_price IS NULL OR close_price > 0"
+)

@@ -1,0 +1,98 @@
+"""Versioned Parquet tables for incremental jobs: copy-on-write by partition.
+
+No table format with ``MERGE`` ships with plain Spark, so incremental jobs
+keep their tables as numbered snapshots in one folder:
+
+* ``v=<n>/_part=<p>/…`` holds the data of the partitions rewritten by version n;
+* ``_commits/<n>/`` holds a one-line JSON manifest written after the data:
+  for every live partition, the version whose folder holds it, plus
+  job metadata such as a watermark or the last applied batch id.
+
+A version exists only once its manifest has been committed (Spark's
+``_SUCCESS`` marker), so a job that dies mid-batch leaves the previous version
+in force and simply writes the same version again when rerun. Each commit
+rewrites only the partitions it recomputed; the others are carried over by
+reference. Files go through Spark's writers and the Hadoop FileSystem API, so
+any storage the cluster can reach works.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+PART = "_part"
+
+
+class SnapshotTable:
+    """A table at ``path`` made of committed, partition-level snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # Storage access
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _exists(self, path: str) -> bool:
+        fs, hpath = self._fs_path(path)
+        return fs.exists(hpath)
+
+    def _committed_versions(self) -> list[int]:
+        fs, hpath = self._fs_path(f"{self.path}/_commits")
+        if not fs.exists(hpath):
+            return []
+        versions = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.isdigit() and self._exists(f"{self.path}/_commits/{name}/_SUCCESS"):
+                versions.append(int(name))
+        return sorted(versions)
+
+    # Reading
+
+    def state(self) -> dict | None:
+        """The latest committed manifest: ``{"version", "parts", "meta"}``, or None for a new table."""
+        versions = self._committed_versions()
+        if not versions:
+            return None
+        line = self.spark.read.text(f"{self.path}/_commits/{versions[-1]:08d}").first()[0]
+        return json.loads(line)
+
+    def read(self, parts: Iterable | None = None, state: dict | None = None) -> DataFrame | None:
+        """Rows of the committed version (only ``parts`` if given); None when there are none."""
+        state = state if state is not None else self.state()
+        if state is None:
+            return None
+        wanted = state["parts"] if parts is None else {str(p): state["parts"][str(p)] for p in parts if str(p) in state["parts"]}
+        if not wanted:
+            return None
+        paths = [f"{self.path}/v={version:08d}/{PART}={part}" for part, version in sorted(wanted.items())]
+        return self.spark.read.parquet(*paths)
+
+    # Writing
+
+    def commit(self, rows: DataFrame, replaced_parts: Iterable, meta: dict, state: dict | None = None) -> dict:
+        """Writes ``rows`` (with an int column ``_part``) as the next version and commits its manifest.
+
+        Every partition in ``replaced_parts`` is replaced by the rows given
+        for it, or dropped when none are given; other partitions carry over.
+        """
+        state = state if state is not None else self.state()
+        version = 1 if state is None else state["version"] + 1
+        replaced = {str(p) for p in replaced_parts}
+        target = f"{self.path}/v={version:08d}"
+        rows.write.mode("overwrite").partitionBy(PART).parquet(target)
+        written = {p for p in replaced if self._exists(f"{target}/{PART}={p}")}
+        parts = {p: v for p, v in (state["parts"] if state else {}).items() if p not in replaced}
+        parts.update({p: version for p in written})
+        manifest = {"version": version, "parts": parts, "meta": meta}
+        line = self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
+        line.coalesce(1).write.mode("overwrite").text(f"{self.path}/_commits/{version:08d}")
+        return manifest

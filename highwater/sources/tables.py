@@ -56,6 +56,14 @@ def stored_table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}"
 
 
+def run_scoped_path(spark: SparkSession, name: str, source: str) -> str:
+    """Stored-table location for state derived from ``source``: one table per input folder."""
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/{name}/{digest}"
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Stores ``df`` at ``path``, replacing earlier contents, and returns the table as read back.
 
