@@ -531,3 +531,24 @@ MERGE_QUOTE_BACKFILL_SQL = (
     + "\nSELECT instrument_id, trade_date, close_price, received_at, revisions FROM series_all "
     + "WHERE close_price IS NULL OR close_price > 0"
 )
+
+NEW_HIGH_ALERTS_SQL = (
+    PANEL_WITH
+    + "\nSELECT instrument_id, trade_date, close_price, prev_high FROM flags "
+    + "WHERE flag = 'y' AND close_price IS NOT NULL"
+)
+
+RUNNING_HIGH_SUMMARY_SQL = (
+    PANEL_WITH
+    + """,
+per AS (
+  SELECT instrument_id, max(trade_date) AS last_trade_date, max(close_price) AS all_time_high,
+         count(*) FILTER (WHERE flag = 'y') AS new_high_days
+  FROM flags GROUP BY instrument_id
+)
+SELECT p.instrument_id, p.last_trade_date, p.all_time_high,
+       (SELECT min(f.trade_date) FROM flags f WHERE f.instrument_id = p.instrument_id
+          AND f.close_price = p.all_time_high) AS high_date,
+       p.new_high_days
+FROM per p"""
+)
