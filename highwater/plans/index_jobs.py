@@ -38,7 +38,7 @@ from highwater.plans.forward import (
     horizon_cutoff,
 )
 from highwater.sources.prices import load_index_levels
-from highwater.sources.tables import read_table, replace_table, stored_table_path
+from highwater.sources.tables import read_table, replace_table, run_scoped_path, stored_table_path
 
 BY = ["index_id"]
 
@@ -340,3 +340,20 @@ def index_segment_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-horizon median tables joined on index and segment into one wide row."""
     tables = reports.median_tables(index_returns(spark, tables_dir), BY)
     return reports.segment_join([tables[n] for n in HORIZONS], BY)
+
+
+def full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole analysis end to end over the index levels.
+
+    Stores the per-entry returns (every report then reads the stored copy,
+    which also cuts the lineage), the yearly report, the segment mean report
+    and one median table per horizon, each replacing its earlier contents,
+    and returns the segment median report joined from the stored median tables.
+    """
+    root = run_scoped_path(spark, "full_report", tables_dir)
+    returns = replace_table(index_returns(spark, tables_dir), f"{root}/forward_returns")
+    replace_table(reports.yearly_report(returns, BY), f"{root}/yearly_report")
+    replace_table(reports.segment_mean_report(returns, BY), f"{root}/segment_mean_report")
+    medians = reports.median_tables(returns, BY)
+    stored = [replace_table(medians[n], f"{root}/median_yr{n}") for n in HORIZONS]
+    return reports.segment_join(stored, BY)

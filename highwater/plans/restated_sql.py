@@ -552,3 +552,13 @@ SELECT p.instrument_id, p.last_trade_date, p.all_time_high,
        p.new_high_days
 FROM per p"""
 )
+
+INGEST_QUOTE_LINES_SQL = (
+    "SELECT line_id, feed_file, line_no, instrument_id, trade_date, close_price, status FROM ("
+    + QUOTE_LINES_PARSED_SQL
+    + ")"
+)
+
+PRICE_SCAN_SQL = (
+    "SELECT instrument_id, exchange_code, trade_date, close_price, volume, source, received_at FROM daily_closes"
+)

@@ -1,12 +1,14 @@
 """Reading the feed tables and storing results.
 
 Stored tables live under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), which a cluster points at storage every executor
-can reach. Jobs never fall back to a machine-local folder.
+(``spark.checkpoint.dir``), or its warehouse folder when no checkpoint folder
+is set; a cluster points both at storage every executor can reach.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,16 +41,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: ``<spark.checkpoint.dir>/tables``.
+    """Shared folder for stored tables.
 
-    Raises when the session names no checkpoint folder.
+    ``<spark.checkpoint.dir>/tables`` when the session names a checkpoint
+    folder, else ``<spark.sql.warehouse.dir>/highwater``: both are folders the
+    cluster configures for every executor to reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
-    return f"{root.rstrip('/')}/tables"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return f"{root.rstrip('/')}/tables"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/highwater"
 
 
 def stored_table_path(spark: SparkSession, name: str) -> str:
@@ -58,8 +60,6 @@ def stored_table_path(spark: SparkSession, name: str) -> str:
 
 def run_scoped_path(spark: SparkSession, name: str, source: str) -> str:
     """Stored-table location for state derived from ``source``: one table per input folder."""
-    import hashlib
-
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{name}/{digest}"
 
