@@ -86,12 +86,6 @@ QUOTE_LINES_SCHEMA = StructType(
 )
 
 
-def _same_type(actual, expected) -> bool:
-    if isinstance(expected, StructType):
-        return isinstance(actual, StructType)
-    return actual == expected
-
-
 def price_scan(spark: SparkSession, path: str, schema: StructType = DAILY_CLOSES_SCHEMA) -> DataFrame:
     """Read a Parquet table with an explicit schema, failing on any mismatch.
 
@@ -106,13 +100,23 @@ def price_scan(spark: SparkSession, path: str, schema: StructType = DAILY_CLOSES
     for field in schema.fields:
         if field.name not in found:
             problems.append(f"{field.name}: missing")
-        elif not _same_type(found[field.name], field.dataType):
+        elif found[field.name] != field.dataType:
             problems.append(f"{field.name}: {found[field.name].simpleString()} != {field.dataType.simpleString()}")
     if problems:
         raise ValueError(f"schema mismatch in {path}: " + "; ".join(problems))
     return stored.select(*[F.col(f.name) for f in schema.fields])
 
 
+def price_scan_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+    """Read delimited price files with an explicit schema, failing on the first malformed value.
+
+    ``FAILFAST`` turns a value that does not fit its declared type (such as
+    a close above ``decimal(8,2)``'s maximum) into an error instead of a NULL.
+    Decimals with more places are rounded half up to the declared scale.
+    """
+    return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
+
+
 def latest_revision(
     feed: DataFrame,
     keys: Sequence[str],

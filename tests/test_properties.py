@@ -149,3 +149,30 @@ def test_rank_median_matches_brute_force_at_any_bucket_width(spark, rows, bucket
             for r in rank_median(df, ["g"], "v", "m", nulls, bucket_scale).collect()
         }
         assert got == model_median(rows, nulls)
+
+
+def test_approx_median_rank_error_is_within_tolerance(spark):
+    import random
+
+    from highwater.operators.quantiles import approx_rank_median
+
+    rng = random.Random(7)
+    rows = []
+    for g, (n, null_share) in enumerate([(6000, 0.0), (5000, 0.3), (4000, 0.6), (3, 0.0), (2, 1.0)]):
+        for _ in range(n):
+            rows.append((g, None if rng.random() < null_share else rng.randint(-20000, 60000)))
+    got = {
+        r["g"]: None if r["m"] is None else int(r["m"].scaleb(4))
+        for r in approx_rank_median(_frame(spark, rows), ["g"], "v", "m").collect()
+    }
+    for g in {g for g, _ in rows}:
+        vs = [v for gg, v in rows if gg == g]
+        present = sorted(v for v in vs if v is not None)
+        n, m = len(vs), len(present)
+        if m == 0:
+            assert got[g] is None
+            continue
+        k = min((n + 1) // 2, m)
+        first = present.index(got[g]) + 1
+        last = m - present[::-1].index(got[g])
+        assert first - 0.001 * n <= k <= last + 0.001 * n, (g, k, first, last)
