@@ -23,9 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from highwater.functions.arithmetic import absolute_gain, relative_return
+from highwater.functions.arithmetic import RETURN, absolute_gain, relative_return
 from highwater.functions.dates import lookback_start, plus_years
 from highwater.operators.series import FLAG, HIGH, ORDINAL, PREV_HIGH, entry_date_filter, new_high_flag
+from highwater.operators.span_min import AFTER, BEHIND, span_levels, span_min, with_sparse_minima
 
 HORIZONS = (1, 3, 5)
 TOLERANCE_DAYS = 10
@@ -37,6 +38,7 @@ def sweep_series(
     by: Sequence[str],
     horizons: Sequence[int] = HORIZONS,
     tolerance_days: int = TOLERANCE_DAYS,
+    lows: bool = False,
 ) -> DataFrame:
     """One row per series row with flags, ordinal, the series' last date and per-horizon exits.
 
@@ -46,11 +48,27 @@ def sweep_series(
     ``row_number``, ``last_date`` and, per horizon N, a struct ``hN`` with
     ``target``, ``exit_date``, ``exit_row_number`` and ``exit_price``
     (uncensored; NULL fields when no row lies in the tolerance window).
+
+    With ``lows`` each ``hN`` also holds ``low``: the lowest non-NULL close
+    over the rows after the entry up to and including the matched exit row.
+    The span minima come from a sparse table built in the same series window
+    (see ``highwater.operators.span_min``): entry rows carry the minima that
+    start after them, price rows those that end at them, and the as-of match
+    brings the exit row's minima to the target.
     """
     by = list(by)
     events = [F.struct(F.lit(0).alias("horizon"), F.col("trade_date").alias("at"))]
     events += [F.struct(F.lit(n).alias("horizon"), plus_years("trade_date", n).alias("at")) for n in horizons]
-    timeline = series.select(*by, "trade_date", "close_price", F.inline(F.array(*events)))
+    carry = []
+    if lows:
+        # A span (entry, target] holds at most one row per calendar day.
+        levels = span_levels(366 * max(horizons))
+        ordered = series.select(
+            *by, "trade_date", "close_price", F.row_number().over(Window.partitionBy(*by).orderBy("trade_date")).alias("_entry_row")
+        )
+        series = with_sparse_minima(ordered, by, "close_price", levels)
+        carry = ["_entry_row", AFTER, BEHIND]
+    timeline = series.select(*by, "trade_date", "close_price", *carry, F.inline(F.array(*events)))
 
     is_price = F.col("horizon") == 0
     w = Window.partitionBy(*by).orderBy("at", "horizon")
@@ -58,7 +76,10 @@ def sweep_series(
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     price_only = F.when(is_price, F.col("close_price"))
-    latest_row = F.when(is_price, F.struct(F.col("trade_date").alias("date"), F.col("close_price").alias("close")))
+    latest_fields = [F.col("trade_date").alias("date"), F.col("close_price").alias("close")]
+    if lows:
+        latest_fields.append(F.col(BEHIND).alias("behind"))
+    latest_row = F.when(is_price, F.struct(*latest_fields))
     swept = timeline.select(
         *by,
         "trade_date",
@@ -70,6 +91,7 @@ def sweep_series(
         F.count(F.when(is_price, F.lit(1))).over(upto).alias("ordinal"),
         F.last(latest_row, ignorenulls=True).over(upto).alias("latest"),
         F.max(F.when(is_price, F.col("trade_date"))).over(whole).alias("last_date"),
+        *carry[:2],
     )
 
     matched = F.col("latest.date") >= lookback_start(F.col("at"), tolerance_days)
@@ -79,6 +101,10 @@ def sweep_series(
         "exit_row_number": F.when(matched, F.col("ordinal")),
         "exit_price": F.when(matched, F.col("latest.close")),
     }
+    if lows:
+        held = F.col("ordinal") - F.col("_entry_row")
+        low = F.when(held >= 1, span_min(F.col(AFTER), F.col("latest.behind"), held)).otherwise(F.col("latest.close"))
+        exit_fields["low"] = F.when(matched, low)
     # Plain (non-struct) aggregates keep the fold a hash aggregate.
     folded = swept.groupBy(*by, "trade_date").agg(
         F.max(F.when(is_price, F.col("close_price"))).alias("close_price"),
@@ -203,3 +229,39 @@ def forward_returns_long(
         "censored",
         "last_date",
     )
+
+
+def forward_drawdowns(
+    series: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int] = HORIZONS,
+    tolerance_days: int = TOLERANCE_DAYS,
+    start_date: str | None = START_DATE,
+) -> DataFrame:
+    """Per entry day: the lowest close while the position is held, and the drawdown to it.
+
+    The holding period of horizon N runs from the day after the entry through
+    the matched exit row. Columns: ``by``, trade_date, close_price,
+    is_new_high_yn, then per horizon ``yrN_low_price`` (lowest non-NULL close
+    in the period, the exit included) and ``yrN_drawdown``: the fall from the
+    entry close to that low as a fraction, rounded half away from zero to 4
+    places, 0 when no close fell below the entry. Both are NULL wherever the
+    horizon's return is: a censored or unmatched horizon, or a NULL entry or
+    exit close. Highs use the full history; entries before ``start_date`` are
+    dropped afterwards.
+    """
+    swept = entry_date_filter(sweep_series(series, by, horizons, tolerance_days, lows=True), start_date)
+    close = F.col("close_price")
+    per_horizon = []
+    for n in horizons:
+        h = F.col(f"h{n}")
+        held = (
+            ~(F.col("trade_date") > horizon_cutoff(F.col("last_date"), n))
+            & close.isNotNull()
+            & h["exit_price"].isNotNull()
+        )
+        per_horizon += [
+            F.when(held, h["low"]).alias(f"yr{n}_low_price"),
+            F.when(held, F.least(relative_return(close, h["low"]), F.lit(0).cast(RETURN))).alias(f"yr{n}_drawdown"),
+        ]
+    return swept.select(*by, "trade_date", "close_price", FLAG, *per_horizon)

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highwater.functions.arithmetic import mean_from, sum_and_count
 from highwater.functions.dates import entry_year
 from highwater.operators.quantiles import approx_rank_median, percent_rank_table, rank_median
-from highwater.operators.series import FLAG
+from highwater.operators.series import FLAG, ORDINAL
 from highwater.plans.forward import HORIZONS
 
 ALL_TRADES = "all_trades"
@@ -56,15 +56,19 @@ def segment_sums(
     yearly: bool = False,
     all_: bool = True,
     new: bool = True,
+    entry_counts: bool = False,
 ) -> DataFrame:
     """Exact partial sums and counts per group (and entry year when ``yearly``).
 
     Columns ``allN_sum``/``allN_n`` over all entries and ``newN_sum``/``newN_n``
-    over new-high entries. Sums and counts merge by addition, so they can be
-    rolled up to coarser groups with ``rollup_sums`` before the means are
-    finished.
+    over new-high entries; with ``entry_counts`` also ``entries_n`` and
+    ``highs_n``, the entry days and the new-high days among them. Sums and
+    counts merge by addition, so they can be rolled up to coarser groups with
+    ``rollup_sums`` before the means are finished.
     """
     aggs = []
+    if entry_counts:
+        aggs += [F.count(F.lit(1)).alias("entries_n"), F.count(F.when(_is_new_high(), F.lit(1))).alias("highs_n")]
     for n in horizons:
         if all_:
             aggs += sum_and_count(_ret(n), f"all{n}")
@@ -233,3 +237,69 @@ def return_percent_rank(returns: DataFrame, by: Sequence[str], horizons: Sequenc
 def rank_filter(ranked: DataFrame, column: str, q: float = 0.5) -> DataFrame:
     """Rows whose percent rank ``column`` is at most ``q``."""
     return ranked.where(F.col(column) <= q)
+
+
+def drawdown_report(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Two rows per group, 'all_trades' and 'new_high_trades': mean and worst drawdown per horizon.
+
+    Takes the output of ``forward_drawdowns``. ``yrN_mean_drawdown`` is the
+    exact 8-place mean of the entries' drawdowns, ``yrN_worst_drawdown`` the
+    deepest one; entries without a drawdown (NULL) are skipped. One
+    aggregation with partial sums, like the mean report.
+    """
+    aggs = []
+    for prefix, member in (("all", F.lit(True)), ("new", _is_new_high())):
+        for n in horizons:
+            value = F.when(member, F.col(f"yr{n}_drawdown"))
+            aggs += sum_and_count(value, f"{prefix}{n}")
+            aggs.append(F.min(value).alias(f"{prefix}{n}_worst"))
+    sums = drawdowns.groupBy(*by).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("segment"),
+                *[
+                    col
+                    for n in horizons
+                    for col in (
+                        mean_from(f"{prefix}{n}").alias(f"yr{n}_mean_drawdown"),
+                        F.col(f"{prefix}{n}_worst").alias(f"yr{n}_worst_drawdown"),
+                    )
+                ],
+            )
+            for label, prefix in ((ALL_TRADES, "all"), (NEW_HIGH_TRADES, "new"))
+        ]
+    )
+    return sums.select(*by, F.inline(rows))
+
+
+def new_high_runs(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Runs of consecutive new-high rows of each series, with the returns after each run's last day.
+
+    Takes forward returns over the full history (no start date), since a run
+    is a stretch of consecutive rows of the series. Rows of one run share
+    ``row_number`` minus the running count of new highs, so one window pass
+    and one aggregation find all runs; both reuse the series partitioning.
+    Columns: ``by``, run_start, run_end, run_days, yrN_gain_percent of the
+    entry on run_end.
+    """
+    w = Window.partitionBy(*by).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    island = F.col(ORDINAL) - F.count(F.when(_is_new_high(), F.lit(1))).over(w)
+    marked = returns.select(*by, "trade_date", ORDINAL, FLAG, *[_ret(n) for n in horizons], island.alias("_run"))
+    last = F.max_by(F.struct(*[_ret(n) for n in horizons]), F.col("trade_date"))
+    runs = marked.where(_is_new_high()).groupBy(*by, "_run").agg(
+        F.min("trade_date").alias("run_start"),
+        F.max("trade_date").alias("run_end"),
+        F.count(F.lit(1)).alias("run_days"),
+        last.alias("_last"),
+    )
+    return runs.select(*by, "run_start", "run_end", "run_days", *[F.col(f"_last.yr{n}_gain_percent") for n in horizons])
+
+
+def streak_report(runs: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per group and run length: the number of runs and the mean return after their last day."""
+    aggs = [F.count(F.lit(1)).alias("runs")]
+    for n in horizons:
+        aggs += sum_and_count(_ret(n), f"all{n}")
+    sums = runs.groupBy(*by, "run_days").agg(*aggs)
+    return sums.select(*by, "run_days", "runs", *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])

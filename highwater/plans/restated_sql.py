@@ -562,3 +562,75 @@ INGEST_QUOTE_LINES_SQL = (
 PRICE_SCAN_SQL = (
     "SELECT instrument_id, exchange_code, trade_date, close_price, volume, source, received_at FROM daily_closes"
 )
+
+
+def _drawdown_report(with_: str, key: str) -> str:
+    """Mean and worst drawdown per group and segment; the low comes from a per-row window frame."""
+    dd = f"least({_return_sql('close_price', 'low')}, 0)"
+    cols = {label: [] for label in ("all", "new")}
+    for n in HORIZONS:
+        for label, cond in (("all", f"horizon = {n}"), ("new", f"horizon = {n} AND flag = 'y'")):
+            value = f"CASE WHEN {cond} THEN dd END"
+            cols[label] += [f"{mean_sql(value)} AS yr{n}_mean_drawdown", f"min({value}) AS yr{n}_worst_drawdown"]
+    return (
+        with_
+        + f""",
+lows AS (
+  SELECT *, min(close_price) OVER (PARTITION BY {key}, horizon ORDER BY rn
+                                   ROWS BETWEEN 1 FOLLOWING AND coalesce(exit_row_number - rn, 0) FOLLOWING) AS low
+  FROM long
+),
+dd AS (
+  SELECT {key}, flag, horizon,
+         CASE WHEN NOT censored AND close_price IS NOT NULL AND raw_exit_price IS NOT NULL THEN {dd} END AS dd
+  FROM lows WHERE trade_date >= DATE '1998-01-01'
+)
+SELECT {key}, 'all_trades' AS segment, {", ".join(cols["all"])} FROM dd GROUP BY {key}
+UNION ALL SELECT {key}, 'new_high_trades' AS segment, {", ".join(cols["new"])} FROM dd GROUP BY {key}"""
+    )
+
+
+DRAWDOWN_AFTER_HIGH_REPORT_SQL = _drawdown_report(INDEX_WITH, "index_id")
+
+NEW_HIGH_STREAK_REPORT_SQL = (
+    ALL_DATES_WITH
+    + f""",
+starts AS (
+  SELECT *, CASE WHEN is_new_high_yn = 'y'
+                  AND coalesce(lag(is_new_high_yn) OVER (PARTITION BY index_id ORDER BY trade_date), 'n') = 'n'
+                 THEN 1 ELSE 0 END AS is_start
+  FROM fr
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY index_id ORDER BY trade_date) AS run_id FROM starts
+),
+runs AS (
+  SELECT index_id, run_id, max(trade_date) AS run_end, count(*) AS run_days,
+         arg_max(struct_pack({", ".join(f"r{n} := yr{n}_gain_percent" for n in HORIZONS)}), trade_date) AS last_day
+  FROM numbered WHERE is_new_high_yn = 'y' GROUP BY index_id, run_id
+)
+SELECT index_id, run_days, count(*) AS runs,
+       {", ".join(f"{mean_sql(f'last_day.r{n}')} AS yr{n}_gain_perc" for n in HORIZONS)}
+FROM runs WHERE run_end >= DATE '1998-01-01' GROUP BY index_id, run_days"""
+)
+
+
+def _yearly_share() -> str:
+    means = []
+    for n in HORIZONS:
+        means.append(f"{mean_sql(f'yr{n}_gain_percent')} AS all_trades_yr{n}_gain_perc")
+        means.append(
+            f"{mean_sql(f'CASE WHEN is_new_high_yn = ' + chr(39) + 'y' + chr(39) + f' THEN yr{n}_gain_percent END')} "
+            f"AS new_high_trades_yr{n}_gain_perc"
+        )
+    h = "count(*) FILTER (WHERE is_new_high_yn = 'y')"
+    share = f"CAST(CAST((20000 * {h} + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(5,4))"
+    return (
+        PANEL_WITH
+        + f"\nSELECT exchange_code, CAST(year(trade_date) AS INTEGER) AS trade_year, count(*) AS entries, "
+        + f"{h} AS new_high_entries, {share} AS new_high_share, {', '.join(means)} "
+        + "FROM frx GROUP BY exchange_code, year(trade_date)"
+    )
+
+
+YEARLY_NEW_HIGH_SHARE_SQL = _yearly_share()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff_rows, duck_connection
-from highwater.plans import feed_jobs, index_jobs, panel_jobs, quote_jobs
+from highwater.plans import feed_jobs, high_studies, index_jobs, panel_jobs, quote_jobs
 from highwater.plans import restated_sql as sql
 from highwater.streaming import jobs as stream_jobs
 
@@ -77,6 +77,9 @@ CASES = [
     (stream_jobs.stream_new_high_alerts, sql.NEW_HIGH_ALERTS_SQL),
     (stream_jobs.stream_running_high, sql.RUNNING_HIGH_SUMMARY_SQL),
     (stream_jobs.stream_exchange_segment_mean, sql.EXCHANGE_SEGMENT_MEAN_REPORT_SQL),
+    (high_studies.drawdown_after_high_report, sql.DRAWDOWN_AFTER_HIGH_REPORT_SQL),
+    (high_studies.new_high_streak_report, sql.NEW_HIGH_STREAK_REPORT_SQL),
+    (high_studies.yearly_new_high_share, sql.YEARLY_NEW_HIGH_SHARE_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in CASES]
