@@ -26,6 +26,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from highwater.functions.arithmetic import PRICE
+
 DAILY_CLOSES_SCHEMA = StructType(
     [
         StructField("instrument_id", LongType()),
@@ -117,6 +119,35 @@ def price_scan_csv(spark: SparkSession, path: str, schema: StructType, header: b
     return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
 
 
+# Revision codes order (received_at, close_price) rows as one decimal: the
+# arrival time in microseconds, then the close in cents shifted to be
+# positive, with 0 for a NULL close. A missing arrival time sorts first.
+_CLOSE_SPAN = 10**9
+_CLOSE_SHIFT = 10**8 + 1
+_NO_ARRIVAL = -(10**17)
+
+
+def _arrival_micros(received_at: Column) -> Column:
+    return F.coalesce(F.unix_micros(received_at), F.lit(_NO_ARRIVAL)).cast("decimal(38,0)")
+
+
+def revision_code(received_at: Column, close_price: Column) -> Column:
+    """A ``decimal(38,0)`` whose order is that of ``struct(received_at, close_price)``.
+
+    NULLs sort below any value in both fields, as in a struct. The close must
+    be a ``decimal(8,2)`` price. Unlike a struct, the code is a fixed-width
+    value, so a ``max`` over it runs as a hash aggregation.
+    """
+    cents = F.coalesce((close_price * 100).cast("bigint") + F.lit(_CLOSE_SHIFT), F.lit(0))
+    return _arrival_micros(received_at) * F.lit(_CLOSE_SPAN) + cents
+
+
+def close_of_revision(code: Column, received_at: Column) -> Column:
+    """The close encoded in ``code``, given the row's ``received_at``."""
+    rest = (code - _arrival_micros(received_at) * F.lit(_CLOSE_SPAN)).cast("bigint")
+    return F.when(rest > 0, ((rest - F.lit(_CLOSE_SHIFT)).cast("decimal(18,0)") / 100).cast(PRICE))
+
+
 def latest_revision(
     feed: DataFrame,
     keys: Sequence[str],
@@ -130,19 +161,24 @@ def latest_revision(
     ``close_price`` and ``received_at`` of the chosen row, and ``revisions``,
     the number of input rows of the key, repeats included.
 
-    Spark orders structs field by field with NULL below any value, so the
-    max of ``struct(received_at, close_price)`` is exactly the winning row.
+    The winner is the max of ``revision_code``, and its arrival time the max
+    of ``received_at``; both are plain maxima, so the aggregation is hashed
+    and partially applied before the shuffle.
     """
-    chosen = F.max(F.struct("received_at", "close_price")).alias("_chosen")
     return (
         feed.where(F.col(date_col).isNotNull())
         .groupBy(*keys)
-        .agg(chosen, F.count(F.lit(1)).alias("revisions"), *[F.max(c).alias(c) for c in carry])
+        .agg(
+            F.max(revision_code(F.col("received_at"), F.col("close_price"))).alias("_code"),
+            F.max("received_at").alias("received_at"),
+            F.count(F.lit(1)).alias("revisions"),
+            *[F.max(c).alias(c) for c in carry],
+        )
         .select(
             *keys,
             *carry,
-            F.col("_chosen.close_price").alias("close_price"),
-            F.col("_chosen.received_at").alias("received_at"),
+            close_of_revision(F.col("_code"), F.col("received_at")).alias("close_price"),
+            "received_at",
             "revisions",
         )
     )

@@ -54,3 +54,32 @@ def test_ordered_report_is_sorted(spark, sf001):
     keys = [(r["index_id"], r["trade_year"]) for r in index_jobs.index_ordered_report(spark, sf001).collect()]
     assert keys == sorted(keys)
     assert len(keys) == len(set(keys))
+
+
+def test_latest_revision_matches_struct_order(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from highwater.sources.prices import latest_revision
+
+    rng = random.Random(3)
+    base = dt.datetime(2001, 5, 1, 18, 0)
+    times = [None, base, base + dt.timedelta(microseconds=1), base + dt.timedelta(days=400), dt.datetime(1960, 1, 1)]
+    closes = [None, Decimal("0.00"), Decimal("-3.50"), Decimal("999999.99"), Decimal("-999999.99"), Decimal("12.34")]
+    rows = [(rng.randrange(4), dt.date(2001, 5, 1 + rng.randrange(3)), rng.choice(closes), rng.choice(times)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "instrument_id bigint, trade_date date, close_price decimal(8,2), received_at timestamp")
+
+    def order(row):
+        # NULL sorts below any value, field by field.
+        return tuple((v is not None, v if v is not None else 0) for v in (row[3], row[2]))
+
+    want = {}
+    for row in rows:
+        key = (row[0], row[1])
+        want.setdefault(key, []).append(row)
+    got = {(r["instrument_id"], r["trade_date"]): r for r in latest_revision(df, ["instrument_id", "trade_date"]).collect()}
+    assert got.keys() == want.keys()
+    for key, members in want.items():
+        best = max(members, key=order)
+        assert (got[key]["close_price"], got[key]["received_at"], got[key]["revisions"]) == (best[2], best[3], len(members))
