@@ -127,6 +127,30 @@ def rank_median(
     return groups.join(picked, keys, "left")
 
 
+def series_rank_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", nulls: str = "count") -> DataFrame:
+    """``rank_median`` for groups that lie within one series, such as one instrument's entries.
+
+    Such a group holds at most one row per calendar day of its series, so a
+    plain window over the group is bounded however large the table grows.
+    When the input is already partitioned by the series key (as forward
+    returns are), the window and the pick need no shuffle at all, only a
+    sort inside each partition. Pooled groups, which can be hot, belong to
+    ``rank_median``.
+    """
+    keys = list(keys)
+    ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
+    whole = Window.partitionBy(*keys)
+    ranked = df.select(
+        *keys,
+        value,
+        F.row_number().over(ordered).alias("_pos"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.count(value).over(whole).alias("_m"),
+    )
+    chosen = F.when(F.col("_pos") == median_rank(F.col("_n"), F.col("_m"), nulls), F.col(value))
+    return ranked.groupBy(*keys).agg(F.max(chosen).cast(RETURN).alias(name))
+
+
 def approx_rank_median(
     df: DataFrame, keys: Sequence[str], value: str, name: str = "median", accuracy: int = 10000
 ) -> DataFrame:

@@ -329,16 +329,16 @@ def index_rank_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_segment_median_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_median_report(index_returns(spark, tables_dir), BY, nulls="count")
+    return reports.segment_median_report(index_returns(spark, tables_dir), BY, nulls="count", within_series=True)
 
 
 def index_segment_median_report_nonnull(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_median_report(index_returns(spark, tables_dir), BY, nulls="drop")
+    return reports.segment_median_report(index_returns(spark, tables_dir), BY, nulls="drop", within_series=True)
 
 
 def index_segment_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-horizon median tables joined on index and segment into one wide row."""
-    tables = reports.median_tables(index_returns(spark, tables_dir), BY)
+    tables = reports.median_tables(index_returns(spark, tables_dir), BY, within_series=True)
     return reports.segment_join([tables[n] for n in HORIZONS], BY)
 
 
@@ -354,6 +354,6 @@ def full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns = replace_table(index_returns(spark, tables_dir), f"{root}/forward_returns")
     replace_table(reports.yearly_report(returns, BY), f"{root}/yearly_report")
     replace_table(reports.segment_mean_report(returns, BY), f"{root}/segment_mean_report")
-    medians = reports.median_tables(returns, BY)
+    medians = reports.median_tables(returns, BY, within_series=True)
     stored = [replace_table(medians[n], f"{root}/median_yr{n}") for n in HORIZONS]
     return reports.segment_join(stored, BY)

@@ -158,7 +158,7 @@ def instrument_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def instrument_segment_median_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_median_report(panel_returns(spark, tables_dir), BY, nulls="count")
+    return reports.segment_median_report(panel_returns(spark, tables_dir), BY, nulls="count", within_series=True)
 
 
 # Pooled reports

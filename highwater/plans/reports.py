@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from highwater.functions.arithmetic import mean_from, sum_and_count
 from highwater.functions.dates import entry_year
-from highwater.operators.quantiles import approx_rank_median, percent_rank_table, rank_median
+from highwater.operators.quantiles import approx_rank_median, percent_rank_table, rank_median, series_rank_median
 from highwater.operators.series import FLAG, ORDINAL
 from highwater.plans.forward import HORIZONS
 
@@ -176,26 +176,41 @@ def _wide_medians(medians: DataFrame, by: Sequence[str], horizons: Sequence[int]
     )
 
 
+def _medians(long: DataFrame, keys: Sequence[str], nulls: str, within_series: bool) -> DataFrame:
+    median = series_rank_median if within_series else rank_median
+    return median(long, keys, "value", "median", nulls)
+
+
 def segment_median_report(
-    returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS, nulls: str = "count"
+    returns: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int] = HORIZONS,
+    nulls: str = "count",
+    within_series: bool = False,
 ) -> DataFrame:
     """Rank median per group and segment ('all_trade', 'new_high_trades'): ``by``, segment, yrN_median_gain…
 
     ``nulls="count"`` ranks NULL returns last and counts them, as the median
     of the analysis does; ``nulls="drop"`` gives the lower median of the
-    non-NULL returns. An empty segment has no row.
+    non-NULL returns. An empty segment has no row. ``within_series`` says
+    that ``by`` is the series key, so every group is bounded by one series'
+    length and a window over it is safe; pooled groups use the histogram.
     """
     long = segment_returns_long(returns, by, horizons)
-    medians = rank_median(long, [*by, "segment", "horizon"], "value", "median", nulls)
+    medians = _medians(long, [*by, "segment", "horizon"], nulls, within_series)
     return _wide_medians(medians, by, horizons)
 
 
 def median_tables(
-    returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS, nulls: str = "count"
+    returns: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int] = HORIZONS,
+    nulls: str = "count",
+    within_series: bool = False,
 ) -> dict[int, DataFrame]:
-    """One median table per horizon: ``by``, segment, yrN_median_gain."""
+    """One median table per horizon: ``by``, segment, yrN_median_gain (``within_series`` as above)."""
     long = segment_returns_long(returns, by, horizons)
-    medians = rank_median(long, [*by, "segment", "horizon"], "value", "median", nulls)
+    medians = _medians(long, [*by, "segment", "horizon"], nulls, within_series)
     return {
         n: medians.where(F.col("horizon") == n).select(*by, "segment", F.col("median").alias(f"yr{n}_median_gain"))
         for n in horizons
