@@ -1,7 +1,8 @@
 """Further questions about buying at a high, asked of the same clean series.
 
 - How deep does an entry fall before its exit? ``drawdown_after_high_report``
-  compares the interim pain of new-high entries with that of all entries.
+  compares the interim pain of new-high entries with that of all entries,
+  per index; ``exchange_drawdown_report`` asks the same per exchange.
 - Do streaks of new highs behave differently from single highs?
   ``new_high_streak_report`` groups runs of consecutive new-high days by
   their length and averages the returns after each run's last day.
@@ -24,7 +25,7 @@ from highwater.plans.forward import HORIZONS, START_DATE, forward_drawdowns, for
 from highwater.plans.index_jobs import BY as INDEX_BY
 from highwater.plans.index_jobs import index_series
 from highwater.plans.panel_jobs import BY as PANEL_BY
-from highwater.plans.panel_jobs import instrument_attributes, panel_returns
+from highwater.plans.panel_jobs import instrument_attributes, panel_returns, panel_series
 
 
 def index_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +44,21 @@ def drawdown_after_high_report(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.drawdown_report(index_drawdowns(spark, tables_dir), INDEX_BY)
 
 
+def exchange_drawdown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange: the drawdown report pooled over its instruments' entries.
+
+    Columns as in ``drawdown_after_high_report`` with exchange_code in place
+    of index_id. Sums, counts and worst drawdowns are taken per instrument
+    (inside the series partitioning, no shuffle) and only those small partials
+    are joined to the instruments and rolled up, so a hot exchange adds rows
+    only to partial aggregations.
+    """
+    drawdowns = forward_drawdowns(panel_series(spark, tables_dir), PANEL_BY)
+    sums = reports.drawdown_sums(drawdowns, PANEL_BY)
+    pooled = reports.rollup_sums(sums, instrument_attributes(spark, tables_dir), "instrument_id", ["exchange_code"])
+    return reports.finish_drawdown_report(pooled, ["exchange_code"])
+
+
 def index_new_high_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive new-high days per index whose last day is an entry from 1998-01-01.
 

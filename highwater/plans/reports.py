@@ -84,14 +84,12 @@ def rollup_sums(sums: DataFrame, mapping: DataFrame, key: str, to_by: Sequence[s
     """Re-groups partial sums from ``key`` to the coarser ``to_by`` given by ``mapping`` (key -> to_by).
 
     The inner join drops keys without a mapping; ``extra`` grouping columns
-    (such as the entry year) are kept.
+    (such as the entry year) are kept. Columns ending in ``_sum`` or ``_n``
+    add up; columns ending in ``_worst`` keep their minimum.
     """
-    measures = [c for c in sums.columns if c.endswith("_sum") or c.endswith("_n")]
-    return (
-        sums.join(mapping.select(key, *to_by), key)
-        .groupBy(*to_by, *extra)
-        .agg(*[F.sum(c).alias(c) for c in measures])
-    )
+    measures = [F.sum(c).alias(c) for c in sums.columns if c.endswith("_sum") or c.endswith("_n")]
+    measures += [F.min(c).alias(c) for c in sums.columns if c.endswith("_worst")]
+    return sums.join(mapping.select(key, *to_by), key).groupBy(*to_by, *extra).agg(*measures)
 
 
 def finish_segment_means(sums: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -254,13 +252,13 @@ def rank_filter(ranked: DataFrame, column: str, q: float = 0.5) -> DataFrame:
     return ranked.where(F.col(column) <= q)
 
 
-def drawdown_report(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Two rows per group, 'all_trades' and 'new_high_trades': mean and worst drawdown per horizon.
+def drawdown_sums(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Partial drawdown aggregates per group from ``forward_drawdowns``.
 
-    Takes the output of ``forward_drawdowns``. ``yrN_mean_drawdown`` is the
-    exact 8-place mean of the entries' drawdowns, ``yrN_worst_drawdown`` the
-    deepest one; entries without a drawdown (NULL) are skipped. One
-    aggregation with partial sums, like the mean report.
+    Per horizon N and segment prefix (``all``, ``new``): ``{p}N_sum`` and
+    ``{p}N_n`` for the mean, ``{p}N_worst`` for the deepest drawdown. All
+    three merge across groups (sums add, worst takes the minimum), so they
+    roll up with ``rollup_sums``.
     """
     aggs = []
     for prefix, member in (("all", F.lit(True)), ("new", _is_new_high())):
@@ -268,7 +266,11 @@ def drawdown_report(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[
             value = F.when(member, F.col(f"yr{n}_drawdown"))
             aggs += sum_and_count(value, f"{prefix}{n}")
             aggs.append(F.min(value).alias(f"{prefix}{n}_worst"))
-    sums = drawdowns.groupBy(*by).agg(*aggs)
+    return drawdowns.groupBy(*by).agg(*aggs)
+
+
+def finish_drawdown_report(sums: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Two rows per group from ``drawdown_sums``: yrN_mean_drawdown and yrN_worst_drawdown per segment."""
     rows = F.array(
         *[
             F.struct(
@@ -288,6 +290,17 @@ def drawdown_report(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[
     return sums.select(*by, F.inline(rows))
 
 
+def drawdown_report(drawdowns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Two rows per group, 'all_trades' and 'new_high_trades': mean and worst drawdown per horizon.
+
+    Takes the output of ``forward_drawdowns``. ``yrN_mean_drawdown`` is the
+    exact 8-place mean of the entries' drawdowns, ``yrN_worst_drawdown`` the
+    deepest one; entries without a drawdown (NULL) are skipped. One
+    aggregation with partial sums, like the mean report.
+    """
+    return finish_drawdown_report(drawdown_sums(drawdowns, by, horizons), by, horizons)
+
+
 def new_high_runs(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Runs of consecutive new-high rows of each series, with the returns after each run's last day.
 

@@ -564,8 +564,14 @@ PRICE_SCAN_SQL = (
 )
 
 
-def _drawdown_report(with_: str, key: str) -> str:
-    """Mean and worst drawdown per group and segment; the low comes from a per-row window frame."""
+def _drawdown_report(with_: str, key: str, group: str | None = None) -> str:
+    """Mean and worst drawdown per group and segment; the low comes from a per-row window frame.
+
+    ``key`` is the series key; ``group`` (default: the series key) an
+    attribute column from ``attrs`` to pool the series by.
+    """
+    pooled = group is not None
+    group = group or key
     dd = f"least({_return_sql('close_price', 'low')}, 0)"
     cols = {label: [] for label in ("all", "new")}
     for n in HORIZONS:
@@ -581,17 +587,19 @@ lows AS (
   FROM long
 ),
 dd AS (
-  SELECT {key}, flag, horizon,
+  SELECT {"a." + group if pooled else key} AS {group}, flag, horizon,
          CASE WHEN NOT censored AND close_price IS NOT NULL AND raw_exit_price IS NOT NULL THEN {dd} END AS dd
-  FROM lows WHERE trade_date >= DATE '1998-01-01'
+  FROM lows {f"JOIN attrs a USING ({key})" if pooled else ""} WHERE trade_date >= DATE '1998-01-01'
 )
-SELECT {key}, 'all_trades' AS segment, {", ".join(cols["all"])} FROM dd GROUP BY {key}
-UNION ALL SELECT {key}, 'new_high_trades' AS segment, {", ".join(cols["new"])} FROM dd GROUP BY {key}"""
+SELECT {group}, 'all_trades' AS segment, {", ".join(cols["all"])} FROM dd GROUP BY {group}
+UNION ALL SELECT {group}, 'new_high_trades' AS segment, {", ".join(cols["new"])} FROM dd GROUP BY {group}"""
     )
 
 
 DRAWDOWN_AFTER_HIGH_REPORT_SQL = _drawdown_report(INDEX_WITH, "index_id")
 
+EXCHANGE_DRAWDOWN_REPORT_SQL = _drawdown_report(PANEL_WITH, "instrument_id", "exchange_code")
+
 NEW_HIGH_STREAK_REPORT_SQL = (
     ALL_DATES_WITH
     + f""",
