@@ -31,6 +31,22 @@ NULL_BUCKET = 2**62
 NULL_STAND_IN = Decimal("9999999999.9999")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` where NULL matches NULL, as ``groupBy`` groups them; one copy of ``on`` is kept.
+
+    Null-safe equality also keeps the optimizer from inferring ``IS NOT NULL``
+    filters on the keys, which would make the two readers of a histogram
+    differ and stop Spark from reusing its exchange.
+    """
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = None
+    for c in on:
+        term = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+        cond = term if cond is None else cond & term
+    rest = [c for c in right.columns if c not in on]
+    return l.join(r, cond, how).select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in rest])
+
+
 def _bucket(value: Column, bucket_scale: int) -> Column:
     return F.coalesce(F.floor(value * F.lit(10**bucket_scale)).cast("bigint"), F.lit(NULL_BUCKET))
 
@@ -71,7 +87,7 @@ def percent_rank_table(df: DataFrame, keys: Sequence[str], value: str, name: str
     """
     keys = list(keys)
     fine, coarse = value_histograms(df, keys, value, bucket_scale)
-    located = fine.join(coarse.select(*keys, "_b", F.col("_before").alias("_bucket_before"), "_n"), [*keys, "_b"])
+    located = join_on_keys(fine, coarse.select(*keys, "_b", F.col("_before").alias("_bucket_before"), "_n"), [*keys, "_b"])
     inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_bucket_before") + F.coalesce(F.sum("_cnt").over(inside), F.lit(0))
     rank = F.when(F.col("_n") > 1, before / (F.col("_n") - 1)).otherwise(F.lit(0.0))
@@ -114,17 +130,21 @@ def rank_median(
     fine, coarse = value_histograms(df, keys, value, bucket_scale)
     coarse = coarse.withColumn("_k", median_rank(F.col("_n"), F.col("_m"), nulls))
     groups = coarse.where(F.col("_before") + F.col("_cnt") == F.col("_n")).select(*keys)
+    # The NULL bucket is never chosen: every non-NULL row comes before it, so
+    # its ``_before`` is ``_m``, and ``_k`` never exceeds ``_m``. Stating only
+    # conditions on aggregates keeps the optimizer from pushing a bucket filter
+    # into one reader of ``fine``, so all readers share one histogram exchange.
     chosen = coarse.where(
-        (F.col("_b") != NULL_BUCKET) & (F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt"))
+        (F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt"))
     ).select(*keys, "_b", (F.col("_k") - F.col("_before")).alias("_k_in"))
     w = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
-        fine.join(chosen, [*keys, "_b"])
+        join_on_keys(fine, chosen, [*keys, "_b"])
         .withColumn("_upto", F.sum("_cnt").over(w))
         .where((F.col("_upto") - F.col("_cnt") < F.col("_k_in")) & (F.col("_k_in") <= F.col("_upto")))
         .select(*keys, F.col("_v").cast(RETURN).alias(name))
     )
-    return groups.join(picked, keys, "left")
+    return join_on_keys(groups, picked, keys, "left")
 
 
 def series_rank_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", nulls: str = "count") -> DataFrame:

@@ -165,7 +165,9 @@ def segment_returns_long(returns: DataFrame, by: Sequence[str], horizons: Sequen
         for n in horizons:
             item = F.struct(F.lit(label).alias("segment"), F.lit(n).alias("horizon"), _ret(n).alias("value"))
             items.append(F.when(member, item))
-    return returns.select(*by, F.inline(F.filter(F.array(*items), lambda x: x.isNotNull())))
+    # A non-member item is a NULL struct, which ``inline`` turns into a row of
+    # NULLs; ``segment`` is never NULL otherwise, so that row is dropped.
+    return returns.select(*by, F.inline(F.array(*items))).where(F.col("segment").isNotNull())
 
 
 def _wide_medians(medians: DataFrame, by: Sequence[str], horizons: Sequence[int]) -> DataFrame:

@@ -176,3 +176,16 @@ def test_approx_median_rank_error_is_within_tolerance(spark):
         first = present.index(got[g]) + 1
         last = m - present[::-1].index(got[g])
         assert first - 0.001 * n <= k <= last + 0.001 * n, (g, k, first, last)
+
+
+def test_rank_medians_keep_a_null_group(spark):
+    from decimal import Decimal
+
+    from highwater.operators.quantiles import rank_median, series_rank_median
+
+    # A NULL group key (an instrument without a sector, say) is a group of its own, as in groupBy.
+    rows = [(None, Decimal(v)) for v in ("0.5000", "-0.2500", "0.1000")] + [("a", Decimal("0.3000")), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, value decimal(14,4)")
+    for median in (rank_median, series_rank_median):
+        got = {r["g"]: r["median"] for r in median(df, ["g"], "value", "median", "count").collect()}
+        assert got == {None: Decimal("0.1000"), "a": Decimal("0.3000")}
