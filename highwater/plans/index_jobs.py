@@ -307,17 +307,14 @@ def index_segment_mean_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def index_return_percent_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.return_percent_rank(index_returns(spark, tables_dir), BY)
+    return reports.return_percent_rank(index_returns(spark, tables_dir), BY, within_series=True)
 
 
 def index_rank_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose 1-year return is at or below the 50th percent rank of their index."""
     returns = index_returns(spark, tables_dir)
-    ranked = reports.return_percent_rank(returns, BY, horizons=(1,))
-    kept = reports.rank_filter(ranked, "yr1_percentile", 0.5)
-    return kept.join(returns.select(*BY, "trade_date", "yr1_gain_percent"), [*BY, "trade_date"]).select(
-        *BY, "trade_date", "yr1_gain_percent", "yr1_percentile"
-    )
+    ranked = reports.return_percent_rank(returns, BY, horizons=(1,), within_series=True, keep_returns=True)
+    return reports.rank_filter(ranked, "yr1_percentile", 0.5).select(*BY, "trade_date", "yr1_gain_percent", "yr1_percentile")
 
 
 def index_rank_median(spark: SparkSession, tables_dir: str) -> DataFrame:

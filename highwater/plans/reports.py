@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from highwater.functions.arithmetic import mean_from, sum_and_count
 from highwater.functions.dates import entry_year
-from highwater.operators.quantiles import approx_rank_median, percent_rank_table, rank_median, series_rank_median
+from highwater.operators.quantiles import (
+    approx_rank_median,
+    join_on_keys,
+    percent_rank_table,
+    rank_median,
+    series_rank_median,
+)
 from highwater.operators.series import FLAG, ORDINAL
 from highwater.plans.forward import HORIZONS
 
@@ -235,18 +241,34 @@ def approx_segment_median_report(
     return _wide_medians(medians, by, horizons)
 
 
-def return_percent_rank(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Per entry, the percent rank of each horizon's return within its group: ``by``, trade_date, yrN_percentile…"""
-    out = returns.select(*by, "trade_date", *[_ret(n) for n in horizons])
-    for n in horizons:
-        table = percent_rank_table(out, by, f"yr{n}_gain_percent", f"yr{n}_percentile")
-        keys = [*by]
-        left, right = out.alias("_l"), table.alias("_t")
-        cond = F.col(f"_l.yr{n}_gain_percent").eqNullSafe(F.col(f"_t.yr{n}_gain_percent"))
-        for k in keys:
-            cond = cond & (F.col(f"_l.{k}") == F.col(f"_t.{k}"))
-        out = left.join(right, cond).select("_l.*", F.col(f"_t.yr{n}_percentile"))
-    return out.select(*by, "trade_date", *[f"yr{n}_percentile" for n in horizons])
+def return_percent_rank(
+    returns: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int] = HORIZONS,
+    within_series: bool = False,
+    keep_returns: bool = False,
+) -> DataFrame:
+    """Per entry, the percent rank of each horizon's return within its group: ``by``, trade_date, yrN_percentile…
+
+    With ``keep_returns`` the yrN_gain_percent columns stay beside their
+    ranks. ``within_series`` says that ``by`` is the series key: each group
+    then holds at most one entry per day, and Spark's ``percent_rank()``
+    window ranks it inside the partitioning the returns already have. Pooled
+    groups are ranked from the two-level histogram and joined back by value.
+    """
+    rets = [f"yr{n}_gain_percent" for n in horizons]
+    if within_series:
+        ranks = [
+            F.percent_rank().over(Window.partitionBy(*by).orderBy(_ret(n).asc_nulls_last())).alias(f"yr{n}_percentile")
+            for n in horizons
+        ]
+        out = returns.select(*by, "trade_date", *rets, *ranks)
+    else:
+        out = returns.select(*by, "trade_date", *rets)
+        for n in horizons:
+            table = percent_rank_table(out, by, f"yr{n}_gain_percent", f"yr{n}_percentile")
+            out = join_on_keys(out, table, [*by, f"yr{n}_gain_percent"])
+    return out.select(*by, "trade_date", *(rets if keep_returns else []), *[f"yr{n}_percentile" for n in horizons])
 
 
 def rank_filter(ranked: DataFrame, column: str, q: float = 0.5) -> DataFrame:

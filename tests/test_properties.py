@@ -189,3 +189,23 @@ def test_rank_medians_keep_a_null_group(spark):
     for median in (rank_median, series_rank_median):
         got = {r["g"]: r["median"] for r in median(df, ["g"], "value", "median", "count").collect()}
         assert got == {None: Decimal("0.1000"), "a": Decimal("0.3000")}
+
+
+def test_percent_rank_paths_agree(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from highwater.plans import reports
+
+    rng = random.Random(9)
+    rows = []
+    for g in (1, 2, 3):
+        for i in range(60 if g != 3 else 1):
+            value = None if rng.random() < 0.2 else Decimal(rng.randrange(-30, 30)) / 100
+            rows.append((g, dt.date(2000, 1, 1) + dt.timedelta(days=i), value))
+    df = spark.createDataFrame(rows, "g bigint, trade_date date, yr1_gain_percent decimal(14,4)")
+    by_window = reports.return_percent_rank(df, ["g"], (1,), within_series=True).collect()
+    by_histogram = reports.return_percent_rank(df, ["g"], (1,), within_series=False).collect()
+    assert sorted(map(tuple, by_window)) == sorted(map(tuple, by_histogram))
+    assert len(by_window) == len(rows)
