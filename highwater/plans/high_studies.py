@@ -5,7 +5,9 @@
   per index; ``exchange_drawdown_report`` asks the same per exchange.
 - Do streaks of new highs behave differently from single highs?
   ``new_high_streak_report`` groups runs of consecutive new-high days by
-  their length and averages the returns after each run's last day.
+  their length and averages the returns after each run's last day, per
+  index; ``exchange_new_high_streak_report`` pools the runs of an exchange's
+  instruments.
 - How common are new highs, year by year? ``yearly_new_high_share`` puts the
   share of new-high entry days per exchange and year next to the yearly means.
 
@@ -78,6 +80,24 @@ def new_high_streak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.streak_report(index_new_high_runs(spark, tables_dir), INDEX_BY)
 
 
+def exchange_new_high_streak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and run length: runs of new highs over its instruments and the mean return after them.
+
+    Columns: exchange_code, run_days, runs, yr1_gain_perc, yr3_gain_perc,
+    yr5_gain_perc. Runs are found per instrument over its full history and
+    kept when their last day is an entry from 1998-01-01. Runs, sums and
+    counts are taken per instrument and run length inside the series
+    partitioning, and only those partials are rolled up to the exchange.
+    """
+    returns = forward_returns(panel_series(spark, tables_dir), PANEL_BY, start_date=None)
+    runs = reports.new_high_runs(returns, PANEL_BY).where(F.col("run_end") >= F.lit(START_DATE).cast("date"))
+    sums = reports.streak_sums(runs, PANEL_BY)
+    pooled = reports.rollup_sums(
+        sums, instrument_attributes(spark, tables_dir), "instrument_id", ["exchange_code"], ["run_days"]
+    )
+    return reports.finish_streak_report(pooled, ["exchange_code"])
+
+
 def yearly_new_high_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exchange and entry year: entry days, new-high days, their share, and the yearly means.
 

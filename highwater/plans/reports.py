@@ -348,10 +348,21 @@ def new_high_runs(returns: DataFrame, by: Sequence[str], horizons: Sequence[int]
     return runs.select(*by, "run_start", "run_end", "run_days", *[F.col(f"_last.yr{n}_gain_percent") for n in horizons])
 
 
-def streak_report(runs: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Per group and run length: the number of runs and the mean return after their last day."""
-    aggs = [F.count(F.lit(1)).alias("runs")]
+def streak_sums(runs: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Partial aggregates per group and run length: ``runs_n`` and exact sums and counts of the returns after each run."""
+    aggs = [F.count(F.lit(1)).alias("runs_n")]
     for n in horizons:
         aggs += sum_and_count(_ret(n), f"all{n}")
-    sums = runs.groupBy(*by, "run_days").agg(*aggs)
-    return sums.select(*by, "run_days", "runs", *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])
+    return runs.groupBy(*by, "run_days").agg(*aggs)
+
+
+def finish_streak_report(sums: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per group and run length from ``streak_sums``: runs and yrN_gain_perc."""
+    return sums.select(
+        *by, "run_days", F.col("runs_n").alias("runs"), *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons]
+    )
+
+
+def streak_report(runs: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per group and run length: the number of runs and the mean return after their last day."""
+    return finish_streak_report(streak_sums(runs, by, horizons), by, horizons)

@@ -600,28 +600,51 @@ DRAWDOWN_AFTER_HIGH_REPORT_SQL = _drawdown_report(INDEX_WITH, "index_id")
 
 EXCHANGE_DRAWDOWN_REPORT_SQL = _drawdown_report(PANEL_WITH, "instrument_id", "exchange_code")
 
-NEW_HIGH_STREAK_REPORT_SQL = (
-    ALL_DATES_WITH
-    + f""",
+def _streak_report(with_: str, key: str, source: str, group: str | None = None) -> str:
+    """Runs of new highs from lag-based run starts; pooled by ``group`` from ``attrs`` when given."""
+    pooled = group is not None
+    group = group or key
+    join = f"JOIN attrs a USING ({key})" if pooled else ""
+    group_col = f"a.{group}" if pooled else f"r.{key}"
+    return (
+        with_
+        + f""",
 starts AS (
   SELECT *, CASE WHEN is_new_high_yn = 'y'
-                  AND coalesce(lag(is_new_high_yn) OVER (PARTITION BY index_id ORDER BY trade_date), 'n') = 'n'
+                  AND coalesce(lag(is_new_high_yn) OVER (PARTITION BY {key} ORDER BY trade_date), 'n') = 'n'
                  THEN 1 ELSE 0 END AS is_start
-  FROM fr
+  FROM {source}
 ),
 numbered AS (
-  SELECT *, sum(is_start) OVER (PARTITION BY index_id ORDER BY trade_date) AS run_id FROM starts
+  SELECT *, sum(is_start) OVER (PARTITION BY {key} ORDER BY trade_date) AS run_id FROM starts
 ),
 runs AS (
-  SELECT index_id, run_id, max(trade_date) AS run_end, count(*) AS run_days,
+  SELECT {key}, run_id, max(trade_date) AS run_end, count(*) AS run_days,
          arg_max(struct_pack({", ".join(f"r{n} := yr{n}_gain_percent" for n in HORIZONS)}), trade_date) AS last_day
-  FROM numbered WHERE is_new_high_yn = 'y' GROUP BY index_id, run_id
+  FROM numbered WHERE is_new_high_yn = 'y' GROUP BY {key}, run_id
 )
-SELECT index_id, run_days, count(*) AS runs,
-       {", ".join(f"{mean_sql(f'last_day.r{n}')} AS yr{n}_gain_perc" for n in HORIZONS)}
-FROM runs WHERE run_end >= DATE '1998-01-01' GROUP BY index_id, run_days"""
+SELECT {group_col} AS {group}, r.run_days, count(*) AS runs,
+       {", ".join(f"{mean_sql(f'r.last_day.r{n}')} AS yr{n}_gain_perc" for n in HORIZONS)}
+FROM runs r {join} WHERE r.run_end >= DATE '1998-01-01' GROUP BY {group_col}, r.run_days"""
+    )
+
+
+NEW_HIGH_STREAK_REPORT_SQL = _streak_report(ALL_DATES_WITH, "index_id", "fr")
+
+_PANEL_ALL_DATES_WITH = (
+    "WITH "
+    + _series_cte("daily_closes", "instrument_id")
+    + ",\nseries AS (SELECT instrument_id, trade_date, close_price FROM series_all "
+    + "WHERE close_price IS NULL OR close_price > 0)"
+    + _forward_ctes("instrument_id", start=None)
+    + """,
+attrs AS (
+  SELECT i.instrument_id, e.exchange_code FROM instruments i JOIN exchanges e ON i.exchange_id = e.exchange_id
+)"""
 )
 
+EXCHANGE_NEW_HIGH_STREAK_REPORT_SQL = _streak_report(_PANEL_ALL_DATES_WITH, "instrument_id", "fr", "exchange_code")
+
 
 def _yearly_share() -> str:
     means = []

@@ -80,6 +80,7 @@ CASES = [
     (high_studies.drawdown_after_high_report, sql.DRAWDOWN_AFTER_HIGH_REPORT_SQL),
     (high_studies.exchange_drawdown_report, sql.EXCHANGE_DRAWDOWN_REPORT_SQL),
     (high_studies.new_high_streak_report, sql.NEW_HIGH_STREAK_REPORT_SQL),
+    (high_studies.exchange_new_high_streak_report, sql.EXCHANGE_NEW_HIGH_STREAK_REPORT_SQL),
     (high_studies.yearly_new_high_share, sql.YEARLY_NEW_HIGH_SHARE_SQL),
 ]
 
