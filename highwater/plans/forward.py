@@ -59,16 +59,16 @@ def sweep_series(
     by = list(by)
     events = [F.struct(F.lit(0).alias("horizon"), F.col("trade_date").alias("at"))]
     events += [F.struct(F.lit(n).alias("horizon"), plus_years("trade_date", n).alias("at")) for n in horizons]
-    carry = []
+    # With lows, target rows need their entry's ordinal and the minima starting after it.
+    entry_fields = ["_entry_row", AFTER] if lows else []
+    span_fields = [*entry_fields, BEHIND] if lows else []
     if lows:
         # A span (entry, target] holds at most one row per calendar day.
         levels = span_levels(366 * max(horizons))
-        ordered = series.select(
-            *by, "trade_date", "close_price", F.row_number().over(Window.partitionBy(*by).orderBy("trade_date")).alias("_entry_row")
-        )
+        entry_row = F.row_number().over(Window.partitionBy(*by).orderBy("trade_date"))
+        ordered = series.select(*by, "trade_date", "close_price", entry_row.alias("_entry_row"))
         series = with_sparse_minima(ordered, by, "close_price", levels)
-        carry = ["_entry_row", AFTER, BEHIND]
-    timeline = series.select(*by, "trade_date", "close_price", *carry, F.inline(F.array(*events)))
+    timeline = series.select(*by, "trade_date", "close_price", *span_fields, F.inline(F.array(*events)))
 
     is_price = F.col("horizon") == 0
     w = Window.partitionBy(*by).orderBy("at", "horizon")
@@ -91,7 +91,7 @@ def sweep_series(
         F.count(F.when(is_price, F.lit(1))).over(upto).alias("ordinal"),
         F.last(latest_row, ignorenulls=True).over(upto).alias("latest"),
         F.max(F.when(is_price, F.col("trade_date"))).over(whole).alias("last_date"),
-        *carry[:2],
+        *entry_fields,
     )
 
     matched = F.col("latest.date") >= lookback_start(F.col("at"), tolerance_days)
