@@ -27,7 +27,7 @@ WORDS = 4
 PERCENT = 85
 #: Shingle counters that a task keeps, and those kept of all tasks. They only order
 #: shingles by frequency: any order gives the same links.
-TASK_COUNTERS, COUNTERS = 50_000, 200_000
+TASK_COUNTERS, COUNTERS = 20_000, 50_000
 #: Bits of the sketch that rules out pairs before their full sets are read.
 BITS = 512
 #: Largest set size for which subsets may be enumerated.
@@ -212,7 +212,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = docs.select("text").mapInPandas(lambda b: _frequent(b, words), "shingle long, n long")
-    top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COUNTERS).toPandas()
+    top = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COUNTERS).toArrow().to_pandas()
     heavy = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(heavy)
     frequent = docs.sparkSession.sparkContext.broadcast((heavy[order], top["n"].to_numpy(np.int64)[order]))
