@@ -35,9 +35,10 @@ def relative_return(entry: Column, exit_: Column) -> Column:
     Widening the divisor to ``decimal(18,2)`` makes Spark carry 21 decimal
     places; a quotient of prices in cents can never sit within 1e-17 of a
     rounding tie without being exactly on it, so the single ``round`` is exact.
-    A zero entry price raises under ANSI mode, as a division by zero should.
+    A zero entry price raises an error in every session mode.
     """
-    return F.round((exit_ - entry) / entry.cast(DecimalType(18, 2)), 4).cast(RETURN)
+    fraction = F.round((exit_ - entry) / entry.cast(DecimalType(18, 2)), 4).cast(RETURN)
+    return F.when(entry == 0, F.raise_error(F.lit("division by zero: an entry price is 0.00"))).otherwise(fraction)
 
 
 def exact_mean(total: Column, count: Column, scale: int = 8) -> Column:

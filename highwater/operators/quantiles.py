@@ -94,19 +94,6 @@ def percent_rank_table(df: DataFrame, keys: Sequence[str], value: str, name: str
     return located.select(*keys, F.col("_v").alias(value), rank.cast("double").alias(name))
 
 
-def with_percent_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Adds column ``name``, the percent rank of ``value`` within its group (see ``percent_rank_table``)."""
-    keys = list(keys)
-    table = percent_rank_table(df, keys, value, name).alias("_r")
-    base = df.alias("_d")
-    on = [F.col(f"_d.{k}") == F.col(f"_r.{k}") for k in keys]
-    on.append(F.col(f"_d.{value}").eqNullSafe(F.col(f"_r.{value}")))
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    return base.join(table, cond, "inner").select("_d.*", F.col(f"_r.{name}"))
-
-
 def median_rank(n: Column, m: Column, nulls: str) -> Column:
     """Position of the median among the sorted non-NULL values (1-based).
 

@@ -38,7 +38,7 @@ from highwater.plans.forward import (
     horizon_cutoff,
 )
 from highwater.sources.prices import load_index_levels
-from highwater.sources.tables import read_table, replace_table, run_scoped_path, stored_table_path
+from highwater.sources.tables import read_table, replace_table, run_scoped_path
 
 BY = ["index_id"]
 
@@ -59,13 +59,13 @@ def index_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_index_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean index history, stored as table ``index_levels_clean`` (replaced) and read back."""
     clean = load_index_levels(read_table(spark, tables_dir, "index_levels"))
-    return replace_table(clean, stored_table_path(spark, "index_levels_clean"))
+    return replace_table(clean, run_scoped_path(spark, "index_levels_clean", tables_dir))
 
 
 def replace_clean_index_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the clean index history as a named table, replacing its contents, and reads it back."""
     clean = load_index_levels(read_table(spark, tables_dir, "index_levels"))
-    return replace_table(clean, stored_table_path(spark, "index_levels_replaced"))
+    return replace_table(clean, run_scoped_path(spark, "index_levels_replaced", tables_dir))
 
 
 # Series steps

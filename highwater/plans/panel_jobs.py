@@ -17,7 +17,7 @@ from highwater.operators.series import FLAG, PREV_HIGH, flag_new_highs
 from highwater.plans import reports
 from highwater.plans.forward import forward_returns, forward_returns_long
 from highwater.sources.prices import daily_closes_quarantine, load_daily_closes, price_scan
-from highwater.sources.tables import read_table, replace_table, stored_table_path, table_path
+from highwater.sources.tables import read_table, replace_table, run_scoped_path, table_path
 
 BY = ["instrument_id"]
 
@@ -42,8 +42,8 @@ def store_curated_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     row without a trade date and every day whose winning close is 0.00 or less.
     """
     feed = read_table(spark, tables_dir, "daily_closes")
-    replace_table(daily_closes_quarantine(feed), stored_table_path(spark, "daily_closes_quarantine"))
-    return replace_table(load_daily_closes(feed), stored_table_path(spark, "daily_closes_curated"))
+    replace_table(daily_closes_quarantine(feed), run_scoped_path(spark, "daily_closes_quarantine", tables_dir))
+    return replace_table(load_daily_closes(feed), run_scoped_path(spark, "daily_closes_curated", tables_dir))
 
 
 def panel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,15 +56,16 @@ def panel_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def instrument_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """instrument_id with its exchange_code, kind and normalised sector (trimmed, lower case, NULL if empty)."""
+    """instrument_id with the exchange_code of its listing; instruments of unknown exchanges are left out."""
     instruments = read_table(spark, tables_dir, "instruments")
     exchanges = read_table(spark, tables_dir, "exchanges")
-    return instruments.join(exchanges.select("exchange_id", "exchange_code"), "exchange_id").select(
-        "instrument_id",
-        "exchange_code",
-        "kind",
-        F.nullif(F.lower(F.trim("sector")), F.lit("")).alias("sector"),
-    )
+    return instruments.join(exchanges, "exchange_id").select("instrument_id", "exchange_code")
+
+
+def instrument_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """instrument_id with its kind and normalised sector (trimmed, lower case, NULL if empty)."""
+    sector = F.nullif(F.lower(F.trim("sector")), F.lit(""))
+    return read_table(spark, tables_dir, "instruments").select("instrument_id", "kind", sector.alias("sector"))
 
 
 # Data quality
@@ -166,7 +167,8 @@ def instrument_segment_median_report(spark: SparkSession, tables_dir: str) -> Da
 
 def _pooled_means(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
     sums = reports.segment_sums(panel_returns(spark, tables_dir), BY)
-    pooled = reports.rollup_sums(sums, instrument_attributes(spark, tables_dir), "instrument_id", [group])
+    attributes = instrument_attributes if group == "exchange_code" else instrument_classes
+    pooled = reports.rollup_sums(sums, attributes(spark, tables_dir), "instrument_id", [group])
     return reports.finish_segment_means(pooled, [group])
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highwater.plans.maintain import curated_view, merge_closes
+from highwater.plans.maintain import KEYS, curated_view, replace_changed_buckets
+from highwater.sources.prices import latest_revision
 from highwater.sources.quotes import ok_closes, parse_quote_lines, reject_summary
 from highwater.sources.snapshots import SnapshotTable
-from highwater.sources.tables import read_table, replace_table, run_scoped_path, stored_table_path
+from highwater.sources.tables import read_table, replace_table, run_scoped_path
 
 PARSED_COLUMNS = ["line_id", "feed_file", "line_no", "instrument_id", "trade_date", "close_price", "status"]
 
@@ -29,11 +30,11 @@ def ingest_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored copy; all three tables are replaced on every run. Returns the
     classified lines.
     """
-    parsed = replace_table(parsed_quote_lines(spark, tables_dir), stored_table_path(spark, "quote_lines_parsed"))
-    replace_table(ok_closes(parsed), stored_table_path(spark, "quote_closes"))
+    parsed = replace_table(parsed_quote_lines(spark, tables_dir), run_scoped_path(spark, "quote_lines_parsed", tables_dir))
+    replace_table(ok_closes(parsed), run_scoped_path(spark, "quote_closes", tables_dir))
     replace_table(
         parsed.where(F.col("status") != "ok").select("line_id", "feed_file", "line_no", "status", "received_at"),
-        stored_table_path(spark, "quote_lines_quarantine"),
+        run_scoped_path(spark, "quote_lines_quarantine", tables_dir),
     )
     return parsed.select(*PARSED_COLUMNS)
 
@@ -46,26 +47,14 @@ def quote_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_quote_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges valid quote lines into the curated closes as revisions by arrival time.
 
-    The closes state is first built from the vendor feed, then the ok quote
-    lines received after the last merged one are merged in by key. Each source
-    records how far it has been applied in the table's commit, so a rerun with
-    the same inputs changes nothing. Returns the curated closes.
+    Candidates are all feed rows and all ok quote lines, whenever they arrived
+    and whatever earlier runs have seen: a grown feed, a late file or an
+    instrument that has since become known change the result as a fresh run
+    would. Only instrument buckets whose rows change are rewritten, so a rerun
+    with the same inputs writes nothing. Returns the curated closes.
     """
     closes = SnapshotTable(spark, run_scoped_path(spark, "quote_backfill_closes", tables_dir))
-    state = closes.state()
-    meta = dict(state["meta"]) if state else {}
-    if "feed" not in meta:
-        feed = read_table(spark, tables_dir, "daily_closes").select(
-            "instrument_id", "trade_date", "close_price", "received_at"
-        )
-        latest = feed.agg(F.max("received_at")).first()[0]
-        meta["feed"] = latest.isoformat() if latest else ""
-        state = merge_closes(closes, feed, meta, state)
-    lines = ok_closes(parsed_quote_lines(spark, tables_dir))
-    if meta.get("quotes"):
-        lines = lines.where(F.col("received_at") > F.lit(meta["quotes"]).cast("timestamp"))
-    latest = lines.agg(F.max("received_at")).first()[0]
-    if latest is not None:
-        meta["quotes"] = latest.isoformat()
-        state = merge_closes(closes, lines, meta, state)
+    feed = read_table(spark, tables_dir, "daily_closes").select("instrument_id", "trade_date", "close_price", "received_at")
+    candidates = feed.unionByName(ok_closes(parsed_quote_lines(spark, tables_dir)))
+    state = replace_changed_buckets(closes, latest_revision(candidates, KEYS))
     return curated_view(closes.read(state=state), spark)

@@ -233,8 +233,3 @@ def daily_closes_quarantine(daily_closes: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("non_positive_close"))
     )
     return undated.unionByName(non_positive)
-
-
-def price_series(closes: DataFrame, key: str) -> DataFrame:
-    """Project a clean history to the (key, trade_date, close_price) series shape."""
-    return closes.select(key, "trade_date", "close_price")

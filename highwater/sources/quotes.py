@@ -29,9 +29,10 @@ from highwater.functions.arithmetic import PRICE
 
 STATUSES = ("ok", "bad_format", "bad_date", "bad_price", "unknown_instrument")
 # Spaces and tabs around a line or a field are not part of the value.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
+# \z is the very end; $ would also match before a final line end.
+_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?\z"
 _PRICE_LIMIT = 1000000
 
 

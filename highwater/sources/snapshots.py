@@ -88,7 +88,8 @@ class SnapshotTable:
         version = 1 if state is None else state["version"] + 1
         replaced = {str(p) for p in replaced_parts}
         target = f"{self.path}/v={version:08d}"
-        rows.write.mode("overwrite").partitionBy(PART).parquet(target)
+        # Rows of a partition meet in few tasks, and large partitions are split: files follow the data, not the task count.
+        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(target)
         written = {p for p in replaced if self._exists(f"{target}/{PART}={p}")}
         parts = {p: v for p, v in (state["parts"] if state else {}).items() if p not in replaced}
         parts.update({p: version for p in written})

@@ -1,6 +1,6 @@
 """Structured Streaming over the vendor feed: curated closes and views kept current.
 
-The feed is read with the file stream source (new Parquet files in a folder,
+The feed is read with the file stream source (new Parquet files of a table,
 optionally narrowed by a file-name glob). Each micro-batch goes through
 ``foreachBatch``:
 

@@ -1,9 +1,9 @@
 """Streaming jobs over the vendor feed table, each returning its table once the feed is drained.
 
-``tables_dir`` is the folder holding ``daily_closes.parquet``; the stream
-reads that file (and any later file matching the same name pattern placed
-there). State and checkpoints live under the shared storage folder, one set
-per input folder, so a rerun resumes from the checkpoint.
+``tables_dir`` is the folder holding the table ``daily_closes.parquet``: a single
+file, or a folder of part files to which later ones may be added. State and
+checkpoints live under the shared storage folder, one set per input folder, so
+a rerun resumes from the checkpoint and reads only new files.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from highwater.plans.panel_jobs import (
 from highwater.sources.tables import run_scoped_path
 from highwater.streaming.feed import FeedStream
 
-FEED_FILE = "daily_closes.parquet"
+# The brackets make the path a pattern: only then does the file stream accept a single file as well as a folder.
+FEED_PATTERN = "daily_closes.parque[t]"
 
 ALERTS_SCHEMA = "instrument_id bigint, trade_date date, close_price decimal(8,2), prev_high decimal(8,2)"
 RUNNING_HIGH_SCHEMA = (
@@ -31,7 +32,7 @@ RUNNING_HIGH_SCHEMA = (
 
 def _stream(spark: SparkSession, name: str, tables_dir: str, derived=None) -> FeedStream:
     stream = FeedStream(spark, run_scoped_path(spark, name, tables_dir), derived)
-    stream.run(tables_dir, FEED_FILE)
+    stream.run(f"{tables_dir.rstrip('/')}/{FEED_PATTERN}")
     return stream
 
 
