@@ -31,9 +31,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
     fill = Window.orderBy(F.col("_limit") / F.col("_w"), F.col("source").asc_nulls_last())
     earlier, later = fill.rowsBetween(Window.unboundedPreceding, -1), fill.rowsBetween(0, Window.unboundedFollowing)
     left = F.sum("source_size").over(Window.partitionBy()) * total_share - F.coalesce(F.sum("_limit").over(earlier), F.lit(0.0))
-    level = weighted.withColumn("_level", left / F.sum("_w").over(later))
+    level = weighted.withColumn("_level", left / F.sum("_w").over(later)).withColumn("_n", F.row_number().over(fill))
     at_limit = F.col("_limit") <= F.col("_level") * F.col("_w")
-    free_level = F.min(F.when(~at_limit, F.struct(F.col("_limit") / F.col("_w"), F.col("_level")))).over(Window.partitionBy())
+    free_level = F.min(F.when(~at_limit, F.struct("_n", "_level"))).over(Window.partitionBy())
     return level.select(
         "source",
         "source_size",

@@ -30,6 +30,8 @@ PERCENT = 85
 TASK_COUNTERS, COUNTERS = 20_000, 50_000
 #: Bits of the sketch that rules out pairs before their full sets are read.
 BITS = 512
+#: Bits of the sketch of each candidate; it also rules out pairs of large sets.
+WIDE_BITS = 8192
 #: Largest set size for which subsets may be enumerated.
 LARGEST_SMALL = 26
 #: List entries that one task looks at together, on average.
@@ -86,8 +88,7 @@ def _sketches(batches, words: int, percent: int, frequent):
             first = own if n <= LARGEST_SMALL else own[order[: n - _least_overlap(n, percent) + 1]]
             if n <= LARGEST_SMALL:
                 first = own[order]
-            parity = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=BITS) & 1
-            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), np.packbits(parity.astype(np.uint8)).tobytes()))
+            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), _sketch(own, BITS)))
         columns = list(zip(*out, strict=True)) or [[], [], [], []]
         yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n": columns[0], "digest": columns[1], "rarest": columns[2], "bits": columns[3]})
 
@@ -163,14 +164,27 @@ def _across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": pairs.min(axis=1, initial=1 << 62), "b": pairs.max(axis=1, initial=-1)}).drop_duplicates()
 
 
+def _sketch(own: np.ndarray, bits: int) -> bytes:
+    """One bit for each hash range: whether the set has an odd number of members there."""
+    place = (own >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs whose full sets are similar enough; full sets are read only where wide sketches agree."""
     pairs = stored(pairs.distinct(), "join-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets(batches):
         for rows in batches:
-            yield pd.DataFrame({"id": rows["doc_id"].to_numpy(), "own": [shingle_set(t, words).tobytes() for t in rows["text"]]})
+            own = [shingle_set(t, words) for t in rows["text"]]
+            yield pd.DataFrame({"id": rows["doc_id"].to_numpy(), "n": [len(x) for x in own], "wide": [_sketch(x, WIDE_BITS) for x in own], "own": [x.tobytes() for x in own]})
+
+    def compare(batches):
+        for rows in batches:
+            apart = [int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum()) for x, y in zip(rows["x"], rows["y"], strict=True)]
+            most = (rows["n"] + rows["m"]) * (100 - percent) // (100 + percent)
+            yield rows.loc[np.array(apart, np.int64) <= most.to_numpy(), ["a", "b"]]
 
     def check(batches):
         for rows in batches:
@@ -181,7 +195,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield rows.loc[np.array(good, bool), ["a", "b"]]
 
-    full = stored(docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "id long, own binary"), "join-sets")
+    full = stored(docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "id long, n long, wide binary, own binary"), "join-sets")
+    x, y = full.select(F.col("id").alias("a"), "n", F.col("wide").alias("x")), full.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("wide").alias("y"))
+    pairs = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "n", "m", "x", "y").mapInPandas(compare, "a long, b long"), "join-close-pairs")
     x, y = full.select(F.col("id").alias("a"), F.col("own").alias("x")), full.select(F.col("id").alias("b"), F.col("own").alias("y"))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(check, "a long, b long"), "join-links")
 
