@@ -170,8 +170,11 @@ def _sketch(own: np.ndarray, bits: int) -> bytes:
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough; full sets are read only where wide sketches agree."""
+def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int, nearest_only: bool = False) -> DataFrame:
+    """The pairs whose full sets are similar enough; full sets are read only where wide sketches agree.
+
+    With ``nearest_only``, each ``b`` is confirmed against the nearest ``a`` by sketch alone.
+    """
     pairs = stored(pairs.distinct(), "join-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
@@ -184,7 +187,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
         for rows in batches:
             apart = [int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum()) for x, y in zip(rows["x"], rows["y"], strict=True)]
             most = (rows["n"] + rows["m"]) * (100 - percent) // (100 + percent)
-            yield rows.loc[np.array(apart, np.int64) <= most.to_numpy(), ["a", "b"]]
+            rows["apart"] = np.array(apart, np.int64)
+            yield rows.loc[rows["apart"] <= most, ["a", "b", "apart"]]
 
     def check(batches):
         for rows in batches:
@@ -197,7 +201,10 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
 
     full = stored(docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "id long, n long, wide binary, own binary"), "join-sets")
     x, y = full.select(F.col("id").alias("a"), "n", F.col("wide").alias("x")), full.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("wide").alias("y"))
-    pairs = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "n", "m", "x", "y").mapInPandas(compare, "a long, b long"), "join-close-pairs")
+    close = pairs.join(x, "a").join(y, "b").select("a", "b", "n", "m", "x", "y").mapInPandas(compare, "a long, b long, apart long")
+    if nearest_only:
+        close = close.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    pairs = stored(close.select("a", "b"), "join-close-pairs")
     x, y = full.select(F.col("id").alias("a"), F.col("own").alias("x")), full.select(F.col("id").alias("b"), F.col("own").alias("y"))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(check, "a long, b long"), "join-links")
 
@@ -248,7 +255,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     lists = shared.join(stored(known, "join-known"), "doc_id")
 
     pairs = lists.groupBy(bucket).applyInPandas(lambda rows: _to_leaders(rows, percent), "a long, b long")
-    links = _confirmed(docs, pairs, words, percent)
+    links = _confirmed(docs, pairs, words, percent, nearest_only=True)
     groups = stored(connected_components(links), "join-groups")
     placed = lists.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
     rest = placed.groupBy(bucket).applyInPandas(lambda rows: _across(rows, percent), "a long, b long")
