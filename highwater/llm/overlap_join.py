@@ -28,10 +28,11 @@ PERCENT = 85
 #: Shingle counters that a task keeps, and those kept of all tasks. They only order
 #: shingles by frequency: any order gives the same links.
 TASK_COUNTERS, COUNTERS = 20_000, 50_000
-#: Bits of the sketch that rules out pairs before their full sets are read.
+#: Bits of the sketch that travels with list entries. A second one, of two bits a
+#: shingle or more, rules out pairs of large sets before their texts are read.
 BITS = 512
-#: Bits of the sketch of each candidate; it also rules out pairs of large sets.
-WIDE_BITS = 8192
+#: Up to so many document ids are sent to all tasks; more meet the documents in a shuffle.
+SENT_IDS = 4_000_000
 #: Largest set size for which subsets may be enumerated.
 LARGEST_SMALL = 26
 #: List entries that one task looks at together, on average.
@@ -88,9 +89,11 @@ def _sketches(batches, words: int, percent: int, frequent):
             first = own if n <= LARGEST_SMALL else own[order[: n - _least_overlap(n, percent) + 1]]
             if n <= LARGEST_SMALL:
                 first = own[order]
-            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), _sketch(own, BITS)))
-        columns = list(zip(*out, strict=True)) or [[], [], [], []]
-        yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n": columns[0], "digest": columns[1], "rarest": columns[2], "bits": columns[3]})
+            wide = _sketch(own, max(BITS, 1 << (2 * n).bit_length()))
+            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), len(first), _sketch(own, BITS), wide))
+        names = ["n", "digest", "rarest", "n_rarest", "bits", "wide"]
+        columns = list(zip(*out, strict=True)) or [[] for _ in names]
+        yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()} | dict(zip(names, columns, strict=True)))
 
 
 def _keys(batches, percent: int, boundary: int):
@@ -170,43 +173,54 @@ def _sketch(own: np.ndarray, bits: int) -> bytes:
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int, nearest_only: bool = False) -> DataFrame:
-    """The pairs whose full sets are similar enough; full sets are read only where wide sketches agree.
+def _apart(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    x, y = (np.unpackbits(np.frombuffer(v, np.uint8)) for v in (x, y))
+    bits = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(bits, -1), axis=1) for v in (x, y))
+    return int(np.count_nonzero(x != y))
+
+
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in one of the pairs."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "join-ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+
+
+def _confirmed(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, words: int, percent: int, nearest_only: bool = False) -> DataFrame:
+    """The pairs whose full sets are similar enough; texts are read only where the wide sketches agree.
 
     With ``nearest_only``, each ``b`` is confirmed against the nearest ``a`` by sketch alone.
     """
-    pairs = stored(pairs.distinct(), "join-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def sets(batches):
-        for rows in batches:
-            own = [shingle_set(t, words) for t in rows["text"]]
-            yield pd.DataFrame({"id": rows["doc_id"].to_numpy(), "n": [len(x) for x in own], "wide": [_sketch(x, WIDE_BITS) for x in own], "own": [x.tobytes() for x in own]})
 
     def compare(batches):
         for rows in batches:
-            apart = [int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum()) for x, y in zip(rows["x"], rows["y"], strict=True)]
+            rows["apart"] = np.array([_apart(x, y) for x, y in zip(rows["x"], rows["y"], strict=True)], np.int64)
             most = (rows["n"] + rows["m"]) * (100 - percent) // (100 + percent)
-            rows["apart"] = np.array(apart, np.int64)
             yield rows.loc[rows["apart"] <= most, ["a", "b", "apart"]]
 
     def check(batches):
+        last, x = None, None
         for rows in batches:
             good = []
-            for x, y in zip(rows["x"], rows["y"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for a, s, t in zip(rows["a"], rows["s"], rows["t"], strict=True):
+                if (a, s) != last:  # the join leaves the pairs of one document together
+                    last, x = (a, s), shingle_set(s, words)
+                y = shingle_set(t, words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield rows.loc[np.array(good, bool), ["a", "b"]]
 
-    full = stored(docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "id long, n long, wide binary, own binary"), "join-sets")
-    x, y = full.select(F.col("id").alias("a"), "n", F.col("wide").alias("x")), full.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("wide").alias("y"))
+    pairs = stored(pairs.distinct(), "join-pairs")
+    wide = _of_pairs(sketches.select("doc_id", F.col("n").cast("long").alias("n"), "wide"), pairs)
+    x, y = wide.toDF("a", "n", "x"), wide.toDF("b", "m", "y")
     close = pairs.join(x, "a").join(y, "b").select("a", "b", "n", "m", "x", "y").mapInPandas(compare, "a long, b long, apart long")
     if nearest_only:
         close = close.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
-    pairs = stored(close.select("a", "b"), "join-close-pairs")
-    x, y = full.select(F.col("id").alias("a"), F.col("own").alias("x")), full.select(F.col("id").alias("b"), F.col("own").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(check, "a long, b long"), "join-links")
+    close = stored(close.select("a", "b").distinct(), "join-close-pairs")
+    texts = _of_pairs(docs, close)
+    both = close.join(texts.toDF("b", "t"), "b").join(texts.toDF("a", "s"), "a")
+    return stored(both.select("a", "b", "s", "t").mapInPandas(check, "a long, b long"), "join-links")
 
 
 def _boundary(frequent: np.ndarray, entries: int, percent: int) -> int:
@@ -239,7 +253,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     heavy = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(heavy)
     frequent = docs.sparkSession.sparkContext.broadcast((heavy[order], top["n"].to_numpy(np.int64)[order]))
-    schema = "doc_id long, n int, digest long, rarest array<long>, bits binary"
+    schema = "doc_id long, n int, digest long, rarest array<long>, n_rarest int, bits binary, wide binary"
     sketches = stored(docs.mapInPandas(lambda b: _sketches(b, words, percent, frequent), schema), "join-sketches")
     classes = stored(sketches.where("n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("first")), "join-classes")
     single = sketches.join(classes.select(F.col("first").alias("doc_id"), "n", "digest"), ["doc_id", "n", "digest"], "left_semi")
@@ -251,15 +265,15 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     keys = single.select("doc_id", "n", "rarest").mapInPandas(lambda b: _keys(b, percent, boundary), "key long, doc_id long")
     shared = stored(keys.groupBy(bucket).applyInPandas(_shared, "key long, doc_id long"), "join-lists")
     share = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
-    known = single.join(share, "doc_id").select("doc_id", "n", "bits", (F.col("shared") / F.size("rarest")).alias("share"))
+    known = single.join(share, "doc_id").select("doc_id", "n", "bits", (F.col("shared") / F.col("n_rarest")).alias("share"))
     lists = shared.join(stored(known, "join-known"), "doc_id")
 
     pairs = lists.groupBy(bucket).applyInPandas(lambda rows: _to_leaders(rows, percent), "a long, b long")
-    links = _confirmed(docs, pairs, words, percent, nearest_only=True)
+    links = _confirmed(docs, sketches, pairs, words, percent, nearest_only=True)
     groups = stored(connected_components(links), "join-groups")
     placed = lists.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
     rest = placed.groupBy(bucket).applyInPandas(lambda rows: _across(rows, percent), "a long, b long")
-    more = _confirmed(docs, rest, words, percent)
+    more = _confirmed(docs, sketches, rest, words, percent)
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "join-groups")
 
