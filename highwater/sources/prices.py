@@ -11,7 +11,10 @@ in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow import ArrowInvalid, ArrowNotImplementedError, fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -88,15 +91,40 @@ QUOTE_LINES_SCHEMA = StructType(
 )
 
 
+def _files_lacking_columns(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """A few of the table's files that lack some of the columns, each with what it lacks.
+
+    Tasks read the footers, so the work spreads however many files there are.
+    Files in a store that pyarrow cannot open are not looked at.
+    """
+
+    def lacking(batches):
+        for rows in batches:
+            found = []
+            for uri in rows["path"]:
+                try:
+                    store, name = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+                except (ArrowInvalid, ArrowNotImplementedError):
+                    continue
+                there = parquet.read_schema(name, filesystem=store).names
+                if missing := [n for n in names if n not in there]:
+                    found.append(f"{', '.join(missing)}: missing in {uri}")
+            yield pd.DataFrame({"problem": found}, dtype="object")
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return [r["problem"] for r in files.mapInPandas(lacking, "problem string").limit(3).collect()]
+
+
 def price_scan(spark: SparkSession, path: str, schema: StructType = DAILY_CLOSES_SCHEMA) -> DataFrame:
     """Read a Parquet table with an explicit schema, failing on any mismatch.
 
-    Every declared column must exist in the files with exactly the declared
-    type; otherwise a ``ValueError`` names the offending columns. Rows are
-    returned as stored (repeats, NULLs and text untouched). Only the declared
-    columns are read, so the scan prunes the rest.
+    Every declared column must exist in every file with the declared type;
+    otherwise a ``ValueError`` names the offending columns and, where only some
+    files lack them, the files. Files whose types contradict each other fail
+    in Spark's own schema merge. Rows are returned as stored (repeats, NULLs and
+    text untouched). Only the declared columns are read, so the scan prunes the rest.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.option("mergeSchema", True).parquet(path)
     found = {f.name: f.dataType for f in stored.schema.fields}
     problems = []
     for field in schema.fields:
@@ -104,6 +132,8 @@ def price_scan(spark: SparkSession, path: str, schema: StructType = DAILY_CLOSES
             problems.append(f"{field.name}: missing")
         elif found[field.name] != field.dataType:
             problems.append(f"{field.name}: {found[field.name].simpleString()} != {field.dataType.simpleString()}")
+    if not problems and len(stored.inputFiles()) > 1:
+        problems = _files_lacking_columns(spark, path, schema.names)
     if problems:
         raise ValueError(f"schema mismatch in {path}: " + "; ".join(problems))
     return stored.select(*[F.col(f.name) for f in schema.fields])

@@ -42,6 +42,20 @@ def test_parquet_scan_fails_on_schema_drift(spark, scratch):
         price_scan(spark, path)
 
 
+@pytest.mark.parametrize("odd_first", [True, False])
+def test_parquet_scan_checks_every_file(spark, scratch, odd_first):
+    whole = "trade_date date, close_price decimal(8,2)"
+    for case, odd in {"lacks": "trade_date date", "other type": "trade_date date, close_price string", "fits": whole}.items():
+        path = os.path.join(scratch, f"{case} {odd_first}.parquet")
+        for schema in (odd, whole) if odd_first else (whole, odd):
+            spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
+        if case == "fits":
+            assert price_scan(spark, path, CSV_SCHEMA).count() == 0
+        else:
+            with pytest.raises(Exception, match="close_price: missing in .*parquet|MERGE"):
+                price_scan(spark, path, CSV_SCHEMA)
+
+
 def test_replace_table_keeps_one_copy(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     path = os.path.join(scratch, "t")
