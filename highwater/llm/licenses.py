@@ -74,6 +74,8 @@ SENTENCES = [
     ("copyright", r"copyright (?:c )?(?:19|20)[0-9][0-9]", "copyright"),
     ("terms", r"(?:licensed|released|distributed) under the (?:terms|licen[cs]e)", " under the "),
 ]
+#: Stands for the blank after a word that a stronger rule has matched; no word holds it.
+COVERED = "\x01"
 #: How sure a detection of each rank is.
 SURE = {1: 1.0, 2: 0.9, 3: 0.6}
 
@@ -120,37 +122,48 @@ def plain_words(text: Column) -> Column:
 def _detections(words: Column, rules: list[Signature]) -> Column:
     """Labels and best certainty of the rules that match, strongest rules first.
 
-    A match is blanked before weaker rules run. A weaker detection inside a
-    stronger one (a bare name in a versioned name) is thereby suppressed.
+    The blank after each word of a match becomes a ``COVERED`` mark. A weaker
+    match counts only if it holds a word without that mark: one inside a
+    stronger match (a bare name in a versioned name) is suppressed, one that
+    overlaps it in part is not.
     """
+    gap = f"[ {COVERED}]"
     table = F.array(*[
-        F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"), F.lit(SURE[r.rank]).alias("sure"))
+        F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<={gap})(?:{r.pattern.replace(' ', gap)}){gap}").alias("pattern"), F.lit(SURE[r.rank]).alias("sure"))
         for r in rules
     ])
-    start = F.struct(words.alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure"))
+    start = F.struct(words.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure"))
 
     def apply(state: Column, rule: Column) -> Column:
-        found = F.struct(
-            F.regexp_replace(state["left"], rule["pattern"], F.lit("|")).alias("left"),
-            F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
-            F.greatest(state["sure"], rule["sure"]).alias("sure"),
-        )
-        return F.when(state["left"].contains(rule["keyword"]) & F.rlike(state["left"], rule["pattern"]), found).otherwise(state)
+        # The matches are found once, as the only element of an array, and read by the inner function.
+        found = F.array(F.regexp_extract_all(state["text"], rule["pattern"], F.lit(0)))
+
+        def take(matches: Column) -> Column:
+            between = F.split(state["text"], rule["pattern"])
+            marked = F.transform(matches, lambda m: F.translate(m, " ", COVERED))
+            taken = F.struct(
+                F.array_join(F.flatten(F.zip_with(between, marked, lambda a, m: F.array(a, F.coalesce(m, F.lit(""))))), "").alias("text"),
+                F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
+                F.greatest(state["sure"], rule["sure"]).alias("sure"),
+            )
+            return F.when(F.exists(matches, lambda m: m.contains(" ")), taken).otherwise(state)
+
+        return F.when(words.contains(rule["keyword"]), F.transform(found, take)[0]).otherwise(state)
 
     return F.aggregate(table, start, apply)
 
 
-def license_labels(docs: DataFrame) -> DataFrame:
+def license_labels(docs: DataFrame, rules: list[Signature] | None = None) -> DataFrame:
     """License phrases and labels of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     ``n_words``: words of the text. ``n_base``, ``first_word``, ``last_word``
     and ``base_labels``: how often the ``PHRASES`` stand in the text, the first
     and last word where one starts, and their labels. ``labels`` adds those of
-    the signature rules, ``score`` is the certainty of the best one. Rules run
+    the signature ``rules`` (strongest first; the standard ones by default), ``score`` is the certainty of the best one. Rules run
     only on texts that hold one of their keywords. A NULL or empty text has no
     words, no labels and score 0; repeated rows are each scanned.
     """
-    rules = signatures()
+    rules = signatures() if rules is None else rules
     keywords = sorted({r.keyword for r in rules})
     keywords = [k for k in keywords if not any(o != k and o in k for o in keywords)]
     words = F.col("_words")
@@ -161,7 +174,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     for k in keywords:
         gate = gate | words.contains(k)
     none = F.array().cast("array<string>")
-    nothing = F.struct(F.lit("").alias("left"), none.alias("labels"), F.lit(0.0).alias("sure"))
+    nothing = F.struct(F.lit("").alias("text"), none.alias("labels"), F.lit(0.0).alias("sure"))
     rows = rows.select(
         "doc_id",
         (F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),

@@ -15,6 +15,9 @@ from highwater.llm.shared import read_input, stored
 LEAST_WORDS = 40
 #: A unit ends with a line, or with a sentence inside it.
 UNIT_END = re.compile(r"[.!?…。] |\n")
+#: A digest is frequent if it makes up more than one in so many units. There are fewer frequent
+#: digests than this number, so they can be sent to all tasks.
+FREQUENT = 1000
 _EDGES = " .,;:!?\"'()[]…。"
 
 
@@ -34,14 +37,18 @@ def _digest(unit: str) -> int:
 
 def _units(batches):
     for rows in batches:
-        ids, places, digests = [], [], []
+        ids, places, digests, again = [], [], [], []
         for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
+            seen = set()
             for i, (a, b) in enumerate(unit_spans(text)):
                 if digest := _digest(text[a:b]):
                     ids.append(doc_id)
                     places.append(i)
                     digests.append(digest)
-        yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "unit": pd.Series(places, dtype="int32"), "digest": pd.Series(digests, dtype="int64")})
+                    again.append(digest in seen)
+                    seen.add(digest)
+        columns = {"doc_id": (ids, "int64"), "unit": (places, "int32"), "digest": (digests, "int64"), "again": (again, "bool")}
+        yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
 
 
 def repeated_spans(text: str, repeated: set[int], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
@@ -75,31 +82,44 @@ def _without_repeats(batches, least_words: int):
         yield pd.DataFrame({"doc_id": rows["doc_id"], "text": texts, "removed": removed})
 
 
+def _repeated_units(units: DataFrame) -> DataFrame:
+    """``doc_id`` and ``unit`` of every unit that an earlier document, or an earlier place of its own, has.
+
+    Frequent units meet their first document in a broadcast join, so that a
+    line found in a third of all documents doesn't fill one task.
+    """
+    firsts = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("first < last").select("digest", "first", "n"), "passage-firsts")
+    frequent = F.col("n") * FREQUENT > units.count()
+    marked = units.join(F.broadcast(firsts.where(frequent).select("digest", "first")), "digest", "left")
+    others = marked.where("first is null").drop("first").join(firsts.where(~frequent).select("digest", "first"), "digest")
+    later = marked.unionByName(others).where("doc_id != first")
+    return later.select("doc_id", "unit").unionByName(units.where("again").select("doc_id", "unit"))
+
+
 def deduplicated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``text`` without passages seen in an earlier document, and the ``removed`` spans.
+    """``doc_id``, ``text`` without passages seen earlier, and the ``removed`` spans.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Texts are cut into lines and sentences, which are compared by a hash of
-    their words. Documents rank by doc_id: the first one that holds a unit
-    keeps it. In later ones, runs of such units with ``least_words`` words or
-    more are removed; short common lines stay. ``removed`` gives the spans as
+    their words. Units rank by doc_id, then by place in the text: the first
+    one stays. Of the others, runs with ``least_words`` words or more are
+    removed; short common lines stay. ``removed`` gives the spans as
     character offsets in the original text. A NULL text stays NULL and an empty
     one empty; rows that repeat a doc_id count as one document, and a row
     without doc_id is left as it is.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = docs.where("doc_id is not null and text is not null").mapInPandas(_units, "doc_id long, unit int, digest long")
-    units = stored(units, "passage-units")
-    first = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = units.join(first.select("digest", "first"), "digest").where("doc_id != first")
-    repeats = repeats.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+    texts = docs.where("doc_id is not null and text is not null")
+    units = stored(texts.mapInPandas(_units, "doc_id long, unit int, digest long, again boolean"), "passage-units")
+    repeats = _repeated_units(units).groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
     return docs.join(repeats, "doc_id", "left").mapInPandas(
         lambda b: _without_repeats(b, least_words), "doc_id long, text string, removed array<struct<start:int,end:int>>"
     )
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one has."""
+    """Every document without the passages seen earlier."""
     return deduplicated_passages(read_input(spark, tables_dir, "documents"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highwater.llm.shared import BLANK, read_input, stored, words_of
@@ -18,6 +18,8 @@ MIN_GROUP = 200
 #: Squared distance beyond which a document is an outlier: one normal document in a thousand
 #: exceeds it with four statistics, fewer with the floors above.
 MAX_DISTANCE = 18.5
+#: Up to so many groups, their figures are sent to all tasks, and a large group's rows stay spread out.
+SENT_GROUPS = 200_000
 STEPS = 3
 CORE_SHARE = 0.75
 
@@ -76,20 +78,20 @@ def _measures() -> dict[str, Column]:
 
 
 def _groups(stats: DataFrame, least: int) -> DataFrame:
-    """Adds ``_group``: language and source, or a pool of the small ones."""
-    pooled = stats
-    for level, keys in enumerate((["lang", "source"], ["lang"], [])):
-        open_rows = F.col("_group").isNull() if level else F.lit(True)
-        key = F.xxhash64(F.lit(level), *[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in keys])
-        key = F.when(open_rows, key)
-        counts = pooled.groupBy(key.alias("_key")).count().where(F.col("_key").isNotNull())
-        if keys:
-            counts = counts.where(F.col("count") >= least)
-        found = pooled.withColumn("_key", key).join(counts, "_key", "left")
-        grouped = F.when(F.col("count").isNotNull(), F.col("_key"))
-        found = found.withColumn("_next", F.coalesce(F.col("_group"), grouped) if level else grouped)
-        pooled = found.drop("_group", "_key", "count").withColumnRenamed("_next", "_group")
-    return pooled
+    """Adds ``_group``: language and source if they have ``least`` rows, else a pool of the small ones."""
+    sizes = stored(stats.groupBy("lang", "source").count(), "quality-sizes")
+    alone = F.col("count") >= least
+    pool = F.sum(F.when(~alone, F.col("count"))).over(Window.partitionBy("lang"))
+    named = lambda *keys: F.xxhash64(F.lit(len(keys)), *[F.coalesce(F.concat(F.lit("="), k), F.lit("")) for k in keys])
+    group = F.when(alone, named("lang", "source")).when(pool >= least, named("lang")).otherwise(named())
+    places = sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), group.alias("_group"))
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    return stats.join(_sent(places, sizes.count()), same).drop("_lang", "_source")
+
+
+def _sent(values: DataFrame, groups: int) -> DataFrame:
+    """``values``, one row per group, to be sent to all tasks unless there are too many groups."""
+    return F.broadcast(values) if groups <= SENT_GROUPS else values
 
 
 def _whitening(core: DataFrame) -> DataFrame:
@@ -127,15 +129,15 @@ def robust_distances(rows: DataFrame, steps: int = STEPS, core_share: float = CO
     ``core_share`` of the rows as the new core, which never raises the
     determinant. Only sums and quantile sketches per group are gathered.
     """
-    names = list(SPREAD_FLOORS)
+    names, groups = list(SPREAD_FLOORS), rows.select("_group").distinct().count()
     medians = rows.groupBy("_group").agg(*[F.percentile_approx(a, 0.5, 10000).alias(f"q_{a}") for a in names])
     centred = sum((((F.col(a) - F.col(f"q_{a}")) / SPREAD_FLOORS[a]) ** 2 for a in names), F.lit(0.0))
-    ranked = rows.join(medians, "_group").select(*rows.columns, centred.alias("distance"))
+    ranked = rows.join(_sent(medians, groups), "_group").select(*rows.columns, centred.alias("distance"))
     for step in range(steps):
         limits = ranked.groupBy("_group").agg(F.percentile_approx("distance", core_share, 10000).alias("_limit"))
-        core = ranked.join(limits, "_group").where(F.col("distance") <= F.col("_limit"))
+        core = ranked.join(_sent(limits, groups), "_group").where(F.col("distance") <= F.col("_limit"))
         fit = stored(_whitening(core), "quality-fit")
-        ranked = _distance(rows, fit)
+        ranked = _distance(rows, _sent(fit, groups))
     return ranked
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from highwater.llm.licenses import license_labels, signatures
+from highwater.llm.licenses import Signature, license_labels, signatures
 from highwater.llm.passages import deduplicated_passages, without_repeated_passages
 from highwater.llm.quality import good_documents, judged_documents
 
@@ -63,6 +63,13 @@ def test_license_labels(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_weaker_matches_inside_stronger_ones_are_suppressed(spark):
+    rules = [Signature(1, "strong", "b", "a b c"), Signature(2, "inside", "b", "b c"), Signature(2, "across", "c", "c d"), Signature(3, "single", "d", "d")]
+    texts = {1: "x a b c d", 2: "a b c b c", 3: "b c", 4: "a b c. a b c", 5: "d d"}
+    got = license_labels(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), rules).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == {1: "across,strong", 2: "inside,strong", 3: "inside", 4: "strong", 5: "single"}
+
+
 def test_signatures_hold_their_keyword_rule():
     rules = signatures()
     assert len(rules) > 200
@@ -79,3 +86,18 @@ def test_repeated_passages(spark):
     (span,) = got[2]["removed"]
     assert rows[2][span["start"] : span["end"]].strip() == passage
     assert without_repeated_passages(docs).columns == docs.columns
+
+
+def test_a_passage_repeated_in_one_text_stays_once(spark):
+    passage = ". ".join(" ".join(f"q{i}x{k}" for k in range(8)) for i in range(8)) + "."
+    docs = spark.createDataFrame([(1, f"{passage}\nBetween them.\n{passage}\nEnd."), (2, "End.")] * 2, "doc_id long, text string")
+    got = {(r["doc_id"], r["text"]) for r in deduplicated_passages(docs).collect()}
+    assert got == {(1, f"{passage}\nBetween them.\nEnd."), (2, "End.")}
+
+
+def test_a_line_of_most_documents_is_found_in_all(spark):
+    # Frequent and rare repeats take different joins; both must be removed.
+    common, rare = (" ".join(f"{w}{k}" for k in range(45)) + "." for w in "cr")
+    rows = [(i, f"{common}\nOwn {i}.") for i in range(60)] + [(i, f"{rare}\n" + "\n".join(f"Own {i} {k}" for k in range(2000))) for i in (100, 101)]
+    got = {r["doc_id"]: r["text"] for r in deduplicated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, t in got.items() if common in t] == [0] and [i for i, t in got.items() if rare in t] == [100]
