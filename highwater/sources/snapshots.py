@@ -3,22 +3,26 @@
 No table format with ``MERGE`` ships with plain Spark, so incremental jobs
 keep their tables as numbered snapshots in one folder:
 
-* ``v=<n>/_part=<p>/…`` holds the data of the partitions rewritten by version n;
-* ``_commits/<n>/`` holds a one-line JSON manifest written after the data:
-  for every live partition, the version whose folder holds it, plus
-  job metadata such as a watermark or the last applied batch id.
+* ``data-<id>/_part=<p>/…`` holds the partitions that one commit rewrote; the
+  id is new for every write;
+* ``_commits/<n>-<id>/`` holds a one-line JSON manifest written after the data:
+  for every live partition, the folder that holds it, plus job metadata such
+  as a watermark or the last applied batch id.
 
 A version exists only once its manifest has been committed (Spark's
 ``_SUCCESS`` marker), so a job that dies mid-batch leaves the previous version
-in force and simply writes the same version again when rerun. Each commit
-rewrites only the partitions it recomputed; the others are carried over by
-reference. Files go through Spark's writers and the Hadoop FileSystem API, so
+in force and writes the batch again when rerun. Each commit rewrites only the
+partitions it recomputed; the others are carried over by reference. Nothing is
+ever overwritten or deleted: readers of an older version keep their files, and
+folders that the latest manifest doesn't name can be removed once no reader
+needs them. Files go through Spark's writers and the Hadoop FileSystem API, so
 any storage the cluster can reach works.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,25 +48,22 @@ class SnapshotTable:
         fs, hpath = self._fs_path(path)
         return fs.exists(hpath)
 
-    def _committed_versions(self) -> list[int]:
+    def _committed(self) -> list[str]:
+        """Names of the committed manifests, oldest first."""
         fs, hpath = self._fs_path(f"{self.path}/_commits")
         if not fs.exists(hpath):
             return []
-        versions = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.isdigit() and self._exists(f"{self.path}/_commits/{name}/_SUCCESS"):
-                versions.append(int(name))
-        return sorted(versions)
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return sorted(name for name in names if self._exists(f"{self.path}/_commits/{name}/_SUCCESS"))
 
     # Reading
 
     def state(self) -> dict | None:
         """The latest committed manifest: ``{"version", "parts", "meta"}``, or None for a new table."""
-        versions = self._committed_versions()
-        if not versions:
+        names = self._committed()
+        if not names:
             return None
-        line = self.spark.read.text(f"{self.path}/_commits/{versions[-1]:08d}").first()[0]
+        line = self.spark.read.text(f"{self.path}/_commits/{names[-1]}").first()[0]
         return json.loads(line)
 
     def read(self, parts: Iterable | None = None, state: dict | None = None) -> DataFrame | None:
@@ -73,8 +74,7 @@ class SnapshotTable:
         wanted = state["parts"] if parts is None else {str(p): state["parts"][str(p)] for p in parts if str(p) in state["parts"]}
         if not wanted:
             return None
-        paths = [f"{self.path}/v={version:08d}/{PART}={part}" for part, version in sorted(wanted.items())]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for _, folder in sorted(wanted.items())])
 
     # Writing
 
@@ -85,15 +85,24 @@ class SnapshotTable:
         for it, or dropped when none are given; other partitions carry over.
         """
         state = state if state is not None else self.state()
-        version = 1 if state is None else state["version"] + 1
         replaced = {str(p) for p in replaced_parts}
-        target = f"{self.path}/v={version:08d}"
+        folder = f"data-{uuid.uuid4().hex}"
         # Rows of a partition meet in few tasks, and large partitions are split: files follow the data, not the task count.
-        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(target)
-        written = {p for p in replaced if self._exists(f"{target}/{PART}={p}")}
-        parts = {p: v for p, v in (state["parts"] if state else {}).items() if p not in replaced}
-        parts.update({p: version for p in written})
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        parts = {p: where for p, where in (state["parts"] if state else {}).items() if p not in replaced}
+        written = {p: f"{folder}/{PART}={p}" for p in replaced}
+        parts.update({p: where for p, where in written.items() if self._exists(f"{self.path}/{where}")})
+        return self._publish(parts, meta, state)
+
+    def replace(self, rows: DataFrame) -> dict:
+        """Makes the table hold exactly ``rows``, as one part in the order and files Spark writes them."""
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return self._publish({"all": folder}, {}, self.state())
+
+    def _publish(self, parts: dict[str, str], meta: dict, state: dict | None) -> dict:
+        version = 1 if state is None else state["version"] + 1
         manifest = {"version": version, "parts": parts, "meta": meta}
         line = self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")
-        line.coalesce(1).write.mode("overwrite").text(f"{self.path}/_commits/{version:08d}")
+        line.coalesce(1).write.text(f"{self.path}/_commits/{version:08d}-{uuid.uuid4().hex}")
         return manifest

@@ -20,6 +20,7 @@ from highwater.sources.prices import (
     QUOTE_LINES_SCHEMA,
     price_scan,
 )
+from highwater.sources.snapshots import SnapshotTable
 
 SCHEMAS: dict[str, StructType] = {
     "daily_closes": DAILY_CLOSES_SCHEMA,
@@ -53,11 +54,6 @@ def storage_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/highwater"
 
 
-def stored_table_path(spark: SparkSession, name: str) -> str:
-    """Location of stored table ``name`` under the shared folder."""
-    return f"{storage_root(spark)}/{name}"
-
-
 def run_scoped_path(spark: SparkSession, name: str, source: str) -> str:
     """Stored-table location for state derived from ``source``: one table per input folder."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
@@ -65,11 +61,10 @@ def run_scoped_path(spark: SparkSession, name: str, source: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Stores ``df`` at ``path``, replacing earlier contents, and returns the table as read back.
+    """Stores ``df`` as the table at ``path``, replacing earlier contents, and returns the table as read back.
 
-    Parquet output goes through Spark's commit protocol: failed or lost tasks
-    are retried and only committed files become visible, so a rerun leaves
-    exactly one copy.
+    The new rows take over only once all of them are written. Until then, and
+    when a run fails, the earlier contents stay in force (see ``SnapshotTable``).
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = SnapshotTable(df.sparkSession, path)
+    return table.read(state=table.replace(df))

@@ -7,10 +7,12 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from highwater.plans import index_jobs
 from highwater.sources.prices import price_scan, price_scan_csv
+from highwater.sources.snapshots import SnapshotTable
 from highwater.sources.tables import replace_table
 
 CSV_SCHEMA = StructType([StructField("trade_date", DateType()), StructField("close_price", DecimalType(8, 2))])
@@ -64,6 +66,16 @@ def test_replace_table_keeps_one_copy(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b")]
 
 
+def test_replace_table_keeps_the_old_rows_when_a_run_fails(spark, scratch):
+    path = os.path.join(scratch, "t")
+    first = replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="broken input"):
+        replace_table(spark.range(5).withColumn("id", F.raise_error(F.lit("broken input")).cast("long")), path)
+    assert SnapshotTable(spark, path).read().count() == 3
+    assert replace_table(spark.range(7), path).count() == 7
+    assert first.count() == 3  # a reader of the old table isn't disturbed
+
+
 def test_ordered_report_is_sorted(spark, sf001):
     keys = [(r["index_id"], r["trade_year"]) for r in index_jobs.index_ordered_report(spark, sf001).collect()]
     assert keys == sorted(keys)
