@@ -23,6 +23,12 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Documents in one shard of the index, on average.
 SHARD = 2048
+#: Directions on which documents are compared to deal them to shards.
+DIRECTIONS = 64
+#: Sampled documents that decide where shards part: at least so many, so many a shard, at most so many.
+LEAST_SAMPLE, SHARD_SAMPLE, MOST_SAMPLE = 20_000, 32, 400_000
+#: Steps that move the border between two clusters.
+ROUNDS = 10
 #: Terms of a seed that make up its query, and neighbours looked at before one is cut to fit.
 QUERY_TERMS, NEIGHBOURS = 12, 32
 K1, B = 1.2, 0.75
@@ -43,7 +49,7 @@ def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
 def _tokens(batches, ranks_path: str):
     for rows in batches:
         ids = [token_ids(t, ranks_path).tobytes() for t in rows["text"]]
-        yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "shard": rows["shard"].to_numpy(), "ids": ids})
+        yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": ids})
 
 
 def _term_counts(batches):
@@ -56,6 +62,68 @@ def _term_counts(batches):
     yield pd.DataFrame({"term": found, "n": counts[found]})
 
 
+@lru_cache(maxsize=1)
+def _signs() -> np.ndarray:
+    return np.random.default_rng(0).choice(np.array([-1, 1], np.int8), (1 << 16, DIRECTIONS))
+
+
+def term_vectors(docs: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """The term weights of each document, projected at random: documents that share strong terms lie close."""
+    out = np.zeros((len(docs), DIRECTIONS))
+    for i, ids in enumerate(docs):
+        terms, counts = np.unique(ids, return_counts=True)
+        weights = idf[terms] * counts / (counts + K1 * (1 - B + B * len(ids) / WINDOW))
+        out[i] = weights @ _signs()[terms] / max(np.linalg.norm(weights), 1e-9)
+    return out.round(4)  # equal documents get equal vectors
+
+
+class ShardTree:
+    """Parts a corpus into shards of like documents.
+
+    Each node parts a sample of vectors into two clusters of like size. A node that can't be parted, such as a large group of copies,
+    is a leaf of several shards.
+    """
+
+    def __init__(self, sample: np.ndarray, shards: int):
+        self.size = len(sample) / shards
+        self.nodes: list[tuple[np.ndarray, float, int, int]] = []
+        self.shards = 0
+        self._grow(sample[np.lexsort(sample.T)])
+        directions, limits, low, high = zip(*self.nodes, strict=True)
+        self.directions, self.limits = np.array(directions), np.array(limits)
+        self.low, self.high = np.array(low), np.array(high)
+
+    def _grow(self, sample: np.ndarray) -> int:
+        """Adds the nodes of ``sample``. A leaf has its first shard as ``low`` and minus their number as ``high``."""
+        at, shards = len(self.nodes), max(1, round(len(sample) / self.size))
+        self.nodes.append((np.zeros(DIRECTIONS), 0.0, self.shards, -shards))
+        if shards > 1 and len(sample) >= 16:
+            direction = np.linalg.eigh(np.cov(sample.T))[1][:, -1]
+            goal = len(sample) * (shards // 2) // shards
+            for _ in range(ROUNDS):  # two balanced clusters: part them between their means
+                order = np.argsort(sample @ direction, kind="stable")
+                direction = sample[order[goal:]].mean(axis=0) - sample[order[:goal]].mean(axis=0)
+            along = np.einsum("ij,j->i", sample, direction)
+            order = np.argsort(along, kind="stable")
+            gaps = 1 + np.flatnonzero(np.diff(along[order]) > 1e-9)
+            if len(gaps):
+                cut = gaps[np.argmin(np.abs(gaps - goal))]
+                limit = along[order[cut - 1 : cut + 1]].mean()
+                self.nodes[at] = (direction, limit, self._grow(sample[order[:cut]]), self._grow(sample[order[cut:]]))
+                return at
+        self.shards += shards
+        return at
+
+    def shard_of(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """Shard of each vector; ``spread`` picks one where a leaf has several."""
+        node = np.zeros(len(vectors), np.int64)
+        while len(inner := np.flatnonzero(self.high[node] > 0)):
+            here = node[inner]
+            along = np.einsum("ij,ij->i", vectors[inner], self.directions[here])
+            node[inner] = np.where(along < self.limits[here], self.low[here], self.high[here])
+        return self.low[node] + spread % -self.high[node]
+
+
 class _Index:
     """BM25 inverted index over the documents of one shard, with token ids as terms."""
 
@@ -127,28 +195,51 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) ->
     return pieces
 
 
+def _shard_tree(tokens: DataFrame, total: int, idf: np.ndarray) -> ShardTree | None:
+    """How to deal ``total`` documents to shards, from a sample of them; None if one shard holds all."""
+    shards = 1 + total // SHARD
+    if shards == 1:
+        return None
+    share = min(max(LEAST_SAMPLE, SHARD_SAMPLE * shards), MOST_SAMPLE) / total
+
+    def project(batches):
+        for rows in batches:
+            vectors = term_vectors([np.frombuffer(x, "<u2") for x in rows["ids"]], idf)
+            yield pd.DataFrame({"vector": [v.astype("<f4").tobytes() for v in vectors]})
+
+    sampled = tokens.where(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(1 << 30)) < int(share * (1 << 30))).select("ids")
+    vectors = sampled.mapInPandas(project, "vector binary").toArrow()["vector"].to_pylist()
+    return ShardTree(np.frombuffer(b"".join(vectors), "<f4").reshape(-1, DIRECTIONS).astype(float), shards)
+
+
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
     """Packs every row of ``docs`` into sequences of at most ``WINDOW`` token ids; one row per piece.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A NULL
     text counts as empty and has the end id only; repeated rows are each
-    packed. Rows are dealt evenly to shards of about ``SHARD`` documents. Each
-    shard has its own BM25 index, with term weights from the whole corpus.
+    packed. Documents of the whole corpus are dealt to shards of about
+    ``SHARD`` by the terms they share. Each shard has its own BM25 index, with
+    term weights from the whole corpus.
     ``start`` counts the document's ids before the piece, ``offset`` those of
     the sequence. ``ids`` holds the piece's ids (32-bit, little-endian) if
     ``with_ids``; ``ids_crc32`` is their checksum. ``tokenizer_dir`` defaults
     to the environment variable TOKENIZER_DIR and must exist on every executor.
     """
     ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
-    shards = 1 + docs.count() // SHARD
-    shard = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.crc32(F.coalesce("text", F.lit("")))), F.lit(shards)).cast("int")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", shard.alias("shard"))
-    tokens = stored(rows.mapInPandas(lambda b: _tokens(b, ranks_path), "doc_id long, shard int, ids binary"), "packing-tokens")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    tokens = stored(rows.mapInPandas(lambda b: _tokens(b, ranks_path), "doc_id long, ids binary"), "packing-tokens")
     counted = tokens.select("ids").mapInPandas(_term_counts, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     held = np.zeros(1 << 16)
     held[counted["term"].to_numpy(np.int64)] = counted["n"].to_numpy()
     total = max(held[END], 1)
     idf = np.log(1 + (total - held + 0.5) / (held + 0.5))
+    tree = _shard_tree(tokens, int(held[END]), idf)
+
+    def deal(batches):
+        for rows in batches:
+            spread = [zlib.crc32(x, 0 if pd.isna(i) else int(i) & 0xFFFFFFFF) for i, x in zip(rows["doc_id"], rows["ids"], strict=True)]
+            vectors = term_vectors([np.frombuffer(x, "<u2") for x in rows["ids"]], idf) if tree else None
+            yield rows.assign(shard=tree.shard_of(vectors, np.array(spread, np.int64)) if tree else 0)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "ids"])
@@ -165,7 +256,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join(f"{c} long" for c in columns) + ", ids binary" * with_ids
-    return tokens.groupBy("shard").applyInPandas(pack, schema)
+    return tokens.mapInPandas(deal, "doc_id long, ids binary, shard int").groupBy("shard").applyInPandas(pack, schema)
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

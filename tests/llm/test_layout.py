@@ -14,7 +14,7 @@ from highwater.llm.articles import main_text
 from highwater.llm.components import connected_components
 from highwater.llm.mixing import document_mix, source_targets
 from highwater.llm.neighbours import nearest_vectors
-from highwater.llm.packing import WINDOW, packed_documents
+from highwater.llm.packing import SHARD, WINDOW, packed_documents
 from highwater.llm.sharding import byte_balanced_shards
 from highwater.llm.urls import judged_urls
 
@@ -78,6 +78,21 @@ def test_packing_is_an_exact_round_trip(docs, texts):
     assert packed_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_finds_related_documents_in_the_whole_corpus(spark):
+    # Made-up texts on 40 subjects, four times what one index holds; a quarter are copies of one text.
+    pick = random.Random(7)
+    words = [["".join(pick.choice("bdfgklmnprst") + pick.choice("aeiou") for _ in range(4)) for _ in range(30)] for _ in range(40)]
+    subject = {i: i % 40 for i in range(4 * SHARD)}
+    rows = [(i, "one text in many copies" if i % 4 == 0 else " ".join(pick.choices(words[s], k=40))) for i, s in subject.items()]
+    pieces = packed_documents(spark.createDataFrame(rows, "doc_id long, text string"), with_ids=False).toPandas()
+    pieces["shard"] = pieces["sequence_id"] // (1 << 32)
+    sizes = pieces.groupby("shard")["doc_id"].nunique()
+    assert len(sizes) >= 4 and sizes.max() <= 2 * SHARD and sizes.sum() >= len(rows)
+    own = pieces[pieces["doc_id"] % 4 != 0].assign(subject=lambda p: p["doc_id"].map(subject))
+    spread = own.groupby(["subject", "shard"]).size().groupby("subject").agg(lambda n: n.max() / n.sum())
+    assert spread.mean() > 0.8
+
+
 def test_nearest_vectors_match_a_full_scan(spark):
     pick = random.Random(3)
     vectors = {i: [pick.randint(-4, 4) for _ in range(6)] for i in range(300)}
