@@ -1,9 +1,10 @@
-"""Removal of passages that repeat across a corpus, by hashes of lines and sentences."""
+"""Removal of passages that repeat across a corpus, by hashes of lines, sentences and word sequences."""
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,19 @@ from highwater.llm.shared import read_input, stored
 
 #: Words that a run of repeated units must hold to be removed.
 LEAST_WORDS = 40
+#: Words that a repeated whole line must hold to be removed.
+LINE_WORDS = 10
+#: Repeated sequences of so many words are removed wherever they start and end.
+PASSAGE = 50
+#: Two equal passages share the least hash of their parts of so many words.
+PART = 25
 #: A unit ends with a line, or with a sentence inside it.
 UNIT_END = re.compile(r"[.!?…。] |\n")
 #: A digest is frequent if it makes up more than one in so many units. There are fewer frequent
 #: digests than this number, so they can be sent to all tasks.
 FREQUENT = 1000
+_MARKS = ".,;:!?\"'()[]"
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = " .,;:!?\"'()[]…。"
 
 
@@ -51,6 +60,108 @@ def _units(batches):
         yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
 
 
+def _sequences(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` items from each place on."""
+    if n == 1:
+        return hashes
+    half = _sequences(hashes, n // 2)
+    out = half[: max(len(half) - n // 2, 0)] * np.uint64(0x9E3779B97F4A7C15) + half[n // 2 :]
+    if n % 2:
+        out = out[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[n - 1 :]
+    out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(32))
+
+
+def _parts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all parts of a text, and the least one in each of its passages."""
+    words = text.lower().encode("utf-8", "surrogatepass").translate(None, _MARKS.encode()).split()
+    if len(words) < PASSAGE:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    parts = _sequences(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), PART)
+    least, width = parts, 1
+    while width < PASSAGE - PART + 1:
+        step = min(width, PASSAGE - PART + 1 - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return parts, least
+
+
+def _table(ids: list, columns: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Rows of ``doc_id``, ``unit``, ``digest`` and ``again`` from the last three of each document."""
+    unit, digest, again = zip((np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, bool)), *columns, strict=True)
+    doc_id = np.repeat(np.array(ids, np.int64), [len(c[0]) for c in columns])
+    return pd.DataFrame({"doc_id": doc_id, "unit": np.concatenate(unit).astype(np.int32), "digest": np.concatenate(digest).view(np.int64), "again": np.concatenate(again)})
+
+
+def _least_parts(batches):
+    for rows in batches:
+        out = []
+        for text in rows["text"]:
+            parts, least = _parts(text)
+            found = np.unique(least)
+            place = np.searchsorted(found, parts)
+            held = place < len(found)
+            held[held] = found[place[held]] == parts[held]
+            out.append((np.zeros(len(found)), found, np.bincount(place[held], minlength=len(found)) > 1))
+        yield _table(rows["doc_id"].to_list(), out)
+
+
+def _passages(batches):
+    """Each passage whose least part is repeated; ``again`` if the text has it before, without overlap."""
+    for rows in batches:
+        out = []
+        for text, digests in zip(rows["text"], rows["digests"], strict=True):
+            parts, least = _parts(text)
+            at = np.flatnonzero(np.isin(least, np.asarray(digests, np.int64).view(np.uint64)))
+            both = np.stack([parts[at], parts[at + PART]])
+            digest = _sequences(both.T.reshape(-1), 2)[::2] if len(at) else np.empty(0, np.uint64)
+            _, first, same = np.unique(digest, return_index=True, return_inverse=True)
+            out.append((at, digest, at - at[first][same] >= PASSAGE))
+        yield _table(rows["doc_id"].to_list(), out)
+
+
+def passage_spans(text: str, starts: list[int]) -> list[tuple[int, int]]:
+    """Spans of ``text`` covered by the passages that start at the given words."""
+    if not starts:
+        return []
+    words = [m.span() for m in _WORD.finditer(text) if m.group().strip(_MARKS)]
+    runs: list[list[int]] = []
+    for start in sorted(starts):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = start + PASSAGE
+        else:
+            runs.append([start, start + PASSAGE])
+    spans = []
+    for first, last in runs:
+        begin, after = words[first][0], words[last - 1][1]
+        end = words[last][0] if last < len(words) else len(text)
+        if "\n" in text[after:end] and text[:begin].rstrip(" \t")[-1:] not in ("", "\n"):
+            end = after  # what stands before the passage keeps its line end
+        spans.append((begin, end))
+    return spans
+
+
+def _line_spans(text: str, repeated: set[int]) -> list[tuple[int, int]]:
+    """Whole lines of ``LINE_WORDS`` words or more of which every unit is repeated."""
+    spans, start, words, whole = [], 0, 0, True
+    for i, (a, b) in enumerate(unit_spans(text)):
+        n = len(text[a:b].split())
+        words, whole = words + n, whole and (i in repeated or not n)
+        if text[b - 1 : b] == "\n" or b == len(text):
+            if whole and words >= LINE_WORDS:
+                spans.append((start, b))
+            start, words, whole = b, 0, True
+    return spans
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            a, b = out[-1][0], max(b, out.pop()[1])
+        out.append((a, b))
+    return out
+
+
 def repeated_spans(text: str, repeated: set[int], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
     """Spans of ``text`` to remove: runs of ``repeated`` units that hold ``least_words`` words or more.
 
@@ -71,8 +182,11 @@ def repeated_spans(text: str, repeated: set[int], least_words: int = LEAST_WORDS
 def _without_repeats(batches, least_words: int):
     for rows in batches:
         texts, removed = [], []
-        for text, units in zip(rows["text"], rows["units"], strict=True):
-            spans = repeated_spans(text, set(units), least_words) if text and units is not None else []
+        for text, units, starts in zip(rows["text"], rows["units"], rows["starts"], strict=True):
+            spans = []
+            if text and units is not None:
+                repeated = set(units)
+                spans = _merged([*repeated_spans(text, repeated, least_words), *_line_spans(text, repeated), *passage_spans(text, list(starts))])
             at, kept = 0, []
             for a, b in spans:
                 kept.append(text[at:a])
@@ -82,18 +196,37 @@ def _without_repeats(batches, least_words: int):
         yield pd.DataFrame({"doc_id": rows["doc_id"], "text": texts, "removed": removed})
 
 
-def _repeated_units(units: DataFrame) -> DataFrame:
-    """``doc_id`` and ``unit`` of every unit that an earlier document, or an earlier place of its own, has.
+def _with_firsts(units: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``units`` whose digest is in ``firsts``, with its ``first`` document.
 
     Frequent units meet their first document in a broadcast join, so that a
     line found in a third of all documents doesn't fill one task.
     """
-    firsts = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("first < last").select("digest", "first", "n"), "passage-firsts")
     frequent = F.col("n") * FREQUENT > units.count()
     marked = units.join(F.broadcast(firsts.where(frequent).select("digest", "first")), "digest", "left")
     others = marked.where("first is null").drop("first").join(firsts.where(~frequent).select("digest", "first"), "digest")
-    later = marked.unionByName(others).where("doc_id != first")
+    return marked.where("first is not null").unionByName(others)
+
+
+def _repeated_passages(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and first word (``unit``) of every passage that an earlier place has.
+
+    Only passages whose least part is repeated can be repeated themselves, so
+    few of all passages are compared, and none is missed.
+    """
+    schema = "doc_id long, unit int, digest long, again boolean"
+    parts = stored(texts.mapInPandas(_least_parts, schema), "passage-parts")
+    firsts = parts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("again").alias("again"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("first < last or again").select("digest", "first", "n"), "passage-part-firsts")
+    digests = _with_firsts(parts, firsts).groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
+    return _repeated_units(stored(texts.join(digests, "doc_id").mapInPandas(_passages, schema), "passage-sequences"))
+
+
+def _repeated_units(units: DataFrame) -> DataFrame:
+    """``doc_id`` and ``unit`` of every unit that an earlier document, or an earlier place of its own, has."""
+    firsts = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("first < last").select("digest", "first", "n"), "passage-firsts")
+    later = _with_firsts(units, firsts).where("doc_id != first")
     return later.select("doc_id", "unit").unionByName(units.where("again").select("doc_id", "unit"))
 
 
@@ -103,8 +236,10 @@ def deduplicated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Texts are cut into lines and sentences, which are compared by a hash of
     their words. Units rank by doc_id, then by place in the text: the first
-    one stays. Of the others, runs with ``least_words`` words or more are
-    removed; short common lines stay. ``removed`` gives the spans as
+    one stays. Of the others, runs with ``least_words`` words or more and whole
+    lines with ``LINE_WORDS`` or more are removed; short common lines stay. Any
+    sequence of ``PASSAGE`` words that an earlier place has is removed too, also
+    if it starts or ends inside a sentence. ``removed`` gives the spans as
     character offsets in the original text. A NULL text stays NULL and an empty
     one empty; rows that repeat a doc_id count as one document, and a row
     without doc_id is left as it is.
@@ -112,7 +247,9 @@ def deduplicated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("doc_id is not null and text is not null")
     units = stored(texts.mapInPandas(_units, "doc_id long, unit int, digest long, again boolean"), "passage-units")
-    repeats = _repeated_units(units).groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+    found = _repeated_units(units).withColumn("start", F.lit(None).cast("int"))
+    found = found.unionByName(_repeated_passages(texts).select("doc_id", F.lit(None).cast("int").alias("unit"), F.col("unit").alias("start")))
+    repeats = found.groupBy("doc_id").agg(F.collect_set("unit").alias("units"), F.collect_set("start").alias("starts"))
     return docs.join(repeats, "doc_id", "left").mapInPandas(
         lambda b: _without_repeats(b, least_words), "doc_id long, text string, removed array<struct<start:int,end:int>>"
     )

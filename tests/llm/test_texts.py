@@ -88,6 +88,19 @@ def test_repeated_passages(spark):
     assert without_repeated_passages(docs).columns == docs.columns
 
 
+def test_passages_go_where_their_edges_differ_and_whole_lines_go_sooner(spark):
+    words = [f"r{k}{'.' if k % 20 == 19 else ''}" for k in range(70)]
+    line = "This line of twelve words stands in more than one of them."
+    rows = {
+        1: f"Start {' '.join(words)} end.\n{line}\nOwn one.",
+        2: f"Another start {' '.join(words[5:60])} goes on otherwise.\n{line}\nOwn two.",
+        3: f"Too short {' '.join(words[25:55])} to go.",
+        4: "spam " * 120 + "end",
+    }
+    got = {r["doc_id"]: r["text"] for r in deduplicated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
+    assert got == rows | {2: "Another start goes on otherwise.\nOwn two.", 4: "spam " * 50 + "end"}
+
+
 def test_a_passage_repeated_in_one_text_stays_once(spark):
     passage = ". ".join(" ".join(f"q{i}x{k}" for k in range(8)) for i in range(8)) + "."
     docs = spark.createDataFrame([(1, f"{passage}\nBetween them.\n{passage}\nEnd."), (2, "End.")] * 2, "doc_id long, text string")
