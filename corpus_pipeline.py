@@ -23,8 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return first_of_each_group(docs)
+    """Keeps the first document of each group of near copies: four fifths of their five-word shingles are shared."""
+    return first_of_each_group(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from corpus_pipeline import keep_one_of_near_copies
 from highwater.llm.overlap_join import first_of_each_group, linked_documents
 
 
@@ -38,5 +39,14 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == groups
 
 
+def test_the_pipeline_drops_looser_near_copies(spark):
+    # One of 50 words changed: 43 of 51 four-word shingles are shared (84%), and 41 of 51 five-word ones (80%).
+    words = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:25], "other", *words[26:]])), (3, " ".join(words[:40]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in first_of_each_group(docs).collect()} == {1, 2, 3}
+    assert {r["doc_id"] for r in keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_empty_table(docs):
     assert linked_documents(docs.limit(0)).count() == 0
