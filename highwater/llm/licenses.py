@@ -14,6 +14,8 @@ BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose places are always counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+CLAUSES = "(?:[0-4]|one|two|three|four)"
+BSD_KINDS = "(?:new|old|original|modified|simplified|revised)"
 #: Named licenses: label, pattern of the name, a word that every match holds, versions.
 NAMED = [
     ("agpl", r"(?:gnu )?affero general public licen[cs]e", "affero", "1.0 3.0 3"),
@@ -42,11 +44,18 @@ NAMED = [
     ("mit", r"(?:mit|expat|x11) licen[cs]e", "licen", ""),
     ("isc", r"isc licen[cs]e", "isc", ""),
     ("zlib", r"zlib(?: libpng)? licen[cs]e", "zlib", ""),
-    ("bsd", r"(?:[234] clause |new |modified |simplified |revised )?bsd(?: style)? licen[cs]e", "bsd", ""),
+    ("bsd", rf"(?:{CLAUSES} clause |{BSD_KINDS} )?bsd(?: {CLAUSES} clause)?(?: {BSD_KINDS}(?: or {BSD_KINDS})?)?(?: style)? licen[cs]e", "bsd", ""),
     ("ncsa", r"university of illinois ncsa open source licen[cs]e", "ncsa", ""),
     ("wtfpl", r"do what the fuck you want to public licen[cs]e", "public licen", "1 2"),
     ("unlicense", r"unlicense", "unlicense", ""),
 ]
+#: SPDX identifiers, as words without the version, of licenses whose label is not their identifier.
+SPDX = {
+    "boost": "bsl", "psf": "(?:psf|python)", "cecill": "cecill(?: [bc])?", "mit": "(?:mit(?: 0)?|x11)",
+    "zlib": "(?:zlib(?: acknowledgement)?|libpng)", "bsd": "(?:0bsd|bsd [1-4] clause)",
+}
+#: What stands before an identifier: the tag, or the end of another identifier and an operator.
+SPDX_START = "(?:spdx license identifier|(?:[0-9]{1,2}[a-z]?|only|later|clause|exception|0bsd|isc|mit|ms [pr]l|ncsa|unlicense|wtfpl|x11|zlib) (?:or|and))"
 #: Creative Commons terms: short form and the words of the full name.
 CC_TERMS = {
     "by": "attribution",
@@ -90,15 +99,17 @@ class Signature(NamedTuple):
 def signatures() -> list[Signature]:
     """All rules, strongest first: identifiers and full names with a version, then sentences, then bare names.
 
-    Each named license gives one rule per version and one without; within a
-    rank the order of the tables holds.
+    Each named license gives one rule per version and one without, for its name
+    and for its SPDX identifier; within a rank the order of the tables holds.
     """
     rules = []
     for label, name, keyword, versions in NAMED:
+        identifier = SPDX.get(label, label.replace("-", " "))
         for v in sorted(versions.split(), key=len, reverse=True):
             number = v.replace(".", " ")
             rules.append(Signature(1, f"{label}-{v}", keyword, f"{name}(?: version| v)? (?:v)?{number}"))
-            rules.append(Signature(1, f"{label}-{v}", "spdx", f"spdx license identifier {label.replace('-', ' ')} {number}"))
+            rules.append(Signature(1, f"{label}-{v}", "spdx", f"{SPDX_START} {identifier} {number}[a-z]?"))
+        rules.append(Signature(2, label, "spdx", f"{SPDX_START} {identifier}"))
         rules.append(Signature(2, label, keyword, name))
     for short, full in sorted(CC_TERMS.items(), key=lambda x: len(x[0]), reverse=True):
         words = short.replace("-", " ")

@@ -63,6 +63,25 @@ def test_license_labels(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_every_license_is_found_by_its_identifier(spark):
+    identifiers = {
+        "MIT": "mit", "MIT-0": "mit", "X11": "mit", "ISC": "isc", "Zlib": "zlib", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "0BSD": "bsd",
+        "NCSA": "ncsa", "WTFPL": "wtfpl", "Unlicense": "unlicense", "MS-PL": "ms-pl", "MS-RL": "ms-rl", "BSL-1.0": "boost-1.0", "PSF-2.0": "psf-2.0",
+        "Python-2.0": "psf-2.0", "GPL-2.0-or-later": "gpl-2.0", "LGPL-2.1-only": "lgpl-2.1", "AGPL-3.0-only": "agpl-3.0", "Apache-2.0": "apache-2.0",
+        "MPL-2.0": "mpl-2.0", "LPPL-1.3c": "lppl-1.3", "CECILL-B": "cecill", "ODbL-1.0": "odbl-1.0", "OFL-1.1": "ofl-1.1", "PHP-3.01": "php-3.01",
+        "MIT OR Apache-2.0": "apache-2.0,mit", "(Apache-2.0 OR MIT)": "apache-2.0,mit", "BSD-3-Clause AND ISC AND Zlib": "bsd,isc,zlib",
+    }
+    rows = [(i, f"// SPDX-License-Identifier: {x}\nint main() {{}}") for i, x in enumerate(identifiers)]
+    got = license_labels(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {list(identifiers)[r["doc_id"]]: r["labels"] for r in got} == identifiers
+
+
+def test_bsd_names_with_the_clauses_after_them(spark):
+    names = ["BSD 3-Clause License", "BSD 2-Clause License", "3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "BSD three-clause license", "New BSD License", "BSD-style license"]
+    got = license_labels(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")).collect()
+    assert {names[r["doc_id"]]: r["labels"] for r in got} == dict.fromkeys(names, "bsd")
+
+
 def test_weaker_matches_inside_stronger_ones_are_suppressed(spark):
     rules = [Signature(1, "strong", "b", "a b c"), Signature(2, "inside", "b", "b c"), Signature(2, "across", "c", "c d"), Signature(3, "single", "d", "d")]
     texts = {1: "x a b c d", 2: "a b c b c", 3: "b c", 4: "a b c. a b c", 5: "d d"}
