@@ -89,8 +89,8 @@ def _sketches(batches, words: int, percent: int, frequent):
             first = own if n <= LARGEST_SMALL else own[order[: n - _least_overlap(n, percent) + 1]]
             if n <= LARGEST_SMALL:
                 first = own[order]
-            wide = _sketch(own, max(BITS, 1 << (2 * n).bit_length()))
-            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), len(first), _sketch(own, BITS), wide))
+            wide = parity_sketch(own, max(BITS, 1 << (2 * n).bit_length()))
+            out.append((n, xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63), first.view(np.int64), len(first), parity_sketch(own, BITS), wide))
         names = ["n", "digest", "rarest", "n_rarest", "bits", "wide"]
         columns = list(zip(*out, strict=True)) or [[] for _ in names]
         yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()} | dict(zip(names, columns, strict=True)))
@@ -167,7 +167,7 @@ def _across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": pairs.min(axis=1, initial=1 << 62), "b": pairs.max(axis=1, initial=-1)}).drop_duplicates()
 
 
-def _sketch(own: np.ndarray, bits: int) -> bytes:
+def parity_sketch(own: np.ndarray, bits: int) -> bytes:
     """One bit for each hash range: whether the set has an odd number of members there."""
     place = (own >> np.uint64(65 - bits.bit_length())).astype(np.int64)
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8)).tobytes()
@@ -187,7 +187,7 @@ def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
 
 
-def _confirmed(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, words: int, percent: int, nearest_only: bool = False) -> DataFrame:
+def confirmed_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, words: int, percent: int, nearest_only: bool = False) -> DataFrame:
     """The pairs whose full sets are similar enough; texts are read only where the wide sketches agree.
 
     With ``nearest_only``, each ``b`` is confirmed against the nearest ``a`` by sketch alone.
@@ -269,11 +269,11 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     lists = shared.join(stored(known, "join-known"), "doc_id")
 
     pairs = lists.groupBy(bucket).applyInPandas(lambda rows: _to_leaders(rows, percent), "a long, b long")
-    links = _confirmed(docs, sketches, pairs, words, percent, nearest_only=True)
+    links = confirmed_links(docs, sketches, pairs, words, percent, nearest_only=True)
     groups = stored(connected_components(links), "join-groups")
     placed = lists.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
     rest = placed.groupBy(bucket).applyInPandas(lambda rows: _across(rows, percent), "a long, b long")
-    more = _confirmed(docs, sketches, rest, words, percent)
+    more = confirmed_links(docs, sketches, rest, words, percent)
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "join-groups")
 
