@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff_rows, duck_connection
-from highwater.plans import feed_jobs, high_studies, index_jobs, panel_jobs, quote_jobs
+from highwater.plans import feed_jobs, high_studies, index_jobs, panel_jobs, quote_jobs, timing_sql, timing_studies
 from highwater.plans import restated_sql as sql
 from highwater.streaming import jobs as stream_jobs
 
@@ -82,6 +82,11 @@ CASES = [
     (high_studies.new_high_streak_report, sql.NEW_HIGH_STREAK_REPORT_SQL),
     (high_studies.exchange_new_high_streak_report, sql.EXCHANGE_NEW_HIGH_STREAK_REPORT_SQL),
     (high_studies.yearly_new_high_share, sql.YEARLY_NEW_HIGH_SHARE_SQL),
+    (timing_studies.pullback_wait_report, timing_sql.PULLBACK_WAIT_REPORT_SQL),
+    (timing_studies.new_high_gap_test, timing_sql.NEW_HIGH_GAP_TEST_SQL),
+    (timing_studies.point_in_time_high_report, timing_sql.POINT_IN_TIME_HIGH_REPORT_SQL),
+    (timing_studies.delisting_bias_report, timing_sql.DELISTING_BIAS_REPORT_SQL),
+    (timing_studies.drawdown_recovery_days, timing_sql.DRAWDOWN_RECOVERY_DAYS_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in CASES]
