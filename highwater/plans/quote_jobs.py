@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highwater.plans.maintain import KEYS, curated_view, replace_changed_buckets
+from highwater.plans.maintain import KEYS, FeedTable, curated_view, replace_changed_parts
 from highwater.sources.prices import latest_revision
 from highwater.sources.quotes import ok_closes, parse_quote_lines, reject_summary
-from highwater.sources.snapshots import SnapshotTable
 from highwater.sources.tables import read_table, replace_table, run_scoped_path
 
 PARSED_COLUMNS = ["line_id", "feed_file", "line_no", "instrument_id", "trade_date", "close_price", "status"]
@@ -50,11 +49,11 @@ def merge_quote_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     Candidates are all feed rows and all ok quote lines, whenever they arrived
     and whatever earlier runs have seen: a grown feed, a late file or an
     instrument that has since become known change the result as a fresh run
-    would. Only instrument buckets whose rows change are rewritten, so a rerun
+    would. Only partitions whose rows change are rewritten, so a rerun
     with the same inputs writes nothing. Returns the curated closes.
     """
-    closes = SnapshotTable(spark, run_scoped_path(spark, "quote_backfill_closes", tables_dir))
+    closes = FeedTable(spark, run_scoped_path(spark, "quote_backfill_closes", tables_dir))
     feed = read_table(spark, tables_dir, "daily_closes").select("instrument_id", "trade_date", "close_price", "received_at")
     candidates = feed.unionByName(ok_closes(parsed_quote_lines(spark, tables_dir)))
-    state = replace_changed_buckets(closes, latest_revision(candidates, KEYS))
-    return curated_view(closes.read(state=state), spark)
+    replace_changed_parts(closes, latest_revision(candidates, KEYS))
+    return curated_view(closes.read(), spark)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from highwater.sources.prices import (
@@ -20,7 +22,6 @@ from highwater.sources.prices import (
     QUOTE_LINES_SCHEMA,
     price_scan,
 )
-from highwater.sources.snapshots import SnapshotTable
 
 SCHEMAS: dict[str, StructType] = {
     "daily_closes": DAILY_CLOSES_SCHEMA,
@@ -60,11 +61,43 @@ def run_scoped_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{storage_root(spark)}/{name}/{digest}"
 
 
+#: False on the one row that stands for a partition without rows.
+LIVE = "_live"
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, written by ``overwrite_partitions``; None if there is none yet."""
+    try:
+        return spark.read.parquet(path).where(LIVE).drop(LIVE)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def overwrite_partitions(rows: DataFrame, path: str, parts: DataFrame, gather: bool = False) -> None:
+    """Replaces the partitions listed in ``parts`` by ``rows``; all others stay as they are.
+
+    ``parts`` has the partition columns, ``rows`` has them among its own. Spark
+    writes the new files beside the old ones and swaps the partitions once all
+    are written, so a failed run leaves the old rows. A partition left without
+    rows keeps a single row that readers skip. With ``gather``, the rows of a
+    partition meet in few tasks, so that files follow the data.
+    """
+    by = parts.columns
+    marks = parts.withColumn(LIVE, F.lit(False))
+    written = rows.withColumn(LIVE, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    if gather:
+        written = written.hint("rebalance", *by)
+    written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Stores ``df`` as the table at ``path``, replacing earlier contents, and returns the table as read back.
 
-    The new rows take over only once all of them are written. Until then, and
-    when a run fails, the earlier contents stay in force (see ``SnapshotTable``).
+    The new rows take over only once all of them are written; a failed run
+    leaves the earlier contents.
     """
-    table = SnapshotTable(df.sparkSession, path)
-    return table.read(state=table.replace(df))
+    only = df.sparkSession.range(1).select(F.lit(0).alias("_part"))
+    overwrite_partitions(df.withColumn("_part", F.lit(0)), path, only)
+    return stored_rows(df.sparkSession, path).select(*[F.col(f"`{c}`") for c in df.columns])

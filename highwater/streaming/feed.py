@@ -4,65 +4,51 @@ The feed is read with the file stream source (new Parquet files of a table,
 optionally narrowed by a file-name glob). Each micro-batch goes through
 ``foreachBatch``:
 
-1. its rows are merged into the closes state (latest revision wins, revisions
+1. its rows are merged into the closes table (latest revision wins, revisions
    summed), a commutative merge, so late rows and corrections of any age
    apply whenever they arrive and no watermark drops them;
 2. each derived view (forward returns, new-high alerts, running highs,
-   per-instrument return sums) is recomputed for the instrument buckets the
-   batch touched, so a late row revises every entry it affects and retracts
-   alerts it invalidates.
+   per-instrument return sums) is rewritten from the first year that the batch
+   can affect, so a late row revises every entry it reaches and retracts alerts
+   it invalidates.
 
-Every commit records the micro-batch id. After a restart Spark replays the
-last uncommitted batch from its checkpoint; tables that already hold that
-batch skip it, so nothing is lost or counted twice.
+Tables record the last micro-batch they have seen. After a restart Spark replays
+the last unfinished batch from its checkpoint; what already holds that batch
+skips it, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from highwater.plans.maintain import curated_view, merge_closes, refresh_derived, touched_buckets
+from highwater.plans.maintain import FeedTable, View, buckets_for, curated_view, merge_closes, read_or_empty, refresh_view, touched_parts
 from highwater.sources.prices import DAILY_CLOSES_SCHEMA
-from highwater.sources.snapshots import SnapshotTable
 
 FEED_COLUMNS = ["instrument_id", "trade_date", "close_price", "received_at"]
 
 
-def _applied(manifest: dict | None) -> int:
-    if manifest is None:
-        return -1
-    return int(manifest["meta"].get("batch_id", -1))
-
-
 class FeedStream:
-    """Keeps a closes state and derived views under ``root`` current from a feed stream."""
+    """Keeps a closes table and derived views under ``root`` current from a feed stream."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, derived: dict[str, View] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.closes = SnapshotTable(spark, f"{self.root}/closes")
-        self.derived = {name: (SnapshotTable(spark, f"{self.root}/{name}"), fn) for name, fn in (derived or {}).items()}
+        self.closes = FeedTable(spark, f"{self.root}/closes")
+        self.derived = {name: (FeedTable(spark, f"{self.root}/{name}"), view) for name, view in (derived or {}).items()}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merges one micro-batch and refreshes the derived views it affects (idempotent per batch id)."""
         rows = batch.select(*FEED_COLUMNS)
-        state = self.closes.state()
-        if _applied(state) < batch_id:
-            meta = {"batch_id": batch_id}
-            merge_closes(self.closes, rows, meta, state)
-        pending = [(t, fn) for t, fn in self.derived.values() if _applied(t.state()) < batch_id]
+        done, buckets = self.closes.progress() or (-1, buckets_for(rows.count()))
+        if done < batch_id:
+            merge_closes(self.closes, rows, batch_id, buckets)
+            self.closes.advance(batch_id, buckets)
+        pending = [(t, view) for t, view in self.derived.values() if (t.progress() or (-1,))[0] < batch_id]
         if pending:
-            buckets = touched_buckets(rows.where(F.col("trade_date").isNotNull()))
-            for table, compute in pending:
-                refresh_derived(self.closes, table, compute, buckets, {"batch_id": batch_id})
+            changed = touched_parts(rows, buckets)
+            for table, view in pending:
+                refresh_view(self.closes, table, view, changed, buckets)
+                table.advance(batch_id, buckets)
 
     def run(self, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Processes every feed file available now under ``source_dir``, then returns."""
@@ -86,7 +72,4 @@ class FeedStream:
 
     def view(self, name: str, empty_schema: str) -> DataFrame:
         """Rows of derived view ``name`` (an empty frame with ``empty_schema`` before any batch)."""
-        rows = self.derived[name][0].read()
-        if rows is None:
-            return self.spark.createDataFrame([], empty_schema)
-        return rows
+        return read_or_empty(self.derived[name][0], empty_schema)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.plans.feed_jobs import RETURNS_COLUMNS, RETURNS_SCHEMA, panel_forward_returns
+from highwater.plans.feed_jobs import RETURNS_COLUMNS, RETURNS_SCHEMA, RETURNS_VIEW
+from highwater.plans.maintain import View
 from highwater.plans.panel_jobs import (
     instrument_attributes,
     instrument_return_sums,
@@ -43,19 +44,19 @@ def stream_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-instrument forward returns maintained from the feed stream."""
-    stream = _stream(spark, "stream_returns", tables_dir, {"returns": panel_forward_returns})
+    stream = _stream(spark, "stream_returns", tables_dir, {"returns": RETURNS_VIEW})
     return stream.view("returns", RETURNS_SCHEMA).select(*RETURNS_COLUMNS)
 
 
 def stream_new_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-high days maintained from the feed stream; late rows retract or add alerts."""
-    stream = _stream(spark, "stream_alerts", tables_dir, {"alerts": new_high_alerts})
+    stream = _stream(spark, "stream_alerts", tables_dir, {"alerts": View(new_high_alerts, reach=0)})
     return stream.view("alerts", ALERTS_SCHEMA).select("instrument_id", "trade_date", "close_price", "prev_high")
 
 
 def stream_running_high(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instrument, current all-time high, its first day and the count of new highs, from the stream."""
-    stream = _stream(spark, "stream_running_high", tables_dir, {"summary": running_high_summary})
+    stream = _stream(spark, "stream_running_high", tables_dir, {"summary": View(running_high_summary, reach=None)})
     return stream.view("summary", RUNNING_HIGH_SCHEMA).select(
         "instrument_id", "last_trade_date", "all_time_high", "high_date", "new_high_days"
     )
@@ -63,7 +64,7 @@ def stream_running_high(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_exchange_segment_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-exchange segment means kept current from the stream via per-instrument exact sums."""
-    stream = _stream(spark, "stream_exchange_means", tables_dir, {"sums": instrument_return_sums})
+    stream = _stream(spark, "stream_exchange_means", tables_dir, {"sums": View(instrument_return_sums, reach=None)})
     sums = stream.derived["sums"][0].read()
     if sums is None:
         return spark.createDataFrame(

@@ -31,14 +31,23 @@ def grow(spark, source, target, part):
         rows.where(F.pmod(F.xxhash64(*key), F.lit(2)) == part).write.mode("append").parquet(os.path.join(target, f"{name}.parquet"))
 
 
-def test_stream_reads_part_files_and_later_ones(spark, feed_dir):
+STREAMS = [
+    (stream_jobs.stream_daily_closes, panel_jobs.curated_closes),
+    (stream_jobs.stream_forward_returns, panel_jobs.panel_returns),
+    (stream_jobs.stream_new_high_alerts, panel_jobs.stream_new_high_alerts_job),
+    (stream_jobs.stream_running_high, panel_jobs.running_high_summary_job),
+    (stream_jobs.stream_exchange_segment_mean, panel_jobs.exchange_segment_mean_report),
+]
+
+
+@pytest.mark.parametrize("stream,batch", STREAMS, ids=[s.__name__ for s, _ in STREAMS])
+def test_streams_read_part_files_later_ones_and_restart(spark, feed_dir, stream, batch):
     source, target = feed_dir
-    for part in (0, 1):
-        if part:
-            grow(spark, source, target, part)
-        got = stream_jobs.stream_daily_closes(spark, target)
-        assert got.count() > 0
-        assert rows_of(got.collect()) == rows_of(panel_jobs.curated_closes(spark, target).select(*got.columns).collect())
+    assert stream(spark, target).count() > 0
+    grow(spark, source, target, 1)
+    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
+        got = stream(spark, target)
+        assert rows_of(got.collect()) == rows_of(batch(spark, target).select(*got.columns).collect())
 
 
 def test_backfill_is_complete_after_growth(spark, feed_dir, data_root):

@@ -12,8 +12,7 @@ from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from highwater.plans import index_jobs
 from highwater.sources.prices import price_scan, price_scan_csv
-from highwater.sources.snapshots import SnapshotTable
-from highwater.sources.tables import replace_table
+from highwater.sources.tables import replace_table, stored_rows
 
 CSV_SCHEMA = StructType([StructField("trade_date", DateType()), StructField("close_price", DecimalType(8, 2))])
 
@@ -68,12 +67,12 @@ def test_replace_table_keeps_one_copy(spark, scratch):
 
 def test_replace_table_keeps_the_old_rows_when_a_run_fails(spark, scratch):
     path = os.path.join(scratch, "t")
-    first = replace_table(spark.range(3), path)
+    replace_table(spark.range(3), path)
     with pytest.raises(Exception, match="broken input"):
         replace_table(spark.range(5).withColumn("id", F.raise_error(F.lit("broken input")).cast("long")), path)
-    assert SnapshotTable(spark, path).read().count() == 3
+    assert stored_rows(spark, path).count() == 3
     assert replace_table(spark.range(7), path).count() == 7
-    assert first.count() == 3  # a reader of the old table isn't disturbed
+    assert replace_table(spark.range(0), path).count() == 0
 
 
 def test_ordered_report_is_sorted(spark, sf001):
