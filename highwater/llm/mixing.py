@@ -9,6 +9,8 @@ from highwater.llm.shared import read_input, stored, word_count
 
 #: Units that one node of the reduction tree settles, on average.
 FAN_IN = 32
+#: Short documents of each source that wait for the last node.
+WAITING = 256
 _UNIT = "struct<id:bigint,size:bigint,share:double>"
 _SETTLED = "array<struct<id:bigint,copies:int>>"
 
@@ -66,6 +68,11 @@ def _settle(held: Column, unit: Column, seed: int) -> Column:
     )
 
 
+def _longest_first(units: Column) -> Column:
+    by_size = F.reverse(F.array_sort(F.transform(units, lambda u: F.struct(u["size"].alias("size"), u["id"].alias("id"), u["share"].alias("share")))))
+    return F.transform(by_size, lambda u: F.struct(u["id"].alias("id"), u["size"].alias("size"), u["share"].alias("share")).cast(_UNIT))
+
+
 def _settle_node(units: Column, seed: int) -> Column:
     """Settles a node's units, largest first, one against the next; one unit stays open."""
     first = F.struct(F.array().cast(_SETTLED).alias("settled"), F.lit(None).cast(_UNIT).alias("open"))
@@ -76,55 +83,67 @@ def _settle_node(units: Column, seed: int) -> Column:
         joined = F.transform(pair, lambda p: F.struct(F.array_append(state["settled"], p["whole"]).alias("settled"), p["open"].alias("open")))[0]
         return F.when(state["open"].isNull(), F.struct(state["settled"].alias("settled"), unit.alias("open"))).otherwise(joined)
 
-    by_size = F.reverse(F.array_sort(F.transform(units, lambda u: F.struct(u["size"].alias("size"), u["id"].alias("id"), u["share"].alias("share")))))
-    return F.aggregate(F.transform(by_size, lambda u: F.struct(u["id"].alias("id"), u["size"].alias("size"), u["share"].alias("share")).cast(_UNIT)), first, step)
+    return F.aggregate(_longest_first(units), first, step)
+
+
+def _round_off(units: Column) -> Column:
+    """Rounds all units of the last node, longest first; the shorter ones take up the words that each leaves."""
+    first = F.struct(F.array().cast(_SETTLED).alias("settled"), F.lit(0.0).alias("owed"))
+
+    def step(state: Column, unit: Column) -> Column:
+        due = unit["share"] + state["owed"] / unit["size"]
+        copies = F.when(due >= 0.5, 1).otherwise(0)
+        whole = F.struct(unit["id"].alias("id"), copies.alias("copies"))
+        return F.struct(F.array_append(state["settled"], whole).alias("settled"), ((due - copies) * unit["size"]).alias("owed"))
+
+    return F.aggregate(_longest_first(units), first, step)
 
 
 def pivotal_copies(docs: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
     """Whole copies of each document such that every source's words meet its target.
 
-    ``docs``: ``id`` (unique), ``source``, ``size``; ``targets``: see
+    ``docs``: ``id`` (unique within its source), ``source``, ``size``; ``targets``: see
     :func:`source_targets`. A document is due target / source_size copies. The
     whole part is given; the fractions are settled in pairs by pivotal rounding,
     in nodes of about ``FAN_IN`` documents. Each node leaves one open fraction,
-    and these meet in the next level of the tree. A few short documents of each
-    source wait for the last node, where they take up what the long ones leave;
-    the one fraction still open there is rounded. A source's words so differ
-    from its target by at most half a document, as a rule a short one. All draws are hashes of ids: reruns agree. Documents without
-    words get the whole part only. Returns ``id``, ``copies``.
+    and these meet in the next level of the tree. ``WAITING`` short documents of
+    each source, or all of a small source, wait for the last node. It rounds the
+    longest fraction first and lets the shorter ones take up the difference, so
+    that a source misses its target by about half of a short document. All draws
+    are hashes of ids: reruns agree. Documents without words get the whole part
+    only. Returns ``id``, ``source``, ``copies``.
     """
     due = docs.join(targets, docs["source"].eqNullSafe(targets["source"])).select(
         docs["id"],
         docs["source"],
         docs["size"],
-        F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)).alias("due"),
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("due"),
     )
     due = due.withColumn("base", F.floor("due").cast("int"))
     due = stored(due.withColumn("share", F.col("due") - F.col("base")), "mix-due")
     units = due.where("size > 0 and share > 0").select("source", F.struct("id", "size", "share").cast(_UNIT).alias("unit"))
     spans = stored(units.groupBy("source").agg(F.count("*").alias("n"), F.avg("unit.size").alias("mean")), "mix-spans")
     widest = spans.agg(F.max("n")).first()[0] or 0
-    waits = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("unit.id")), F.col("n")) < FAN_IN) & (F.col("unit.size") <= F.col("mean"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("unit.id")), F.col("n")) < WAITING
+    waits = (F.col("n") <= WAITING) | (drawn & (F.col("unit.size") <= F.col("mean")))
     marked = units.alias("u").join(spans.alias("s"), F.col("u.source").eqNullSafe(F.col("s.source"))).select("u.source", "unit", waits.alias("waits"))
     units, last = marked.where("not waits").select("source", "unit"), marked.where("waits").select("source", "unit")
     nodes, settled = max(1, -(-widest // FAN_IN)), []
-    while True:
-        units = units.unionByName(last) if nodes == 1 else units
+    while nodes > 1:
         node = F.pmod(F.xxhash64(F.lit(seed), F.col("unit.id")), F.lit(nodes))
         level = units.groupBy("source", node.alias("node")).agg(_settle_node(F.collect_list("unit"), seed).alias("done"))
         level = stored(level.select("source", "done.settled", "done.open"), "mix-level")
-        settled.append(level.select(F.inline("settled")))
+        settled.append(level.select("source", F.inline("settled")))
         units = level.select("source", F.col("open").alias("unit"))
-        if nodes == 1:
-            break
         nodes = -(-nodes // FAN_IN)
-    settled.append(units.select("unit.id", F.round("unit.share").cast("int").alias("copies")))
+    rest = units.unionByName(last).groupBy("source").agg(_round_off(F.collect_list("unit")).alias("done"))
+    settled.append(stored(rest.select("source", F.inline("done.settled")), "mix-last"))
     extra = settled[0]
     for more in settled[1:]:
         extra = extra.unionByName(more)
-    return due.join(extra.withColumnRenamed("copies", "extra"), "id", "left").select(
-        "id", (F.col("base") + F.coalesce("extra", F.lit(0))).alias("copies")
-    )
+    d, e = due.alias("d"), extra.alias("e")
+    same = F.col("d.id").eqNullSafe(F.col("e.id")) & F.col("d.source").eqNullSafe(F.col("e.source"))
+    return d.join(e, same, "left").select("d.id", "d.source", (F.col("base") + F.coalesce("e.copies", F.lit(0))).alias("copies"))
 
 
 def document_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -133,18 +152,18 @@ def document_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
     ignored. A NULL text has no words; a NULL source is a source of its own.
     Rows that repeat a ``doc_id`` are taken or left together. Returns doc_id,
-    size (words), source_size, target and copies, one row per input row.
+    size (words), source_size, target and copies, one row per input row. No
+    rows give no rows.
     """
     rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most)
     targets = stored(targets, "mix-targets")
     units = rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
-    units = units.select(F.xxhash64("doc_id", "source").alias("id"), "source", "size")
-    copies = pivotal_copies(units, targets).withColumnRenamed("id", "_id")
-    sized = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).select(
-        rows["doc_id"], rows["source"], rows["size"], "source_size", "target", F.xxhash64(rows["doc_id"], rows["source"]).alias("_id")
-    )
-    return sized.join(copies, "_id").select("doc_id", "source", "size", "source_size", "target", "copies")
+    copies = pivotal_copies(units.select(F.col("doc_id").alias("id"), "source", "size"), targets).alias("c")
+    r, t = rows.alias("r"), targets.alias("t")
+    same = F.col("r.doc_id").eqNullSafe(F.col("c.id")) & F.col("r.source").eqNullSafe(F.col("c.source"))
+    mixed = r.join(t, F.col("r.source").eqNullSafe(F.col("t.source"))).join(copies, same)
+    return mixed.select("r.doc_id", "r.source", "r.size", "source_size", "target", "copies")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +174,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` repeated or dropped as the standard mix says, with unchanged columns."""
-    copies = document_mix(docs).select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "copies").where("copies > 0").distinct()
-    kept = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_source")))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+    copies = document_mix(docs).select("doc_id", "source", "copies").where("copies > 0").distinct().alias("c")
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.col("d.source").eqNullSafe(F.col("c.source"))
+    return docs.alias("d").join(copies, same).select(F.inline(F.array_repeat(F.struct("d.*"), F.col("c.copies"))))
