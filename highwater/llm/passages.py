@@ -14,8 +14,6 @@ from highwater.llm.shared import read_input, stored
 
 #: Words that a run of repeated units must hold to be removed.
 LEAST_WORDS = 40
-#: Words that a repeated whole line must hold to be removed.
-LINE_WORDS = 10
 #: Repeated sequences of so many words are removed wherever they start and end.
 PASSAGE = 50
 #: Two equal passages share the least hash of their parts of so many words.
@@ -25,6 +23,8 @@ UNIT_END = re.compile(r"[.!?…。] |\n")
 #: A digest is frequent if it makes up more than one in so many units. There are fewer frequent
 #: digests than this number, so they can be sent to all tasks.
 FREQUENT = 1000
+#: Rows that a task hands on at a time.
+ROWS = 200_000
 _MARKS = ".,;:!?\"'()[]"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = " .,;:!?\"'()[]…。"
@@ -92,31 +92,39 @@ def _table(ids: list, columns: list[tuple[np.ndarray, np.ndarray, np.ndarray]])
     return pd.DataFrame({"doc_id": doc_id, "unit": np.concatenate(unit).astype(np.int32), "digest": np.concatenate(digest).view(np.int64), "again": np.concatenate(again)})
 
 
-def _least_parts(batches):
+def _in_portions(batches, found_in, *columns: str):
+    """Tables of what ``found_in`` gives for each document, of about ``ROWS`` rows: one batch may repeat one long text."""
     for rows in batches:
-        out = []
-        for text in rows["text"]:
-            parts, least = _parts(text)
-            found = np.unique(least)
-            place = np.searchsorted(found, parts)
-            held = place < len(found)
-            held[held] = found[place[held]] == parts[held]
-            out.append((np.zeros(len(found)), found, np.bincount(place[held], minlength=len(found)) > 1))
-        yield _table(rows["doc_id"].to_list(), out)
-
-
-def _passages(batches):
+        ids, out, held = [], [], 0
+        for doc_id, *values in zip(rows["doc_id"], *[rows[c] for c in columns], strict=True):
+            ids.append(doc_id)
+            out.append(found_in(*values))
+            held += len(out[-1][0])
+            if held >= ROWS:
+                yield _table(ids, out)
+                ids, out, held = [], [], 0
+        yield _table(ids, out)
+
+
+def _least_parts(text: str):
+    """Each least part of a text; ``again`` if the text has it more than once. ``unit`` is the text's own hash, to tell copies."""
+    parts, least = _parts(text)
+    found = np.unique(least)
+    place = np.searchsorted(found, parts)
+    held = place < len(found)
+    held[held] = found[place[held]] == parts[held]
+    own = xxhash.xxh32_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+    return np.full(len(found), own), found, np.bincount(place[held], minlength=len(found)) > 1
+
+
+def _passages(text: str, digests: np.ndarray):
     """Each passage whose least part is repeated; ``again`` if the text has it before, without overlap."""
-    for rows in batches:
-        out = []
-        for text, digests in zip(rows["text"], rows["digests"], strict=True):
-            parts, least = _parts(text)
-            at = np.flatnonzero(np.isin(least, np.asarray(digests, np.int64).view(np.uint64)))
-            both = np.stack([parts[at], parts[at + PART]])
-            digest = _sequences(both.T.reshape(-1), 2)[::2] if len(at) else np.empty(0, np.uint64)
-            _, first, same = np.unique(digest, return_index=True, return_inverse=True)
-            out.append((at, digest, at - at[first][same] >= PASSAGE))
-        yield _table(rows["doc_id"].to_list(), out)
+    parts, least = _parts(text)
+    at = np.flatnonzero(np.isin(least, np.asarray(digests, np.int64).view(np.uint64)))
+    both = np.stack([parts[at], parts[at + PART]])
+    digest = _sequences(both.T.reshape(-1), 2)[::2] if len(at) else np.empty(0, np.uint64)
+    _, first, same = np.unique(digest, return_index=True, return_inverse=True)
+    return at, digest, at - at[first][same] >= PASSAGE
 
 
 def passage_spans(text: str, starts: list[int]) -> list[tuple[int, int]]:
@@ -140,19 +148,6 @@ def passage_spans(text: str, starts: list[int]) -> list[tuple[int, int]]:
     return spans
 
 
-def _line_spans(text: str, repeated: set[int]) -> list[tuple[int, int]]:
-    """Whole lines of ``LINE_WORDS`` words or more of which every unit is repeated."""
-    spans, start, words, whole = [], 0, 0, True
-    for i, (a, b) in enumerate(unit_spans(text)):
-        n = len(text[a:b].split())
-        words, whole = words + n, whole and (i in repeated or not n)
-        if text[b - 1 : b] == "\n" or b == len(text):
-            if whole and words >= LINE_WORDS:
-                spans.append((start, b))
-            start, words, whole = b, 0, True
-    return spans
-
-
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for a, b in sorted(spans):
@@ -182,11 +177,12 @@ def repeated_spans(text: str, repeated: set[int], least_words: int = LEAST_WORDS
 def _without_repeats(batches, least_words: int):
     for rows in batches:
         texts, removed = [], []
-        for text, units, starts in zip(rows["text"], rows["units"], rows["starts"], strict=True):
+        for text, units, starts, copy in zip(rows["text"], rows["units"], rows["starts"], rows["copy"], strict=True):
             spans = []
-            if text and units is not None:
-                repeated = set(units)
-                spans = _merged([*repeated_spans(text, repeated, least_words), *_line_spans(text, repeated), *passage_spans(text, list(starts))])
+            if text and copy is True:
+                spans = repeated_spans(text, set(range(len(unit_spans(text)))), least_words)
+            elif text and units is not None:
+                spans = _merged([*repeated_spans(text, set(units), least_words), *passage_spans(text, list(starts))])
             at, kept = 0, []
             for a, b in spans:
                 kept.append(text[at:a])
@@ -208,18 +204,29 @@ def _with_firsts(units: DataFrame, firsts: DataFrame) -> DataFrame:
     return marked.where("first is not null").unionByName(others)
 
 
-def _repeated_passages(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and first word (``unit``) of every passage that an earlier place has.
+def _repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """``doc_id`` and first word (``unit``) of every passage that an earlier place has, but for whole ``copies``.
 
-    Only passages whose least part is repeated can be repeated themselves, so
-    few of all passages are compared, and none is missed.
+    Only passages whose least part is repeated, in a different text or in the
+    same, can be repeated themselves. So few of all passages are compared, and
+    none is missed.
     """
     schema = "doc_id long, unit int, digest long, again boolean"
-    parts = stored(texts.mapInPandas(_least_parts, schema), "passage-parts")
-    firsts = parts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("again").alias("again"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("first < last or again").select("digest", "first", "n"), "passage-part-firsts")
-    digests = _with_firsts(parts, firsts).groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
-    return _repeated_units(stored(texts.join(digests, "doc_id").mapInPandas(_passages, schema), "passage-sequences"))
+    parts = stored(texts.mapInPandas(lambda b: _in_portions(b, _least_parts, "text"), schema), "passage-parts")
+    firsts = parts.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.min("unit").alias("text"), F.max("unit").alias("other"), F.max("again").alias("again"), F.count("*").alias("n")
+    )
+    firsts = stored(firsts.where("text < other or again").select("digest", "first", "n"), "passage-part-firsts")
+    digests = _with_firsts(parts, firsts).groupBy("doc_id").agg(F.collect_set("digest").alias("digests")).join(copies, "doc_id", "left_anti")
+    passages = texts.join(digests, "doc_id").mapInPandas(lambda b: _in_portions(b, _passages, "text", "digests"), schema)
+    return _repeated_units(stored(passages, "passage-sequences"))
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of every text that an earlier document has as a whole."""
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("bytes"))
+    firsts = hashed.groupBy("hash", "bytes").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return hashed.join(firsts, ["hash", "bytes"]).where("doc_id > first").select("doc_id").distinct()
 
 
 def _repeated_units(units: DataFrame) -> DataFrame:
@@ -236,20 +243,23 @@ def deduplicated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Texts are cut into lines and sentences, which are compared by a hash of
     their words. Units rank by doc_id, then by place in the text: the first
-    one stays. Of the others, runs with ``least_words`` words or more and whole
-    lines with ``LINE_WORDS`` or more are removed; short common lines stay. Any
-    sequence of ``PASSAGE`` words that an earlier place has is removed too, also
-    if it starts or ends inside a sentence. ``removed`` gives the spans as
-    character offsets in the original text. A NULL text stays NULL and an empty
-    one empty; rows that repeat a doc_id count as one document, and a row
-    without doc_id is left as it is.
+    one stays. Of the others, runs with ``least_words`` words or more are removed;
+    common lines and notices shorter than that stay. Any sequence of ``PASSAGE``
+    words that an earlier place has is removed too, also if it starts or ends
+    inside a sentence. ``removed`` gives the spans as character offsets in the
+    original text. A NULL text stays NULL and an empty one empty; rows that repeat
+    a doc_id count as one document, and a row without doc_id is left as it is. No
+    rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("doc_id is not null and text is not null")
+    copies = stored(_later_copies(texts), "passage-copies")
     units = stored(texts.mapInPandas(_units, "doc_id long, unit int, digest long, again boolean"), "passage-units")
     found = _repeated_units(units).withColumn("start", F.lit(None).cast("int"))
-    found = found.unionByName(_repeated_passages(texts).select("doc_id", F.lit(None).cast("int").alias("unit"), F.col("unit").alias("start")))
-    repeats = found.groupBy("doc_id").agg(F.collect_set("unit").alias("units"), F.collect_set("start").alias("starts"))
+    found = found.unionByName(_repeated_passages(texts, copies).select("doc_id", F.lit(None).cast("int").alias("unit"), F.col("unit").alias("start")))
+    found = found.join(copies, "doc_id", "left_anti").withColumn("copy", F.lit(False))
+    found = found.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    repeats = found.groupBy("doc_id").agg(F.collect_set("unit").alias("units"), F.collect_set("start").alias("starts"), F.max("copy").alias("copy"))
     return docs.join(repeats, "doc_id", "left").mapInPandas(
         lambda b: _without_repeats(b, least_words), "doc_id long, text string, removed array<struct<start:int,end:int>>"
     )
@@ -262,8 +272,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted anew; texts left blank are dropped."""
-    cut = deduplicated_passages(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = docs.join(cut, docs["doc_id"] == F.col("_id"), "left").where("_text is null or _text rlike '[^\\\\s]'")
-    text = F.coalesce("_text", docs["text"])
-    new = {"text": text, "n_chars": F.when(F.col("_id").isNull(), docs["n_chars"]).otherwise(F.char_length(text)).cast("long")}
-    return joined.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    cut = deduplicated_passages(docs).where(F.size("removed") > 0).select("doc_id", "text").alias("c")
+    joined = docs.alias("d").join(cut, F.col("d.doc_id") == F.col("c.doc_id"), "left").where("c.text is null or c.text rlike '[^\\\\s]'")
+    n_chars = F.when(F.col("c.doc_id").isNull(), F.col("d.n_chars")).otherwise(F.char_length("c.text")).cast("long")
+    new = {"text": F.coalesce("c.text", "d.text"), "n_chars": n_chars}
+    return joined.select(*[new.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from highwater.llm.licenses import Signature, license_labels, signatures
 from highwater.llm.passages import deduplicated_passages, without_repeated_passages
 from highwater.llm.quality import good_documents, judged_documents
@@ -107,7 +110,7 @@ def test_repeated_passages(spark):
     assert without_repeated_passages(docs).columns == docs.columns
 
 
-def test_passages_go_where_their_edges_differ_and_whole_lines_go_sooner(spark):
+def test_passages_go_where_their_edges_differ_and_short_lines_stay(spark):
     words = [f"r{k}{'.' if k % 20 == 19 else ''}" for k in range(70)]
     line = "This line of twelve words stands in more than one of them."
     rows = {
@@ -117,7 +120,7 @@ def test_passages_go_where_their_edges_differ_and_whole_lines_go_sooner(spark):
         4: "spam " * 120 + "end",
     }
     got = {r["doc_id"]: r["text"] for r in deduplicated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
-    assert got == rows | {2: "Another start goes on otherwise.\nOwn two.", 4: "spam " * 50 + "end"}
+    assert got == rows | {2: f"Another start goes on otherwise.\n{line}\nOwn two.", 4: "spam " * 50 + "end"}
 
 
 def test_a_passage_repeated_in_one_text_stays_once(spark):
@@ -133,3 +136,34 @@ def test_a_line_of_most_documents_is_found_in_all(spark):
     rows = [(i, f"{common}\nOwn {i}.") for i in range(60)] + [(i, f"{rare}\n" + "\n".join(f"Own {i} {k}" for k in range(2000))) for i in (100, 101)]
     got = {r["doc_id"]: r["text"] for r in deduplicated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [i for i, t in got.items() if common in t] == [0] and [i for i, t in got.items() if rare in t] == [100]
+
+
+def test_repeated_sequences_match_brute_force(spark):
+    # Texts without sentence ends are single units, so only sequences of 50 words and whole copies count.
+    pick = random.Random(9)
+    shared = [[f"s{k}x{i}" for i in range(120)] for k in range(3)]
+    texts = {}
+    for i in range(40):
+        words = [f"d{i}w{k}" for k in range(pick.randint(1, 60))]
+        for _ in range(pick.randint(0, 2)):
+            passage, start = pick.choice(shared), pick.randint(0, 60)
+            at = pick.randint(0, len(words))
+            words[at:at] = passage[start : start + pick.randint(40, 70)]
+        texts[i] = words
+    texts |= {50: texts[3], 51: texts[3], 52: ["two", "words"], 53: ["two", "words"]}
+    seen, want = set(), {}
+    for i, words in sorted(texts.items()):
+        windows = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen or w in windows[: max(0, k - 49)] for j in range(50)}
+        seen |= set(windows)
+        if len(words) >= 40 and any(texts[j] == words for j in texts if j < i):
+            gone = set(range(len(words)))
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    docs = spark.createDataFrame([(i, " ".join(w), "x") for i, w in texts.items()], "doc_id long, text string, _id string")
+    assert {r["doc_id"]: r["text"].split() for r in deduplicated_passages(docs).collect()} == want
+    cut = without_repeated_passages(docs.withColumn("n_chars", F.length("text").cast("long")))
+    assert cut.columns == [*docs.columns, "n_chars"] and {r["doc_id"] for r in cut.collect()} == {i for i, w in want.items() if w}
+
+
+def test_no_texts_have_no_passages(spark):
+    assert deduplicated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
