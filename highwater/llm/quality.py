@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highwater.llm.shared import BLANK, read_input, stored, words_of
@@ -13,8 +13,9 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Statistics compared between documents, with the least spread that each is taken to have.
 #: The floor keeps a group whose documents agree in one statistic from rejecting small differences.
 SPREAD_FLOORS = {"length": 1.5, "word_length": 0.15, "symbols": 0.5, "repetition": 0.75}
-#: Groups with fewer documents are pooled: first per language, then over all languages.
-MIN_GROUP = 200
+#: Each group's estimate counts as many further rows distributed like its language, and each language's
+#: as many distributed like the whole corpus. A small group so leans on its language, without a step at any size.
+PRIOR_ROWS = 100
 #: Squared distance beyond which a document is an outlier: one normal document in a thousand
 #: exceeds it with four statistics, fewer with the floors above.
 MAX_DISTANCE = 18.5
@@ -77,16 +78,10 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _groups(stats: DataFrame, least: int) -> DataFrame:
-    """Adds ``_group``: language and source if they have ``least`` rows, else a pool of the small ones."""
-    sizes = stored(stats.groupBy("lang", "source").count(), "quality-sizes")
-    alone = F.col("count") >= least
-    pool = F.sum(F.when(~alone, F.col("count"))).over(Window.partitionBy("lang"))
-    named = lambda *keys: F.xxhash64(F.lit(len(keys)), *[F.coalesce(F.concat(F.lit("="), k), F.lit("")) for k in keys])
-    group = F.when(alone, named("lang", "source")).when(pool >= least, named("lang")).otherwise(named())
-    places = sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), group.alias("_group"))
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return stats.join(_sent(places, sizes.count()), same).drop("_lang", "_source")
+def _with_groups(stats: DataFrame) -> DataFrame:
+    """Adds ``_group`` (language and source) and ``_lang_group`` (language) as numbers; NULLs are groups of their own."""
+    named = lambda *keys: F.xxhash64(*[F.coalesce(F.concat(F.lit("="), k), F.lit("")) for k in keys])
+    return stats.withColumns({"_group": named("lang", "source"), "_lang_group": named("lang")})
 
 
 def _sent(values: DataFrame, groups: int) -> DataFrame:
@@ -94,21 +89,35 @@ def _sent(values: DataFrame, groups: int) -> DataFrame:
     return F.broadcast(values) if groups <= SENT_GROUPS else values
 
 
+def _with_prior(groups: DataFrame, values: list[str]) -> DataFrame:
+    """Draws the averages ``values`` of each group towards those of its language, and these towards the whole corpus.
+
+    ``groups`` has ``_group``, ``_lang_group`` and the number ``n`` of rows behind each average.
+    """
+    pooled = [(F.sum(F.col("n") * F.col(v)) / F.sum("n")).alias(f"_{v}") for v in values]
+    top = groups.agg(*pooled).first()
+    toward = lambda own, rows, prior: (rows * own + PRIOR_ROWS * prior) / (rows + PRIOR_ROWS)
+    langs = groups.groupBy("_lang_group").agg(F.sum("n").alias("_n"), *pooled)
+    langs = langs.select("_lang_group", *[toward(F.col(f"_{v}"), F.col("_n"), F.lit(top[f"_{v}"])).alias(f"_{v}") for v in values])
+    return groups.join(langs, "_lang_group").select("_group", *[toward(F.col(v), F.col("n"), F.col(f"_{v}")).alias(v) for v in values])
+
+
 def _whitening(core: DataFrame) -> DataFrame:
     """Per group, the mean and the inverse Cholesky factor of the covariance of the core rows."""
     names, d = list(SPREAD_FLOORS), len(SPREAD_FLOORS)
-    sums = [F.avg(a).alias(f"m{i}") for i, a in enumerate(names)]
-    sums += [F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i + 1)]
-    out = core.groupBy("_group").agg(*sums, F.count("*").alias("n"))
-    for i in range(d):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            if i == j:
-                rest = F.sqrt(F.greatest(rest, F.lit(0.0)) + SPREAD_FLOORS[names[i]] ** 2)
-            else:
-                rest = rest / F.col(f"l{j}{j}")
-            out = out.withColumn(f"l{i}{j}", rest)
-    return out.select("_group", "n", *[f"m{i}" for i in range(d)], *[f"l{i}{j}" for i in range(d) for j in range(i + 1)])
+    pairs = [(i, j) for i in range(d) for j in range(i + 1)]
+    sums = {f"m{i}": F.avg(a) for i, a in enumerate(names)} | {f"c{i}{j}": F.avg(F.col(names[i]) * F.col(names[j])) for i, j in pairs}
+    moments = core.groupBy("_group", "_lang_group").agg(F.count("*").alias("n"), *[c.alias(v) for v, c in sums.items()])
+    out = _with_prior(stored(moments, "quality-moments"), list(sums))
+    out = out.withColumns({f"c{i}{j}": F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") for i, j in pairs})
+    for i, j in pairs:
+        rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
+        if i == j:
+            rest = F.sqrt(F.greatest(rest, F.lit(0.0)) + SPREAD_FLOORS[names[i]] ** 2)
+        else:
+            rest = rest / F.col(f"l{j}{j}")
+        out = out.withColumn(f"l{i}{j}", rest)
+    return out.select("_group", *[f"m{i}" for i in range(d)], *[f"l{i}{j}" for i, j in pairs])
 
 
 def _distance(rows: DataFrame, fit: DataFrame) -> DataFrame:
@@ -123,14 +132,17 @@ def _distance(rows: DataFrame, fit: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame, steps: int = STEPS, core_share: float = CORE_SHARE) -> DataFrame:
     """Adds each row's squared distance to its group's minimum-covariance-determinant estimate.
 
-    ``rows`` has ``_group`` and the statistics named in ``SPREAD_FLOORS``. The
-    first core is the rows nearest to the group's medians. Each concentration
+    ``rows`` has ``_group``, ``_lang_group`` and the statistics named in
+    ``SPREAD_FLOORS``. The first core is the rows nearest to the group's medians.
+    Medians, means and covariances of a group lean on its language as set by
+    ``PRIOR_ROWS``, the less the more rows it has. Each concentration
     step fits mean and covariance to the core and then takes the nearest
     ``core_share`` of the rows as the new core, which never raises the
     determinant. Only sums and quantile sketches per group are gathered.
     """
     names, groups = list(SPREAD_FLOORS), rows.select("_group").distinct().count()
-    medians = rows.groupBy("_group").agg(*[F.percentile_approx(a, 0.5, 10000).alias(f"q_{a}") for a in names])
+    medians = rows.groupBy("_group", "_lang_group").agg(F.count("*").alias("n"), *[F.percentile_approx(a, 0.5, 10000).alias(f"q_{a}") for a in names])
+    medians = _with_prior(stored(medians, "quality-medians"), [f"q_{a}" for a in names])
     centred = sum((((F.col(a) - F.col(f"q_{a}")) / SPREAD_FLOORS[a]) ** 2 for a in names), F.lit(0.0))
     ranked = rows.join(_sent(medians, groups), "_group").select(*rows.columns, centred.alias("distance"))
     for step in range(steps):
@@ -150,7 +162,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     The rest are measured against all documents of their language and source
     that pass the base rule, and rejected as outliers in how long they are, how
     long their words are, and how many symbols and repetitions they hold.
-    NULL languages and sources are groups of their own.
+    NULL languages and sources are groups of their own. An empty table gives no rows.
     """
     words = F.col("n_words")
     failed = (words < 10) | (100 * F.col("n_repeat_words") > 20 * words)
@@ -158,7 +170,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     stats = stored(stats, "quality-statistics")
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     passing = stats.where(~F.col("base_failed")).select(*counts, "lang", "source", *[c.alias(a) for a, c in _measures().items()])
-    grouped = stored(_groups(passing, MIN_GROUP).select(*counts, "_group", *SPREAD_FLOORS), "quality-groups")
+    grouped = stored(_with_groups(passing).select(*counts, "_group", "_lang_group", *SPREAD_FLOORS), "quality-groups")
     near = robust_distances(grouped).select(*counts, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     rest = stats.where("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return near.unionByName(rest)
