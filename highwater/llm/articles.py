@@ -34,6 +34,7 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are never part of an article.
 SIDE_TAGS = set("head nav header footer aside form button select menu dialog object label fieldset".split()) | RAW
 SIDE_ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar".split())
@@ -132,11 +133,10 @@ def main_text(source: str | None) -> str:
     Menus, page headers and footers, sidebars, notices, adverts, forms, code
     and reader comments are set aside by tag, role and name. For every other
     node the composite text density is taken: characters per tag, less where
-    links hold many of them. The node whose children's densities have the
-    largest sum is the core of the article. From there the region grows to the
-    highest node at or below ``body`` that is as dense as the body, or to the
-    ``article`` or ``main`` element around it; neighbours that are mostly links
-    stay out. All text of the region is kept.
+    links hold many of them. The block whose child blocks' densities have the
+    largest sum is the core of the article and kept whole. What stands beside
+    the path from there up to ``body`` is kept if it is at least as dense as the
+    body, a heading, or part of a line and not mostly links.
     """
     if not source:
         return ""
@@ -173,29 +173,20 @@ def main_text(source: str | None) -> str:
         base = math.log(n.chars * links / max(n.chars - n.link_chars, 1) + body.link_chars * n.chars / body.chars + math.e)
         n.density = n.chars / tags * math.log(max(n.chars * tags / (links * max(n.link_tags, 1)), 1.0) + 1) / base
     for n in live:
-        n.total = sum(c.density for c in n.children) or n.density
-    marked = [n for n in live if n.tag in ("article", "main")]
-    pool = live
-    if marked:
-        inside = {id(n) for n in marked}
-        for n in nodes[1:]:
-            if id(n.parent) in inside:
-                inside.add(id(n))
-        pool = [n for n in live if id(n) in inside]
-    core = max(pool, key=lambda n: n.total)
+        n.total = sum(c.density for c in n.children if c.tag in BLOCKS) or n.density
+    core = max((n for n in live if n.tag in BLOCKS), key=lambda n: n.total)
     path = [core]
     while path[-1] is not body and path[-1].parent is not None:
         path.append(path[-1].parent)
-    named = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
-    top = named[-1] if named else max(i for i, n in enumerate(path) if n.density >= body.density or i == 0)
-    kept, on_path = {id(path[top])}, {id(n) for n in path[: top + 1]}
+    kept, on_path = {id(path[-1])}, {id(n) for n in path}
     for n in nodes[1:]:
         if id(n.parent) in kept and not n.side:
-            beside = id(n.parent) in on_path and id(n) not in on_path and n.parent is not core and not named
-            if not (beside and 2 * n.link_chars > n.chars):
+            beside = id(n.parent) in on_path and id(n) not in on_path and n.parent is not core
+            in_line = n.tag not in BLOCKS and 2 * n.link_chars <= n.chars
+            if not beside or in_line or n.tag in HEADINGS or n.density >= body.density:
                 kept.add(id(n))
     blocks, line = [], []
-    for node, piece in [*flow, (path[top], None)]:
+    for node, piece in [*flow, (path[-1], None)]:
         if piece is None:
             if words := "".join(line).split():
                 blocks.append(" ".join(words))
@@ -213,7 +204,8 @@ def page_articles(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``, with its length ``n_chars``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
-    ignored. A NULL or empty page has an empty text. Each row stands alone.
+    ignored. A NULL or empty page has an empty text. Each row stands alone; an
+    empty table gives no rows.
     """
     extract = F.pandas_udf(_main_texts, "string")
     texts = pages.select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))

@@ -83,8 +83,8 @@ SENTENCES = [
     ("copyright", r"copyright (?:c )?(?:19|20)[0-9][0-9]", "copyright"),
     ("terms", r"(?:licensed|released|distributed) under the (?:terms|licen[cs]e)", " under the "),
 ]
-#: Stands for the blank after a word that a stronger rule has matched; no word holds it.
-COVERED = "\x01"
+#: Stand for the blank after a word that a stronger rule has matched, and after the last word of that match; no word holds them.
+COVERED, END = "\x01", "\x02"
 #: How sure a detection of each rank is.
 SURE = {1: 1.0, 2: 0.9, 3: 0.6}
 
@@ -133,12 +133,13 @@ def plain_words(text: Column) -> Column:
 def _detections(words: Column, rules: list[Signature]) -> Column:
     """Labels and best certainty of the rules that match, strongest rules first.
 
-    The blank after each word of a match becomes a ``COVERED`` mark. A weaker
-    match counts only if it holds a word without that mark: one inside a
-    stronger match (a bare name in a versioned name) is suppressed, one that
-    overlaps it in part is not.
+    The blank after each word of a match becomes a ``COVERED`` mark, the last one
+    an ``END``. A weaker match counts if it holds a word without a mark, or an
+    ``END`` before its last word: one inside a single stronger match (a bare name
+    in a versioned name) is suppressed, one that overlaps it in part or lies
+    across two of them is not.
     """
-    gap = f"[ {COVERED}]"
+    gap = f"[ {COVERED}{END}]"
     table = F.array(*[
         F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<={gap})(?:{r.pattern.replace(' ', gap)}){gap}").alias("pattern"), F.lit(SURE[r.rank]).alias("sure"))
         for r in rules
@@ -151,13 +152,13 @@ def _detections(words: Column, rules: list[Signature]) -> Column:
 
         def take(matches: Column) -> Column:
             between = F.split(state["text"], rule["pattern"])
-            marked = F.transform(matches, lambda m: F.translate(m, " ", COVERED))
+            marked = F.transform(matches, lambda m: F.concat(F.translate(m.substr(F.lit(1), F.length(m) - 1), " " + END, 2 * COVERED), F.lit(END)))
             taken = F.struct(
                 F.array_join(F.flatten(F.zip_with(between, marked, lambda a, m: F.array(a, F.coalesce(m, F.lit(""))))), "").alias("text"),
                 F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
                 F.greatest(state["sure"], rule["sure"]).alias("sure"),
             )
-            return F.when(F.exists(matches, lambda m: m.contains(" ")), taken).otherwise(state)
+            return F.when(F.exists(matches, lambda m: m.rlike(f" |{END}.")), taken).otherwise(state)
 
         return F.when(words.contains(rule["keyword"]), F.transform(found, take)[0]).otherwise(state)
 
@@ -172,7 +173,8 @@ def license_labels(docs: DataFrame, rules: list[Signature] | None = None) -> Dat
     and last word where one starts, and their labels. ``labels`` adds those of
     the signature ``rules`` (strongest first; the standard ones by default), ``score`` is the certainty of the best one. Rules run
     only on texts that hold one of their keywords. A NULL or empty text has no
-    words, no labels and score 0; repeated rows are each scanned.
+    words, no labels and score 0; repeated rows are each scanned. An empty table
+    gives no rows.
     """
     rules = signatures() if rules is None else rules
     keywords = sorted({r.keyword for r in rules})

@@ -9,6 +9,10 @@ from highwater.llm.shared import read_input, stored
 
 #: Host and path of each rule, and what it says. A rule holds for subdomains too; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Second-level labels under which country registries sell names: ``co.uk`` has no owner, ``good.co.uk`` has.
+REGISTRIES = "ac co com edu gob gov gouv ltd mil ne net nom or org plc sch".split()
+#: Domains that lend subdomains to strangers.
+LENT = "appspot.com blogspot.com github.io gitlab.io herokuapp.com netlify.app pages.dev substack.com tumblr.com vercel.app wordpress.com".split()
 DAMPING = 0.85
 ROUNDS = 12
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*[a-z][a-z0-9+.-]*://([^/?#"'\s>]*)"""
@@ -46,12 +50,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Weighted edges between hosts: ``src``, ``dst``, ``links``.
 
     ``pages`` has ``host`` and ``html``. Every link to another host counts one.
-    A host and its parent domain are linked both ways, as they share an owner.
+    A host and its parent domain are linked both ways if they share an owner:
+    not across a registered domain or one that lends its subdomains.
     """
     linked = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("to"))
     linked = linked.groupBy(F.col("host").alias("src"), F.lower("to").alias("dst")).agg(F.count("*").cast("double").alias("links"))
     parents = pages.select("host").distinct().select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("parent"))
-    parents = parents.where("parent != ''")
+    shared = F.col("parent").rlike(rf"^({'|'.join(REGISTRIES)})\.[a-z]{{2}}$") | F.col("parent").isin(LENT)
+    parents = parents.where((F.col("parent") != "") & ~shared)
     up = parents.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1.0).alias("links"))
     down = parents.select(F.col("parent").alias("src"), F.col("host").alias("dst"), F.lit(1.0).alias("links"))
     edges = linked.unionByName(up).unionByName(down).where("src != dst and src != '' and dst != ''")
@@ -103,7 +109,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     The longest fitting rule decides; without one, the host's place in the link
     graph does. A NULL url, or one without ``://``, has an empty host and path,
-    fits no rule and is allowed. Repeated rows are judged alike.
+    fits no rule and is allowed. Repeated rows are judged alike; an empty table
+    gives no rows.
     """
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))

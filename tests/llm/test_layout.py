@@ -16,7 +16,7 @@ from highwater.llm.mixing import document_mix, source_targets
 from highwater.llm.neighbours import nearest_vectors
 from highwater.llm.packing import SHARD, WINDOW, packed_documents
 from highwater.llm.sharding import byte_balanced_shards
-from highwater.llm.urls import judged_urls
+from highwater.llm.urls import DAMPING, ROUNDS, host_edges, judged_urls, propagate
 
 
 def test_shards_are_balanced_and_gapless(spark):
@@ -117,10 +117,43 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     three<p>Four &lt;five&gt;<br>six<ul><li>a<li>b</ul></div><aside>More</aside><form>Name<input></form>
     <section class="comments"><p>First!</p></section><footer>&copy; us</footer></body></html>"""
     assert main_text(page) == "Head & line\nOne two three\nFour <five> six\na\nb"
-    assert main_text("<body><article><p>Hi.</p></article><div>A much longer text that is not in the article at all</div>") == "Hi."
     assert [main_text(x) for x in (None, "", "<p>", "plain text", "<")] == ["", "", "", "plain text", "<"]
 
 
+def test_density_finds_the_article_where_no_name_tells():
+    prose = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(4)]
+    links, letters, footer = "<div><a href=/>Home</a> <a href=/n>News</a></div>", "<div><div>Get our letters</div></div>", "<div>2020 The Paper</div>"
+    page = f"<body>{links}<div><h1>Title</h1><p>{prose[0]}</p><p>Short one.</p><p>{prose[1]}</p></div>{letters}{footer}</body>"
+    assert main_text(page).split("\n") == ["Title", prose[0], "Short one.", prose[1]]
+    halves = [f"<div><p>{a}</p><p>{b}</p></div>" for a, b in (prose[:2], prose[2:])]
+    assert main_text(f"<body>{links}<h1>Title</h1><div>{''.join(halves)}</div>{footer}").split("\n") == ["Title", *prose]
+    # A tag alone doesn't make an article.
+    assert main_text(f"<body><article>Read more</article><div><p>{prose[0]}</p><p>{prose[1]}</p></div>").split("\n") == prose[:2]
+
+
+def test_distrust_stops_at_registered_domains(spark):
+    hosts = ["good.co.uk", "www.good.co.uk", "bad.co.uk", "a.github.io", "x.firm.net", "firm.net"]
+    edges = host_edges(spark.createDataFrame([(h, "") for h in hosts], "host string, html string")).collect()
+    assert {(r["src"], r["dst"]) for r in edges if r["src"] < r["dst"]} == {("good.co.uk", "www.good.co.uk"), ("firm.net", "x.firm.net")}
+
+
+def test_trust_matches_a_plain_power_iteration(spark):
+    pick = random.Random(4)
+    links = {(f"h{pick.randrange(12)}", f"h{pick.randrange(12)}"): float(pick.randint(1, 5)) for _ in range(40)}
+    seeds = {"h1": 0.75, "h2": 0.25}
+    got = propagate(spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "src string, dst string, links double"), spark.createDataFrame(list(seeds.items()), "host string, seed double"))
+    out, rank = defaultdict(float), dict(seeds)
+    for (a, _), n in links.items():
+        out[a] += n
+    for _ in range(ROUNDS):
+        moved = defaultdict(float, {h: (1 - DAMPING) * s for h, s in seeds.items()})
+        for (a, b), n in links.items():
+            moved[b] += DAMPING * rank.get(a, 0.0) * n / out[a]
+        rank = moved
+    found = {r["host"]: r["score"] for r in got.collect()}
+    assert all(abs(found.get(h, 0.0) - s) < 1e-9 for h, s in rank.items()) and set(found) <= set(rank)
+
+
 def test_url_rules(spark):
     urls = {
         1: "http://A.Example.ORG/es/1?x", 2: "https://x.example.org/en/19#a", 3: "http://b.com/fr/", 4: "http://b.com/de/1", 5: None,

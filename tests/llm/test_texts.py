@@ -92,6 +92,14 @@ def test_weaker_matches_inside_stronger_ones_are_suppressed(spark):
     assert {r["doc_id"]: r["labels"] for r in got} == {1: "across,strong", 2: "inside,strong", 3: "inside", 4: "strong", 5: "single"}
 
 
+def test_a_match_across_two_stronger_ones_counts(spark):
+    rules = [Signature(1, "first", "a", "a b"), Signature(1, "second", "c", "c d"), Signature(2, "across", "b", "b c"), Signature(3, "inside", "c", "c")]
+    texts = {1: "a b c d", 2: "a b. c d", 3: "a b x c d", 4: None}
+    got = license_labels(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), rules)
+    assert {r["doc_id"]: r["labels"] for r in got.collect()} == {1: "across,first,second", 2: "across,first,second", 3: "first,second", 4: ""}
+    assert license_labels(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_signatures_hold_their_keyword_rule():
     rules = signatures()
     assert len(rules) > 200
