@@ -290,5 +290,5 @@ def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that come first in their group of near copies, with unchanged columns."""
-    lost = linked_documents(docs, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("_lost_id"))
-    return docs.join(lost, docs["doc_id"] == F.col("_lost_id"), "left_anti")
+    lost = linked_documents(docs, words, percent).where("component_id != doc_id").select("doc_id")
+    return docs.alias("docs").join(lost.alias("lost"), F.expr("docs.doc_id = lost.doc_id"), "left_anti")

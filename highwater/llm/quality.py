@@ -186,5 +186,5 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with unchanged columns."""
-    kept = judged_documents(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = judged_documents(docs).where("kept").select("doc_id").distinct()
+    return docs.alias("docs").join(kept.alias("kept"), F.expr("docs.doc_id <=> kept.doc_id"), "left_semi")
