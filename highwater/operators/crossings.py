@@ -1,6 +1,6 @@
-"""When a price first falls below an entry's close, and when it first regains it.
+"""When a price first falls below an entry's close, when it regains it, and when it first exceeds it.
 
-Both searches look for a row whose place depends on the entry's own price, which
+These searches look for a row whose place depends on the entry's own price, which
 no window frame can express. So each series is searched as a whole, all entries
 at once: minima and maxima over spans of 1, 2, 4, ... rows tell whether a span
 can be skipped, and halving the spans leads to the first row that can't. A series
@@ -67,3 +67,22 @@ def price_recoveries(series: DataFrame, by: Sequence[str]) -> DataFrame:
     for name, kind in (("first_below_date", DateType()), ("regained_date", DateType()), ("recovery_days", LongType()), ("underwater_days", LongType())):
         schema = schema.add(name, kind)
     return series.groupBy(*by).applyInPandas(_search, schema)
+
+
+def _overtaken(series: pd.DataFrame, wanted: str) -> pd.DataFrame:
+    series = series.sort_values("trade_date", ignore_index=True)
+    close, dates = series["close_price"].astype(float).to_numpy(), series["trade_date"].to_numpy()
+    entries = np.flatnonzero(series[wanted].to_numpy(bool) & ~np.isnan(close))
+    at = _first_reaching(np.where(np.isnan(close), -np.inf, close), entries + 1, np.nextafter(close[entries], np.inf))
+    return series.iloc[entries].assign(overtaken_date=np.append(dates, None)[at]).drop(columns=wanted)
+
+
+def overtaken_closes(series: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
+    """The rows for which the boolean column ``wanted`` holds, with the first later day of a higher close.
+
+    ``series`` has ``by``, ``trade_date`` and ``close_price``, one row per series
+    and date; other columns are kept, ``wanted`` is dropped. ``overtaken_date`` is
+    NULL where no later close is higher. Rows with a NULL close are left out.
+    """
+    schema = StructType([f for f in series.schema.fields if f.name != wanted]).add("overtaken_date", DateType())
+    return series.groupBy(*by).applyInPandas(lambda rows: _overtaken(rows, wanted), schema)

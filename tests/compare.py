@@ -24,7 +24,7 @@ def normalize(value):
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
     if isinstance(value, float):
-        return round(value, 10)
+        return round(value, 10) if abs(value) < 1 else float(f"{value:.12g}")  # sums depend on their order beyond that
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

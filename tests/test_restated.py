@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff_rows, duck_connection
-from highwater.plans import feed_jobs, high_studies, index_jobs, panel_jobs, quote_jobs, timing_sql, timing_studies
+from highwater.plans import feed_checks, feed_jobs, high_studies, index_jobs, market_sql, panel_jobs, quote_jobs, saving_studies, timing_sql, timing_studies
 from highwater.plans import restated_sql as sql
 from highwater.streaming import jobs as stream_jobs
 
@@ -87,6 +87,10 @@ CASES = [
     (timing_studies.point_in_time_high_report, timing_sql.POINT_IN_TIME_HIGH_REPORT_SQL),
     (timing_studies.delisting_bias_report, timing_sql.DELISTING_BIAS_REPORT_SQL),
     (timing_studies.drawdown_recovery_days, timing_sql.DRAWDOWN_RECOVERY_DAYS_SQL),
+    (feed_checks.missing_closes_report, market_sql.MISSING_CLOSES_REPORT_SQL),
+    (feed_checks.price_spike_report, market_sql.PRICE_SPIKE_REPORT_SQL),
+    (saving_studies.monthly_saver_report, market_sql.MONTHLY_SAVER_REPORT_SQL),
+    (saving_studies.market_index_high_report, market_sql.MARKET_INDEX_HIGH_REPORT_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in CASES]
