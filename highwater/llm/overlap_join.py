@@ -37,6 +37,8 @@ SENT_IDS = 4_000_000
 LARGEST_SMALL = 26
 #: List entries that one task looks at together, on average.
 BUCKET = 300_000
+#: Entries of one list that a task looks at together; longer lists are split.
+LIST_PART = 100_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -234,7 +236,24 @@ def _boundary(frequent: np.ndarray, entries: int, percent: int) -> int:
     return best
 
 
-def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _without_long(keys: DataFrame, list_part: int) -> tuple[DataFrame, DataFrame]:
+    """Entries of ordinary lists, and those of lists with more than ``list_part`` entries with the ``parts`` to split them into."""
+    counts = keys.groupBy("key").agg(F.count("*").alias("entries")).where(F.col("entries") > list_part)
+    long = stored(counts.select("key", F.ceil(F.col("entries") / list_part).cast("int").alias("parts")), "join-long-lists")
+    return keys.join(long, "key", "left_anti"), keys.join(long, "key").distinct()
+
+
+def _meeting_parts(placed: DataFrame) -> DataFrame:
+    """Brings every two parts of a split list together, unless all of the list is connected already."""
+    split = placed.where("parts > 1")
+    open_lists = split.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda q: q != F.col("part"))
+    met = split.join(open_lists, "key", "left_semi").withColumn("other", F.explode(others))
+    met = met.withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("other")
+    return placed.where("parts = 1").unionByName(met)
+
+
+def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, list_part: int = LIST_PART) -> DataFrame:
     """Size of each document's shingle set and its component under Jaccard links of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -245,7 +264,9 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     Components need two passes over the lists. The first confirms each set
     against one leader per list, which joins most of a group of copies. The
     second takes all pairs that are still in different components, so that no
-    link is lost; a group of copies is not expanded into its pairs.
+    link is lost; a group of copies is not expanded into its pairs. Lists of more
+    than ``list_part`` entries are split: each part has its own leader in the first
+    pass, and every two parts meet in the second.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = docs.select("text").mapInPandas(lambda b: _frequent(b, words), "shingle long, n long")
@@ -261,18 +282,21 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     size = classes.agg(F.sum("n"), F.count("*")).first()
     boundary = _boundary(top["n"].to_numpy(), size[0] or 0, percent)
     buckets = 1 + (size[0] or 0) * (100 - percent) // 100 // BUCKET
-    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket")
-    keys = single.select("doc_id", "n", "rarest").mapInPandas(lambda b: _keys(b, percent, boundary), "key long, doc_id long")
-    shared = stored(keys.groupBy(bucket).applyInPandas(_shared, "key long, doc_id long"), "join-lists")
+    bucket = lambda *of: F.pmod(F.xxhash64(*of), F.lit(buckets)).alias("bucket")
+    keys = stored(single.select("doc_id", "n", "rarest").mapInPandas(lambda b: _keys(b, percent, boundary), "key long, doc_id long"), "join-keys")
+    ordinary, long = _without_long(keys, list_part)
+    shared = ordinary.groupBy(bucket("key")).applyInPandas(_shared, "key long, doc_id long").withColumn("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("key", "doc_id"), F.col("parts")).cast("int")
+    shared = stored(shared.unionByName(long).withColumn("part", part), "join-lists")
     share = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
     known = single.join(share, "doc_id").select("doc_id", "n", "bits", (F.col("shared") / F.col("n_rarest")).alias("share"))
     lists = shared.join(stored(known, "join-known"), "doc_id")
 
-    pairs = lists.groupBy(bucket).applyInPandas(lambda rows: _to_leaders(rows, percent), "a long, b long")
+    pairs = lists.groupBy(bucket("key", "part"), "part").applyInPandas(lambda rows: _to_leaders(rows, percent), "a long, b long")
     links = confirmed_links(docs, sketches, pairs, words, percent, nearest_only=True)
     groups = stored(connected_components(links), "join-groups")
     placed = lists.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-    rest = placed.groupBy(bucket).applyInPandas(lambda rows: _across(rows, percent), "a long, b long")
+    rest = _meeting_parts(placed).groupBy(bucket("key", "part"), "part").applyInPandas(lambda rows: _across(rows, percent), "a long, b long")
     more = confirmed_links(docs, sketches, rest, words, percent)
     if not more.isEmpty():
         groups = stored(connected_components(links.unionByName(more)), "join-groups")

@@ -32,6 +32,16 @@ def test_components_match_brute_force(docs, texts):
     assert got == brute_force(texts)
 
 
+def test_split_lists_lose_no_link(spark):
+    # Made-up near copies: each replaces one word of a shared text, at a place of its own, and links with that text alone.
+    words = [f"w{i}" for i in range(60)]
+    copies = {i: " ".join([*words[:i], f"x{i}", *words[i + 1 :]]) for i in range(0, 60, 3)} | {90: " ".join(words[:40]), 91: None, 95: " ".join(words)}
+    rows = spark.createDataFrame(list(copies.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in linked_documents(rows, list_part=7).collect()}
+    assert got == brute_force(copies)
+    assert got[57][1] == got[95][1] == 0
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     groups = {g for _, g in brute_force(texts).values()}
     kept = first_of_each_group(docs)
