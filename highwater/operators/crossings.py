@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, LongType, StructType
 
@@ -69,12 +70,13 @@ def price_recoveries(series: DataFrame, by: Sequence[str]) -> DataFrame:
     return series.groupBy(*by).applyInPandas(_search, schema)
 
 
-def _overtaken(series: pd.DataFrame, wanted: str) -> pd.DataFrame:
-    series = series.sort_values("trade_date", ignore_index=True)
-    close, dates = series["close_price"].astype(float).to_numpy(), series["trade_date"].to_numpy()
-    entries = np.flatnonzero(series[wanted].to_numpy(bool) & ~np.isnan(close))
+def _overtaken(series: pa.Table, wanted: str) -> pa.Table:
+    series = series.sort_by("trade_date")
+    close = series["close_price"].cast(pa.float64()).to_numpy()
+    entries = np.flatnonzero(series[wanted].fill_null(False).to_numpy() & ~np.isnan(close))
     at = _first_reaching(np.where(np.isnan(close), -np.inf, close), entries + 1, np.nextafter(close[entries], np.inf))
-    return series.iloc[entries].assign(overtaken_date=np.append(dates, None)[at]).drop(columns=wanted)
+    overtaken = series["trade_date"].take(pa.array(at, mask=at == len(close)))
+    return series.take(pa.array(entries)).drop_columns(wanted).append_column("overtaken_date", overtaken)
 
 
 def overtaken_closes(series: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
@@ -85,4 +87,4 @@ def overtaken_closes(series: DataFrame, by: Sequence[str], wanted: str) -> DataF
     NULL where no later close is higher. Rows with a NULL close are left out.
     """
     schema = StructType([f for f in series.schema.fields if f.name != wanted]).add("overtaken_date", DateType())
-    return series.groupBy(*by).applyInPandas(lambda rows: _overtaken(rows, wanted), schema)
+    return series.groupBy(*by).applyInArrow(lambda rows: _overtaken(rows, wanted), schema)

@@ -84,18 +84,19 @@ def price_spikes(series: DataFrame, by: Sequence[str], percent: int = SPIKE_PERC
     A later day is hidden by a spike if it would be a new high without that one
     close: it stays below the highest earlier close but exceeds the second
     highest. Both are running maxima, so one pass finds the hidden days of all
-    spikes. ``overtaken_date`` is the first later day with a higher close.
+    spikes. ``overtaken_date`` is the first later day with a higher close. Rows
+    with a NULL close are no spikes, hide nothing and are not hidden.
     """
     w = series_window(by)
-    upto, before, after = (w.rowsBetween(*r) for r in ((Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
+    upto, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
     close = F.col("close_price")
-    rows = flag_new_highs(series.select(*by, "trade_date", "close_price"), by)
+    rows = flag_new_highs(series.select(*by, "trade_date", "close_price").where(close.isNotNull()), by)
     rows = rows.select(
         "*",
-        F.last("close_price", ignorenulls=True).over(before).alias("previous_close"),
-        F.first("close_price", ignorenulls=True).over(after).alias("next_close"),
-        F.max(F.when(close.isNotNull() & F.col(PREV_HIGH).isNotNull(), F.least(close, PREV_HIGH))).over(before).alias("second_high"),
-        F.max(F.when((F.col(FLAG) == "y") & close.isNotNull(), F.col("trade_date"))).over(upto).alias("high_since"),
+        F.lag("close_price").over(w).alias("previous_close"),
+        F.lead("close_price").over(w).alias("next_close"),
+        F.max(F.when(F.col(PREV_HIGH).isNotNull(), F.least(close, PREV_HIGH))).over(before).alias("second_high"),
+        F.max(F.when(F.col(FLAG) == "y", F.col("trade_date"))).over(upto).alias("high_since"),
     )
     hidden = (close <= F.col(PREV_HIGH)) & (close > F.col("second_high"))
     above = lambda neighbour: close * 100 > F.col(neighbour) * percent
@@ -109,7 +110,8 @@ def price_spikes(series: DataFrame, by: Sequence[str], percent: int = SPIKE_PERC
         F.when(F.col(FLAG) == "y", F.count_if(hidden).over(Window.partitionBy(*by, "high_since"))).otherwise(0).alias("hidden_highs"),
         F.coalesce(above("previous_close") & above("next_close"), F.lit(False)).alias("spike"),
     )
-    return overtaken_closes(rows, by, "spike")
+    # The first higher close after a spike is above the close before it, so no other rows are searched.
+    return overtaken_closes(rows.where("spike OR close_price > previous_close"), by, "spike")
 
 
 def price_spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
