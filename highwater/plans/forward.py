@@ -5,15 +5,12 @@ the new-high flag and the ordinal, matches the exit row of each horizon with
 a backward as-of search, censors horizons that have not finished by the end
 of the series, and derives gain and return.
 
-All of it runs in one window pass per series. Each price row is expanded in
-place into itself plus one "target" event per horizon, dated ``trade_date +
-N years``. Ordering the events by date, with a price before a target on the
-same day, one set of running aggregates gives, on price rows, the running
-high, the previous high and the ordinal, and on target rows the latest price
-row at or before the target (the as-of match) and its ordinal. A final
-aggregate folds the target rows back onto their entry. The only shuffles are
-the latest-revision ``groupBy`` upstream and the window's repartition by
-series; the fold reuses the window's partitioning.
+All of it runs in one window pass per series, in date order. A frame that ends
+N years after the row holds every price up to the target, so its last row is
+the as-of match and its row count the exit's ordinal. All frames start at the
+series' first row: Spark extends them from row to row and never recomputes
+them. The only shuffles are the latest-revision ``groupBy`` upstream and the
+window's repartition by series.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 
 from highwater.functions.arithmetic import RETURN, absolute_gain, relative_return
 from highwater.functions.dates import lookback_start, plus_years
-from highwater.operators.series import FLAG, HIGH, ORDINAL, PREV_HIGH, entry_date_filter, new_high_flag
+from highwater.operators.series import FLAG, HIGH, ORDINAL, PREV_HIGH, entry_date_filter, new_high_flag, series_window
 from highwater.operators.span_min import AFTER, BEHIND, span_levels, span_min, with_sparse_minima
 
 HORIZONS = (1, 3, 5)
@@ -52,85 +49,55 @@ def sweep_series(
     With ``lows`` each ``hN`` also holds ``low``: the lowest non-NULL close
     over the rows after the entry up to and including the matched exit row.
     The span minima come from a sparse table built in the same series window
-    (see ``highwater.operators.span_min``): entry rows carry the minima that
-    start after them, price rows those that end at them, and the as-of match
-    brings the exit row's minima to the target.
+    (see ``highwater.operators.span_min``): a row carries the minima that start
+    after it, and the as-of match brings those that end at the exit row.
     """
     by = list(by)
-    events = [F.struct(F.lit(0).alias("horizon"), F.col("trade_date").alias("at"))]
-    events += [F.struct(F.lit(n).alias("horizon"), plus_years("trade_date", n).alias("at")) for n in horizons]
-    # With lows, target rows need their entry's ordinal and the minima starting after it.
-    entry_fields = ["_entry_row", AFTER] if lows else []
-    span_fields = [*entry_fields, BEHIND] if lows else []
+    lows_from = [AFTER, BEHIND] if lows else []
     if lows:
         # A span (entry, target] holds at most one row per calendar day.
-        levels = span_levels(366 * max(horizons))
-        entry_row = F.row_number().over(Window.partitionBy(*by).orderBy("trade_date"))
-        ordered = series.select(*by, "trade_date", "close_price", entry_row.alias("_entry_row"))
-        series = with_sparse_minima(ordered, by, "close_price", levels)
-    timeline = series.select(*by, "trade_date", "close_price", *span_fields, F.inline(F.array(*events)))
-
-    is_price = F.col("horizon") == 0
-    w = Window.partitionBy(*by).orderBy("at", "horizon")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    price_only = F.when(is_price, F.col("close_price"))
-    latest_fields = [F.col("trade_date").alias("date"), F.col("close_price").alias("close")]
-    if lows:
-        latest_fields.append(F.col(BEHIND).alias("behind"))
-    latest_row = F.when(is_price, F.struct(*latest_fields))
-    swept = timeline.select(
+        series = with_sparse_minima(series.select(*by, "trade_date", "close_price"), by, "close_price", span_levels(366 * max(horizons)))
+    upto = series_window(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = series_window(by).rowsBetween(Window.unboundedPreceding, -1)
+    whole = series_window(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keys = ", ".join(f"`{c}`" for c in by)
+
+    def until(value: str, years: int) -> Column:
+        """``value`` over all rows of the series dated up to ``years`` after the row."""
+        return F.expr(f"{value} OVER (PARTITION BY {keys} ORDER BY trade_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {years} YEAR FOLLOWING)")
+
+    latest = {"date": "last(trade_date)", "close": "last(close_price)", "row": "count(*)"} | ({"behind": f"last({BEHIND})"} if lows else {})
+    swept = series.select(
         *by,
         "trade_date",
         "close_price",
-        "horizon",
-        "at",
-        F.max(price_only).over(upto).alias("high"),
-        F.max(price_only).over(before).alias("prev_high"),
-        F.count(F.when(is_price, F.lit(1))).over(upto).alias("ordinal"),
-        F.last(latest_row, ignorenulls=True).over(upto).alias("latest"),
-        F.max(F.when(is_price, F.col("trade_date"))).over(whole).alias("last_date"),
-        *entry_fields,
+        F.max("close_price").over(upto).alias(HIGH),
+        F.max("close_price").over(before).alias(PREV_HIGH),
+        F.count("*").over(upto).alias(ORDINAL),
+        F.max("trade_date").over(whole).alias("last_date"),
+        *[until(value, n).alias(f"h{n}_{name}") for n in horizons for name, value in latest.items()],
+        *lows_from,
     )
 
-    matched = F.col("latest.date") >= lookback_start(F.col("at"), tolerance_days)
-    exit_fields = {
-        "target": F.col("at"),
-        "exit_date": F.when(matched, F.col("latest.date")),
-        "exit_row_number": F.when(matched, F.col("ordinal")),
-        "exit_price": F.when(matched, F.col("latest.close")),
-    }
-    if lows:
-        held = F.col("ordinal") - F.col("_entry_row")
-        low = F.when(held >= 1, span_min(F.col(AFTER), F.col("latest.behind"), held)).otherwise(F.col("latest.close"))
-        exit_fields["low"] = F.when(matched, low)
-    # Plain (non-struct) aggregates keep the fold a hash aggregate.
-    folded = swept.groupBy(*by, "trade_date").agg(
-        F.max(F.when(is_price, F.col("close_price"))).alias("close_price"),
-        F.max(F.when(is_price, F.col("high"))).alias(HIGH),
-        F.max(F.when(is_price, F.col("prev_high"))).alias(PREV_HIGH),
-        F.max(F.when(is_price, F.col("ordinal"))).alias(ORDINAL),
-        F.max("last_date").alias("last_date"),
-        *[
-            F.max(F.when(F.col("horizon") == n, value)).alias(f"h{n}_{name}")
-            for n in horizons
-            for name, value in exit_fields.items()
-        ],
-    )
-    return folded.select(
+    def exit_of(n: int) -> Column:
+        target, date, close, row = plus_years("trade_date", n), *(F.col(f"h{n}_{name}") for name in ("date", "close", "row"))
+        matched = date >= lookback_start(target, tolerance_days)
+        fields = {"exit_date": date, "exit_row_number": row, "exit_price": close}
+        if lows:
+            held = row - F.col(ORDINAL)
+            fields["low"] = F.when(held >= 1, span_min(F.col(AFTER), F.col(f"h{n}_behind"), held)).otherwise(close)
+        return F.struct(target.alias("target"), *[F.when(matched, value).alias(name) for name, value in fields.items()])
+
+    return swept.select(
         *by,
         "trade_date",
         "close_price",
         HIGH,
         PREV_HIGH,
         new_high_flag(F.col(HIGH), F.col(PREV_HIGH)).alias(FLAG),
-        F.col(ORDINAL).cast("bigint").alias(ORDINAL),
+        ORDINAL,
         "last_date",
-        *[
-            F.struct(*[F.col(f"h{n}_{name}").alias(name) for name in exit_fields]).alias(f"h{n}")
-            for n in horizons
-        ],
+        *[exit_of(n).alias(f"h{n}") for n in horizons],
     )
 
 

@@ -29,8 +29,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from highwater.functions.arithmetic import PRICE
-
 DAILY_CLOSES_SCHEMA = StructType(
     [
         StructField("instrument_id", LongType()),
@@ -172,12 +170,6 @@ def revision_code(received_at: Column, close_price: Column) -> Column:
     return _arrival_micros(received_at) * F.lit(_CLOSE_SPAN) + cents
 
 
-def close_of_revision(code: Column, received_at: Column) -> Column:
-    """The close encoded in ``code``, given the row's ``received_at``."""
-    rest = (code - _arrival_micros(received_at) * F.lit(_CLOSE_SPAN)).cast("bigint")
-    return F.when(rest > 0, ((rest - F.lit(_CLOSE_SHIFT)).cast("decimal(18,0)") / 100).cast(PRICE))
-
-
 def latest_revision(
     feed: DataFrame,
     keys: Sequence[str],
@@ -191,26 +183,20 @@ def latest_revision(
     ``close_price`` and ``received_at`` of the chosen row, and ``revisions``,
     the number of input rows of the key, repeats included.
 
-    The winner is the max of ``revision_code``, and its arrival time the max
-    of ``received_at``; both are plain maxima, so the aggregation is hashed
-    and partially applied before the shuffle.
+    The winner has the largest ``revision_code``, and its arrival time is the
+    max of ``received_at``. All aggregates have fixed-width values, so the
+    aggregation is hashed and partially applied before the shuffle.
     """
     return (
         feed.where(F.col(date_col).isNotNull())
         .groupBy(*keys)
         .agg(
-            F.max(revision_code(F.col("received_at"), F.col("close_price"))).alias("_code"),
+            F.max_by("close_price", revision_code(F.col("received_at"), F.col("close_price"))).alias("close_price"),
             F.max("received_at").alias("received_at"),
             F.count(F.lit(1)).alias("revisions"),
             *[F.max(c).alias(c) for c in carry],
         )
-        .select(
-            *keys,
-            *carry,
-            close_of_revision(F.col("_code"), F.col("received_at")).alias("close_price"),
-            "received_at",
-            "revisions",
-        )
+        .select(*keys, *carry, "close_price", "received_at", "revisions")
     )
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from highwater.plans import index_jobs, panel_jobs
+from highwater.plans import feed_checks, high_studies, index_jobs, panel_jobs
 
 
 def _plan(df) -> str:
@@ -48,3 +48,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_band_join_is_an_equi_join(spark, sf001):
     plan = _plan(index_jobs.index_band_join(spark, sf001))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_exits_are_found_without_copies_of_the_rows(spark, sf001):
+    plan = _plan(panel_jobs.panel_returns(spark, sf001))
+    assert "Generate" not in plan and "Expand" not in plan
+
+
+def test_spike_search_has_no_frame_that_is_recomputed_for_every_row(spark, sf001):
+    plan = _plan(feed_checks.price_spike_report(spark, sf001))
+    assert "1, unboundedfollowing" not in plan.lower()
