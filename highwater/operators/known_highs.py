@@ -4,7 +4,8 @@ A correction can lower an earlier close, so the highest close known so far may
 fall from one evening to the next and no running maximum gives it. Each delivered
 close is instead known for a span of evenings: from its arrival until a later
 revision of the same day replaces it. Closes that are never replaced go into a
-running maximum. The few that are replaced spread their value over their span,
+running maximum. Days that don't exceed it are no new highs and are set aside. Among the
+rest, the few closes that are replaced spread their value over their span,
 in halves of halves down to single rows, by ``lag`` and ``lead`` of fixed steps in
 the series' own window. No day is paired with a revision.
 """
@@ -52,7 +53,13 @@ def known_new_highs(feed: DataFrame, key: str) -> DataFrame:
 
     # Rows in the order in which evenings see them: late rows come before the day on whose evening they arrive.
     in_sight = Window.partitionBy(key).orderBy(F.greatest("evening", "trade_date"), F.col("evening") <= F.col("trade_date"), "trade_date")
-    rows = states.withColumn("place", F.row_number().over(in_sight)).withColumn("value", F.when(F.col("close_price") > 0, F.col("close_price")))
+    lasting = F.max(F.when(F.col("until").isNull(), F.col("value"))).over(in_sight.rowsBetween(Window.unboundedPreceding, -1))
+    revised = F.col("until").isNotNull() | same_day(preceding).isNotNull()
+    rows = states.select("*", F.when(F.col("close_price") > 0, F.col("close_price")).alias("value"), revised.alias("revised")).withColumn("lasting", lasting)
+    seen = (F.col("evening") <= F.col("trade_date")) & positive_or_null(F.col("close_price"))
+    undecided = F.col("revised") | F.col("lasting").isNull() | F.coalesce(F.col("value") > F.col("lasting"), F.lit(False))
+    no_highs = rows.where(seen & ~undecided).select(key, "trade_date", F.lit("n").alias(FLAG))
+    rows = rows.where(undecided).withColumn("place", F.row_number().over(in_sight))
     rows = rows.select(
         "*",
         F.when(same_day(following), following(F.col("place")) - F.col("place") - 1).alias("ahead"),
@@ -70,7 +77,6 @@ def known_new_highs(feed: DataFrame, key: str) -> DataFrame:
             F.greatest(ahead(k), "a", F.lag("a", 2**k).over(in_sight)).alias("a"),
             F.greatest(back(k), "b", F.lead("b", 2**k).over(in_sight)).alias("b"),
         )
-    lasting = F.max(F.when(F.col("until").isNull(), F.col("value"))).over(in_sight.rowsBetween(Window.unboundedPreceding, -1))
-    before = F.greatest(lasting, F.lag("a").over(in_sight), F.lead("b").over(in_sight))
-    seen = rows.withColumn("before", before).where(F.col("evening") <= F.col("trade_date")).where(positive_or_null(F.col("close_price")))
-    return seen.select(key, "trade_date", new_high_flag(F.greatest("before", "close_price"), F.col("before")).alias(FLAG))
+    before = F.greatest("lasting", F.lag("a").over(in_sight), F.lead("b").over(in_sight))
+    decided = rows.withColumn("before", before).where(seen)
+    return decided.select(key, "trade_date", new_high_flag(F.greatest("before", "close_price"), F.col("before")).alias(FLAG)).unionByName(no_highs)
