@@ -38,11 +38,11 @@ def with_sparse_minima(series: DataFrame, by: Sequence[str], value: str, levels:
     series count as NULL.
     """
     w = Window.partitionBy(*by).orderBy(order)
-    out = series.withColumn("_s0", F.col(value)).withColumn("_b0", F.col(value))
+    out = series.select("*", F.col(value).alias("_s0"), F.col(value).alias("_b0"))
     for k in range(1, levels):
-        step = 2 ** (k - 1)
-        out = out.withColumn(f"_s{k}", F.least(F.col(f"_s{k - 1}"), F.lead(f"_s{k - 1}", step).over(w)))
-        out = out.withColumn(f"_b{k}", F.least(F.col(f"_b{k - 1}"), F.lag(f"_b{k - 1}", step).over(w)))
+        start, end, step = f"_s{k - 1}", f"_b{k - 1}", 2 ** (k - 1)
+        # Both sides of a level in one select share one pass over the window.
+        out = out.select("*", F.least(start, F.lead(start, step).over(w)).alias(f"_s{k}"), F.least(end, F.lag(end, step).over(w)).alias(f"_b{k}"))
     starting = F.array(*[F.col(f"_s{k}") for k in range(levels)])
     ending = F.array(*[F.col(f"_b{k}") for k in range(levels)])
     return out.select(*series.columns, F.lead(starting, 1).over(w).alias(AFTER), ending.alias(BEHIND))

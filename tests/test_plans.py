@@ -58,3 +58,8 @@ def test_exits_are_found_without_copies_of_the_rows(spark, sf001):
 def test_spike_search_has_no_frame_that_is_recomputed_for_every_row(spark, sf001):
     plan = _plan(feed_checks.price_spike_report(spark, sf001))
     assert "1, unboundedfollowing" not in plan.lower()
+
+
+def test_span_minima_take_one_window_for_each_level(spark, sf001):
+    plan = _plan(high_studies.exchange_drawdown_report(spark, sf001))
+    assert len(re.findall(r"\bWindow \[", plan)) <= 14
