@@ -10,7 +10,7 @@ The histogram is taken at two levels. Values first fall into coarse buckets
 of width ``10 ** -bucket_scale``; a window over the buckets of a group gives
 the number of rows before each bucket, and a second window inside each bucket
 (at most ``10 ** (4 - bucket_scale)`` distinct values) finishes the rank. No
-window partition therefore holds more than a group's distinct buckets.
+window partition therefore holds more than a group's distinct values.
 
 NULL values rank after every value, as one tie.
 """
@@ -114,24 +114,29 @@ def rank_median(
 ) -> DataFrame:
     """Exact rank median of ``value`` per group: one row per group with rows, ``name`` NULL when all are NULL."""
     keys = list(keys)
-    fine, coarse = value_histograms(df, keys, value, bucket_scale)
-    coarse = coarse.withColumn("_k", median_rank(F.col("_n"), F.col("_m"), nulls))
-    groups = coarse.where(F.col("_before") + F.col("_cnt") == F.col("_n")).select(*keys)
-    # The NULL bucket is never chosen: every non-NULL row comes before it, so
-    # its ``_before`` is ``_m``, and ``_k`` never exceeds ``_m``. Stating only
-    # conditions on aggregates keeps the optimizer from pushing a bucket filter
-    # into one reader of ``fine``, so all readers share one histogram exchange.
-    chosen = coarse.where(
-        (F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt"))
-    ).select(*keys, "_b", (F.col("_k") - F.col("_before")).alias("_k_in"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        join_on_keys(fine, chosen, [*keys, "_b"])
-        .withColumn("_upto", F.sum("_cnt").over(w))
-        .where((F.col("_upto") - F.col("_cnt") < F.col("_k_in")) & (F.col("_k_in") <= F.col("_upto")))
-        .select(*keys, F.col("_v").cast(RETURN).alias(name))
+    fine = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Each bucket carries its few distinct values, so ``df`` is read once and nothing is joined back.
+    buckets = fine.groupBy(*keys, _bucket(F.col("_v"), bucket_scale).alias("_b")).agg(
+        F.sum("_cnt").alias("_cnt"), F.count_if(F.col("_v").isNull()).alias("_null"), F.collect_list(F.struct("_v", "_cnt")).alias("_values")
+    )
+    w = Window.partitionBy(*keys).orderBy("_b")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = buckets.select(
+        *keys,
+        "_values",
+        F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cnt")).alias("_before"),
+        median_rank(F.sum("_cnt").over(whole), F.sum(F.when(F.col("_null") == 0, F.col("_cnt")).otherwise(0)).over(whole), nulls).alias("_k"),
     )
-    return join_on_keys(groups, picked, keys, "left")
+
+    def step(found: Column, item: Column) -> Column:
+        here = F.struct((found["left"] - item["_cnt"]).alias("left"), item["_v"].alias("value"))
+        return F.when(found["left"] > 0, here).otherwise(found)
+
+    start = F.struct((F.col("_k") - F.col("_before")).alias("left"), F.get("_values", F.lit(0))["_v"].alias("value"))
+    at_rank = F.aggregate(F.array_sort("_values"), start, step)["value"]
+    chosen = F.when((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")), at_rank)
+    return ranked.groupBy(*keys).agg(F.max(chosen).cast(RETURN).alias(name))
 
 
 def series_rank_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", nulls: str = "count") -> DataFrame:
