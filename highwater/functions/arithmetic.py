@@ -4,8 +4,8 @@ Prices are ``decimal(8,2)``. Returns are rounded once, half away from zero,
 to 4 places; means of returns are rounded the same way to 8 places. Both are
 computed exactly: Spark's default decimal division rounds an intermediate
 quotient first, which can round a value that sits next to a tie the wrong
-way, so the helpers below pick operand types (or integer arithmetic) that
-leave no intermediate rounding.
+way, so the helpers below work on whole numbers, which leaves no intermediate
+rounding.
 """
 
 from __future__ import annotations
@@ -29,16 +29,24 @@ def absolute_gain(entry: Column, exit_: Column) -> Column:
     return (exit_ - entry).cast(GAIN)
 
 
+def _cents(price: Column) -> Column:
+    return F.rint(price.cast("double") * 100)
+
+
 def relative_return(entry: Column, exit_: Column) -> Column:
     """(exit - entry) / entry as a fraction, rounded half away from zero to 4 places.
 
-    Widening the divisor to ``decimal(18,2)`` makes Spark carry 21 decimal
-    places; a quotient of prices in cents can never sit within 1e-17 of a
-    rounding tie without being exactly on it, so the single ``round`` is exact.
+    Both prices are ``decimal(8,2)``. The quotient is a double formed from
+    whole cents, which spares a long decimal division per row and is exact:
+    below 10^8 cents, a quotient next to a rounding tie differs from it by
+    far more than the last bit of a double, and a tie itself has no error.
     A zero entry price raises an error in every session mode.
     """
-    fraction = F.round((exit_ - entry) / entry.cast(DecimalType(18, 2)), 4).cast(RETURN)
-    return F.when(entry == 0, F.raise_error(F.lit("division by zero: an entry price is 0.00"))).otherwise(fraction)
+    zero = F.raise_error(F.lit("division by zero: an entry price is 0.00"))
+    cents = _cents(F.when(entry == 0, zero).otherwise(entry))
+    units = (_cents(exit_) - cents) * 10000 / cents
+    whole = (units + F.signum(units) * 0.5).cast("bigint")
+    return (whole.cast(DecimalType(18, 0)) * F.lit(Decimal("0.0001"))).cast(RETURN)
 
 
 def exact_mean(total: Column, count: Column, scale: int = 8) -> Column:

@@ -126,16 +126,15 @@ def forward_returns(
     after highs, ordinals and cutoffs have seen the whole history.
     """
     swept = entry_date_filter(sweep_series(series, by, horizons, tolerance_days), start_date)
-    close = F.col("close_price")
     per_horizon = []
     for n in horizons:
-        h = F.col(f"h{n}")
         open_ = ~(F.col("trade_date") > horizon_cutoff(F.col("last_date"), n))
-        exit_price = F.when(open_, h["exit_price"])
+        # Prices, not results, are blanked: Spark shares common parts only of expressions that every row evaluates.
+        entry, exit_price = F.when(open_, F.col("close_price")), F.when(open_, F.col(f"h{n}.exit_price"))
         per_horizon += [
             exit_price.alias(f"yr{n}_close_price"),
-            F.when(open_, absolute_gain(close, h["exit_price"])).alias(f"yr{n}_gain_dollars"),
-            F.when(open_, relative_return(close, h["exit_price"])).alias(f"yr{n}_gain_percent"),
+            absolute_gain(entry, exit_price).alias(f"yr{n}_gain_dollars"),
+            relative_return(entry, exit_price).alias(f"yr{n}_gain_percent"),
         ]
     return swept.select(
         *by,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from highwater.operators.series import FLAG, PREV_HIGH, flag_new_highs
 from highwater.plans import reports
 from highwater.plans.forward import forward_returns, forward_returns_long
-from highwater.sources.prices import daily_closes_quarantine, load_daily_closes, price_scan
+from highwater.sources.prices import daily_closes_quarantine, latest_closes, load_daily_closes, positive_or_null, price_scan
 from highwater.sources.tables import read_table, replace_table, run_scoped_path, table_path
 
 BY = ["instrument_id"]
@@ -47,7 +47,9 @@ def store_curated_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curated_closes(spark, tables_dir).select(*BY, "trade_date", "close_price")
+    """The curated closes without arrival times and revision counts, laid out for windows over each instrument."""
+    closes = latest_closes(read_table(spark, tables_dir, "daily_closes"), "instrument_id")
+    return closes.where(positive_or_null(F.col("close_price")))
 
 
 def panel_returns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import ArrowInvalid, ArrowNotImplementedError, fs, parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -175,13 +175,15 @@ def latest_revision(
     keys: Sequence[str],
     carry: Sequence[str] = (),
     date_col: str = "trade_date",
+    revisions: str | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the close received last, ties to the larger close, NULL lowest.
 
     Rows with a NULL ``date_col`` are skipped. Output columns: ``keys``,
     ``carry`` (taken as their max, for attributes fixed by the key),
     ``close_price`` and ``received_at`` of the chosen row, and ``revisions``,
-    the number of input rows of the key, repeats included.
+    the number of input rows of the key, repeats included. A row may stand for
+    several: the column ``revisions`` then says for how many.
 
     The winner has the largest ``revision_code``, and its arrival time is the
     max of ``received_at``. All aggregates have fixed-width values, so the
@@ -193,13 +195,29 @@ def latest_revision(
         .agg(
             F.max_by("close_price", revision_code(F.col("received_at"), F.col("close_price"))).alias("close_price"),
             F.max("received_at").alias("received_at"),
-            F.count(F.lit(1)).alias("revisions"),
+            (F.sum(revisions) if revisions else F.count(F.lit(1))).alias("revisions"),
             *[F.max(c).alias(c) for c in carry],
         )
         .select(*keys, *carry, "close_price", "received_at", "revisions")
     )
 
 
+def latest_closes(feed: DataFrame, series: str, date_col: str = "trade_date") -> DataFrame:
+    """The closes that ``latest_revision`` picks, for work that goes on series by series.
+
+    Columns: ``series``, ``date_col``, ``close_price``. Rows are shuffled and
+    sorted once, by series: the winner is the last row of its day, and windows
+    over the series in date order reuse the sort. Nearly every row of a feed is
+    the only one of its day, so collapsing days before the shuffle would only
+    fill memory with them. Sorts spill to disk, however many copies a day has.
+    """
+    arrivals = Window.partitionBy(series).orderBy(date_col, "received_at", "close_price")
+    next_day = F.lead(date_col).over(arrivals)
+    rows = feed.where(F.col(date_col).isNotNull()).select(series, date_col, "close_price", "received_at")
+    last = rows.withColumn("_next", next_day).where(F.col("_next").isNull() | (F.col("_next") != F.col(date_col)))
+    return last.select(series, date_col, "close_price")
+
+
 def positive_or_null(close: Column) -> Column:
     """True where a chosen close is usable: NULL, or above zero."""
     return close.isNull() | (close > 0)

@@ -31,12 +31,18 @@ def test_no_python_and_no_nested_loops(spark, sf001, job):
 
 
 def test_forward_returns_shuffles_twice(spark, sf001):
-    """Latest-revision aggregate and the per-series window; the fold reuses the window's partitioning."""
+    """One shuffle by series serves the latest revisions and the windows over them, and so does its sort."""
     plan = _plan(panel_jobs.panel_returns(spark, sf001))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"\bSort \[", plan)) == 1
     assert "Window" in plan
 
 
+def test_pooled_medians_compute_the_returns_once(spark, sf001):
+    plan = _plan(panel_jobs.exchange_segment_median_report(spark, sf001))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*close_price", plan)) == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(panel_jobs.panel_returns(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
