@@ -22,6 +22,7 @@ RETURN = DecimalType(14, 4)
 MEAN = DecimalType(18, 8)
 # Running sums of returns: wide enough that no realistic group overflows.
 RETURN_SUM = DecimalType(38, 4)
+_LOWER_BITS = 24
 
 
 def absolute_gain(entry: Column, exit_: Column) -> Column:
@@ -69,9 +70,17 @@ def exact_mean(total: Column, count: Column, scale: int = 8) -> Column:
 
 
 def sum_and_count(value: Column, name: str) -> list[Column]:
-    """The two partial aggregates that ``exact_mean`` finishes: ``name_sum``, ``name_n``."""
+    """The two partial aggregates that ``exact_mean`` finishes: ``name_sum``, ``name_n``.
+
+    ``value`` is a return with 4 decimal places. Its whole ten-thousandths are
+    added up as two longs, the upper and the lower bits apart: that is several
+    times faster than adding wide decimals, and exact for up to 10^11 rows.
+    """
+    units = F.rint(value.cast("double") * 10000).cast("bigint")
+    upper, lower = F.sum(F.shiftright(units, _LOWER_BITS)), F.sum(units.bitwiseAND(F.lit(2**_LOWER_BITS - 1)))
+    total = upper.cast(DecimalType(19, 0)) * F.lit(2**_LOWER_BITS) + lower
     return [
-        F.sum(value.cast(RETURN_SUM)).alias(f"{name}_sum"),
+        (total * F.lit(Decimal("0.0001"))).cast(RETURN_SUM).alias(f"{name}_sum"),
         F.count(value).alias(f"{name}_n"),
     ]
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from highwater.functions.arithmetic import exact_mean, relative_return
+from highwater.functions.arithmetic import exact_mean, relative_return, sum_and_count
 
 RETURN_CASES = [
     ("200.00", "200.01", "0.0001"),
@@ -58,3 +58,11 @@ def test_exact_mean_ties_round_away_from_zero(spark, unit, expected):
     df = spark.createDataFrame(rows, "v decimal(14,4)")
     m = df.agg(exact_mean(F.sum(F.col("v").cast("decimal(38,4)")), F.count("v")).alias("m")).first()["m"]
     assert m == D(expected)
+
+
+def test_sums_of_returns_are_exact(spark):
+    values = [D("99999998.0000"), D("-0.9999"), D("-0.0001"), D("1677.7215"), D("1677.7216"), D("-1677.7217"), D("0.0000"), None] * 1000
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(14,4)")
+    found = df.agg(*sum_and_count(F.col("v"), "v")).first()
+    assert found["v_sum"] == sum(v for v in values if v is not None) and found["v_n"] == 7000
+    assert df.where("v IS NULL").agg(*sum_and_count(F.col("v"), "v")).first()["v_sum"] is None

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from highwater.plans import feed_checks, high_studies, index_jobs, panel_jobs
+from highwater.plans import feed_checks, high_studies, index_jobs, panel_jobs, timing_studies
 
 
 def _plan(df) -> str:
@@ -69,3 +69,17 @@ def test_spike_search_has_no_frame_that_is_recomputed_for_every_row(spark, sf001
 def test_span_minima_take_one_window_for_each_level(spark, sf001):
     plan = _plan(high_studies.exchange_drawdown_report(spark, sf001))
     assert len(re.findall(r"\bWindow \[", plan)) <= 14
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        panel_jobs.sector_segment_mean_report,
+        panel_jobs.kind_segment_mean_report,
+        panel_jobs.exchange_yearly_report,
+        timing_studies.delisting_bias_report,
+    ],
+)
+def test_returns_are_not_added_up_as_wide_decimals(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "partial_sum(" in plan and "partial_sum(cast(" not in plan
