@@ -36,6 +36,7 @@ def sweep_series(
     horizons: Sequence[int] = HORIZONS,
     tolerance_days: int = TOLERANCE_DAYS,
     lows: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per series row with flags, ordinal, the series' last date and per-horizon exits.
 
@@ -51,12 +52,15 @@ def sweep_series(
     The span minima come from a sparse table built in the same series window
     (see ``highwater.operators.span_min``): a row carries the minima that start
     after it, and the as-of match brings those that end at the exit row.
+
+    ``keep`` names further columns of ``series`` to pass on. Spark computes
+    windows over the series that they hold in the same pass as its own.
     """
     by = list(by)
     lows_from = [AFTER, BEHIND] if lows else []
     if lows:
         # A span (entry, target] holds at most one row per calendar day.
-        series = with_sparse_minima(series.select(*by, "trade_date", "close_price"), by, "close_price", span_levels(366 * max(horizons)))
+        series = with_sparse_minima(series.select(*by, "trade_date", "close_price", *keep), by, "close_price", span_levels(366 * max(horizons)))
     upto = series_window(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = series_window(by).rowsBetween(Window.unboundedPreceding, -1)
     whole = series_window(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -77,6 +81,7 @@ def sweep_series(
         F.max("trade_date").over(whole).alias("last_date"),
         *[until(value, n).alias(f"h{n}_{name}") for n in horizons for name, value in latest.items()],
         *lows_from,
+        *keep,
     )
 
     def exit_of(n: int) -> Column:
@@ -98,6 +103,7 @@ def sweep_series(
         ORDINAL,
         "last_date",
         *[exit_of(n).alias(f"h{n}") for n in horizons],
+        *keep,
     )
 
 

@@ -14,6 +14,8 @@ are pooled, so that a large exchange only adds rows to partial aggregations.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from highwater.functions.arithmetic import exact_mean, mean_from, relative_retur
 from highwater.functions.dates import plus_years
 from highwater.operators.crossings import price_recoveries
 from highwater.operators.known_highs import known_new_highs
-from highwater.operators.series import FLAG, HIGH, entry_date_filter, flag_new_highs
+from highwater.operators.series import FLAG, HIGH, PREV_HIGH, entry_date_filter, flag_new_highs, series_window
 from highwater.plans import reports
 from highwater.plans.forward import HORIZONS, START_DATE, horizon_cutoff, sweep_series
 from highwater.plans.index_jobs import BY as INDEX_BY
@@ -50,13 +52,17 @@ def pullback_outcomes(series: DataFrame, by: Sequence[str], horizons: Sequence[i
     Columns: ``by``, trade_date, then per horizon N ``nowN`` (NULL without a
     return) and per pull-back P ``waitN_P``: from the first later close at least P%
     below the high of its own day, if that day comes before the exit, else NULL.
-    The next such day is carried backwards through the series.
+    The next such day is carried backwards through the series. After a new high it
+    is always one whose day before was not low enough: only these days and the
+    entries are sorted again.
     """
     backwards = Window.partitionBy(*by).orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     day = F.struct("trade_date", F.col("close_price").alias("close"))
-    low_enough = lambda p: F.col("close_price") * 100 <= F.col(HIGH) * (100 - p)
-    swept = sweep_series(series, by, horizons)
-    swept = swept.select("*", *[F.last(F.when(low_enough(p), day), ignorenulls=True).over(backwards).alias(f"next{p}") for p in pullbacks])
+    low_enough = lambda close, high, p: F.coalesce(F.col(close) * 100 <= F.col(high) * (100 - p), F.lit(False))
+    falls = {p: low_enough("close_price", HIGH, p) & ~low_enough("prev_close", PREV_HIGH, p) for p in pullbacks}
+    series = series.withColumn("prev_close", F.lag("close_price").over(series_window(by)))
+    swept = sweep_series(series, by, horizons, keep=["prev_close"]).where(reduce(or_, falls.values(), _is_high()))
+    swept = swept.select("*", *[F.last(F.when(fall, day), ignorenulls=True).over(backwards).alias(f"next{p}") for p, fall in falls.items()])
     entries = entry_date_filter(swept, START_DATE).where(_is_high())
     out = []
     for n in horizons:

@@ -83,3 +83,9 @@ def test_span_minima_take_one_window_for_each_level(spark, sf001):
 def test_returns_are_not_added_up_as_wide_decimals(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "partial_sum(" in plan and "partial_sum(cast(" not in plan
+
+
+def test_only_entries_and_falls_are_sorted_backwards(spark, sf001):
+    lines = _plan(timing_studies.pullback_wait_report(spark, sf001)).splitlines()
+    backwards = next(i for i, line in enumerate(lines) if "Sort [" in line and "DESC" in line)
+    assert any("Filter" in line and "prev_close" in line for line in lines[backwards + 1 : backwards + 4])

@@ -125,6 +125,30 @@ def test_waiting_for_a_pullback(spark, scratch):
     }
 
 
+def test_pullbacks_match_a_plain_scan(spark):
+    pick = random.Random(3)
+    series = {k: [pick.choice([None, *range(70, 110)]) for _ in range(500)] for k in (1, 2)} | {3: [100] * 400, 4: [None, None, 100, 90, 91, 89, *[120] * 400]}
+    rows = [(k, day(i), None if c is None else D(c)) for k, closes in series.items() for i, c in enumerate(closes)]
+    got = timing_studies.pullback_outcomes(spark.createDataFrame(rows, "k int, trade_date date, close_price decimal(8,2)"), ["k"], horizons=(1,))
+    want = {}
+    for k, closes in series.items():
+        high = [max((c for c in closes[: i + 1] if c), default=None) for i in range(len(closes))]
+        for i, c in enumerate(closes):
+            if i and high[i] is not None and high[i] == high[i - 1]:
+                continue
+            target = day(i).replace(year=day(i).year + 1)
+            out = min((target - START).days, len(closes) - 1)
+            price = closes[out] if c and target <= day(len(closes) - 1) else None
+            lower = [next((j for j in range(i + 1, len(closes)) if closes[j] and closes[j] * 100 <= high[j] * (100 - p)), out) for p in timing_studies.PULLBACKS]
+            want[k, day(i)] = [price and round(price / c - 1, 4), *[closes[j] if price and j < out else None for j in lower]]
+            want[k, day(i)][1:] = [b and round(price / b - 1, 4) for b in want[k, day(i)][1:]]
+    found = {(r["k"], r["trade_date"]): tuple(r)[2:] for r in got.collect()}
+    assert found.keys() == want.keys()
+    for key, values in want.items():
+        if values[0] is not None:
+            assert [None if v is None else float(v) for v in found[key]] == pytest.approx(values, abs=1.1e-4)
+
+
 def test_known_and_final_highs_agree_without_late_rows(spark, scratch):
     write_feed(spark, scratch, {k: [(day(i), (i * k) % 17 + i // 5) for i in range(1, 60)] for k in (1, 2, 3)}, {})
     found = timing_studies.point_in_time_high_report(spark, scratch).first()
