@@ -40,15 +40,16 @@ class FeedStream:
         """Merges one micro-batch and refreshes the derived views it affects (idempotent per batch id)."""
         rows = batch.select(*FEED_COLUMNS)
         done, buckets = self.closes.progress() or (-1, buckets_for(rows.count()))
+        pending = [(t, view) for t, view in self.derived.values() if (t.progress() or (-1,))[0] < batch_id]
+        if done >= batch_id and not pending:
+            return
+        changed = touched_parts(rows, buckets)
         if done < batch_id:
-            merge_closes(self.closes, rows, batch_id, buckets)
+            merge_closes(self.closes, rows, batch_id, buckets, changed)
             self.closes.advance(batch_id, buckets)
-        pending = [(t, view) for t, view in self.derived.values() if (t.progress() or (-1,))[0] < batch_id]
-        if pending:
-            changed = touched_parts(rows, buckets)
-            for table, view in pending:
-                refresh_view(self.closes, table, view, changed, buckets)
-                table.advance(batch_id, buckets)
+        for table, view in pending:
+            refresh_view(self.closes, table, view, changed, buckets)
+            table.advance(batch_id, buckets)
 
     def run(self, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Processes every feed file available now under ``source_dir``, then returns."""
