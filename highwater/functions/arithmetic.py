@@ -30,8 +30,18 @@ def absolute_gain(entry: Column, exit_: Column) -> Column:
     return (exit_ - entry).cast(GAIN)
 
 
-def _cents(price: Column) -> Column:
-    return F.rint(price.cast("double") * 100)
+def whole_cents(price: Column | str) -> Column:
+    """A ``decimal(8,2)`` price as a long of whole cents."""
+    price = F.col(price) if isinstance(price, str) else price
+    return F.rint(price.cast("double") * 100).cast("bigint")
+
+
+def return_units(entry: Column, exit_: Column) -> Column:
+    """``relative_return`` of two prices in whole cents, as a long of whole ten-thousandths."""
+    zero = F.raise_error(F.lit("division by zero: an entry price is 0.00"))
+    cents = F.when(entry == 0, zero).otherwise(entry).cast("double")
+    units = (exit_.cast("double") - cents) * 10000 / cents
+    return (units + F.signum(units) * 0.5).cast("bigint")
 
 
 def relative_return(entry: Column, exit_: Column) -> Column:
@@ -43,10 +53,7 @@ def relative_return(entry: Column, exit_: Column) -> Column:
     far more than the last bit of a double, and a tie itself has no error.
     A zero entry price raises an error in every session mode.
     """
-    zero = F.raise_error(F.lit("division by zero: an entry price is 0.00"))
-    cents = _cents(F.when(entry == 0, zero).otherwise(entry))
-    units = (_cents(exit_) - cents) * 10000 / cents
-    whole = (units + F.signum(units) * 0.5).cast("bigint")
+    whole = return_units(whole_cents(entry), whole_cents(exit_))
     return (whole.cast(DecimalType(18, 0)) * F.lit(Decimal("0.0001"))).cast(RETURN)
 
 
@@ -69,14 +76,15 @@ def exact_mean(total: Column, count: Column, scale: int = 8) -> Column:
     return F.when(count > 0, mean)
 
 
-def sum_and_count(value: Column, name: str) -> list[Column]:
+def sum_and_count(value: Column, name: str, whole: bool = False) -> list[Column]:
     """The two partial aggregates that ``exact_mean`` finishes: ``name_sum``, ``name_n``.
 
-    ``value`` is a return with 4 decimal places. Its whole ten-thousandths are
+    ``value`` is a return with 4 decimal places or, with ``whole``, one from
+    ``return_units``. Its whole ten-thousandths are
     added up as two longs, the upper and the lower bits apart: that is several
     times faster than adding wide decimals, and exact for up to 10^11 rows.
     """
-    units = F.rint(value.cast("double") * 10000).cast("bigint")
+    units = value if whole else F.rint(value.cast("double") * 10000).cast("bigint")
     upper, lower = F.sum(F.shiftright(units, _LOWER_BITS)), F.sum(units.bitwiseAND(F.lit(2**_LOWER_BITS - 1)))
     total = upper.cast(DecimalType(19, 0)) * F.lit(2**_LOWER_BITS) + lower
     return [

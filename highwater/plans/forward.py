@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from highwater.functions.arithmetic import RETURN, absolute_gain, relative_return
+from highwater.functions.arithmetic import RETURN, absolute_gain, relative_return, return_units
 from highwater.functions.dates import lookback_start, plus_years
 from highwater.operators.series import FLAG, HIGH, ORDINAL, PREV_HIGH, entry_date_filter, new_high_flag, series_window
 from highwater.operators.span_min import AFTER, BEHIND, span_levels, span_min, with_sparse_minima
@@ -86,7 +86,8 @@ def sweep_series(
 
     def exit_of(n: int) -> Column:
         target, date, close, row = plus_years("trade_date", n), *(F.col(f"h{n}_{name}") for name in ("date", "close", "row"))
-        matched = date >= lookback_start(target, tolerance_days)
+        # The target is at most 366 days a year away: exits of most rows are settled without calendar arithmetic.
+        matched = (date >= F.date_add("trade_date", 366 * n - tolerance_days)) | (date >= lookback_start(target, tolerance_days))
         fields = {"exit_date": date, "exit_row_number": row, "exit_price": close}
         if lows:
             held = row - F.col(ORDINAL)
@@ -114,12 +115,22 @@ def horizon_cutoff(last_date: Column, years: int | Column) -> Column:
     return F.add_months(last_date, years * -12)
 
 
+def horizon_finished(years: int) -> Column:
+    """True where the horizon of a swept row has finished by the end of its series.
+
+    That is certain 366 days a year before the last date: only later rows need calendar arithmetic.
+    """
+    entry, last_date = F.col("trade_date"), F.col("last_date")
+    return (F.datediff(last_date, entry) >= 366 * years) | (entry <= horizon_cutoff(last_date, years))
+
+
 def forward_returns(
     series: DataFrame,
     by: Sequence[str],
     horizons: Sequence[int] = HORIZONS,
     tolerance_days: int = TOLERANCE_DAYS,
     start_date: str | None = START_DATE,
+    whole: bool = False,
 ) -> DataFrame:
     """Per entry day: flag, ordinal and, per horizon, target, exit ordinal, exit close, gain and return.
 
@@ -130,17 +141,22 @@ def forward_returns(
     exit close, gain and return are NULL for an entry dated after the
     series' last date minus N years. Entries before ``start_date`` are dropped
     after highs, ordinals and cutoffs have seen the whole history.
+
+    With ``whole``, the closes in ``series`` are whole cents. So are all prices
+    and gains then, and returns are whole ten-thousandths. Work that only adds up
+    returns takes them so: longs are far cheaper than decimals in every step.
     """
     swept = entry_date_filter(sweep_series(series, by, horizons, tolerance_days), start_date)
+    gain_of, return_of = (lambda entry, exit_: exit_ - entry, return_units) if whole else (absolute_gain, relative_return)
     per_horizon = []
     for n in horizons:
-        open_ = ~(F.col("trade_date") > horizon_cutoff(F.col("last_date"), n))
+        open_ = horizon_finished(n)
         # Prices, not results, are blanked: Spark shares common parts only of expressions that every row evaluates.
         entry, exit_price = F.when(open_, F.col("close_price")), F.when(open_, F.col(f"h{n}.exit_price"))
         per_horizon += [
             exit_price.alias(f"yr{n}_close_price"),
-            absolute_gain(entry, exit_price).alias(f"yr{n}_gain_dollars"),
-            relative_return(entry, exit_price).alias(f"yr{n}_gain_percent"),
+            gain_of(entry, exit_price).alias(f"yr{n}_gain_dollars"),
+            return_of(entry, exit_price).alias(f"yr{n}_gain_percent"),
         ]
     return swept.select(
         *by,

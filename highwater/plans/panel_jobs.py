@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from highwater.functions.arithmetic import whole_cents
 from highwater.operators.series import FLAG, PREV_HIGH, flag_new_highs
 from highwater.plans import reports
 from highwater.plans.forward import forward_returns, forward_returns_long
@@ -46,15 +47,19 @@ def store_curated_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(load_daily_closes(feed), run_scoped_path(spark, "daily_closes_curated", tables_dir))
 
 
-def panel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated closes without arrival times and revision counts, laid out for windows over each instrument."""
-    closes = latest_closes(read_table(spark, tables_dir, "daily_closes"), "instrument_id")
+def panel_series(spark: SparkSession, tables_dir: str, whole: bool = False) -> DataFrame:
+    """The curated closes without arrival times and revision counts, laid out for windows over each instrument.
+
+    With ``whole``, closes are whole cents.
+    """
+    feed = read_table(spark, tables_dir, "daily_closes")
+    closes = latest_closes(feed.withColumn("close_price", whole_cents("close_price")) if whole else feed, "instrument_id")
     return closes.where(positive_or_null(F.col("close_price")))
 
 
-def panel_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per instrument and entry day from 1998-01-01: flags, exits, gains and returns."""
-    return forward_returns(panel_series(spark, tables_dir), BY)
+def panel_returns(spark: SparkSession, tables_dir: str, whole: bool = False) -> DataFrame:
+    """Per instrument and entry day from 1998-01-01: flags, exits, gains and returns (see ``forward_returns`` for ``whole``)."""
+    return forward_returns(panel_series(spark, tables_dir, whole), BY, whole=whole)
 
 
 def instrument_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +158,7 @@ def horizon_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def instrument_segment_mean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.segment_mean_report(panel_returns(spark, tables_dir), BY)
+    return reports.segment_mean_report(panel_returns(spark, tables_dir, whole=True), BY, whole=True)
 
 
 def instrument_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def instrument_segment_median_report(spark: SparkSession, tables_dir: str) -> Da
 
 
 def _pooled_means(spark: SparkSession, tables_dir: str, group: str) -> DataFrame:
-    sums = reports.segment_sums(panel_returns(spark, tables_dir), BY)
+    sums = reports.segment_sums(panel_returns(spark, tables_dir, whole=True), BY, whole=True)
     attributes = instrument_attributes if group == "exchange_code" else instrument_classes
     pooled = reports.rollup_sums(sums, attributes(spark, tables_dir), "instrument_id", [group])
     return reports.finish_segment_means(pooled, [group])
@@ -251,8 +256,8 @@ def running_high_summary(closes: DataFrame) -> DataFrame:
 
 def instrument_return_sums(closes: DataFrame) -> DataFrame:
     """Per instrument, exact sums and counts of its entries' returns, all and new-high (see ``reports.segment_sums``)."""
-    returns = forward_returns(closes.select(*BY, "trade_date", "close_price"), BY)
-    return reports.segment_sums(returns, BY)
+    series = closes.select(*BY, "trade_date", whole_cents("close_price").alias("close_price"))
+    return reports.segment_sums(forward_returns(series, BY, whole=True), BY, whole=True)
 
 
 def pooled_exchange_means(sums: DataFrame, attributes: DataFrame) -> DataFrame:

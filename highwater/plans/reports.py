@@ -63,6 +63,7 @@ def segment_sums(
     all_: bool = True,
     new: bool = True,
     entry_counts: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Exact partial sums and counts per group (and entry year when ``yearly``).
 
@@ -70,16 +71,17 @@ def segment_sums(
     over new-high entries; with ``entry_counts`` also ``entries_n`` and
     ``highs_n``, the entry days and the new-high days among them. Sums and
     counts merge by addition, so they can be rolled up to coarser groups with
-    ``rollup_sums`` before the means are finished.
+    ``rollup_sums`` before the means are finished. ``whole`` says that
+    ``returns`` holds whole ten-thousandths; sums and means are the same.
     """
     aggs = []
     if entry_counts:
         aggs += [F.count(F.lit(1)).alias("entries_n"), F.count(F.when(_is_new_high(), F.lit(1))).alias("highs_n")]
     for n in horizons:
         if all_:
-            aggs += sum_and_count(_ret(n), f"all{n}")
+            aggs += sum_and_count(_ret(n), f"all{n}", whole)
         if new:
-            aggs += sum_and_count(F.when(_is_new_high(), _ret(n)), f"new{n}")
+            aggs += sum_and_count(F.when(_is_new_high(), _ret(n)), f"new{n}", whole)
     keys = [F.col(k) for k in by]
     if yearly:
         keys.append(entry_year("trade_date").alias("trade_year"))
@@ -129,12 +131,12 @@ def mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int]
     return sums.select(*by, *[mean_from(f"all{n}").alias(f"yr{n}_gain_perc") for n in horizons])
 
 
-def segment_mean_report(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def segment_mean_report(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS, whole: bool = False) -> DataFrame:
     """Two rows per group, 'all_trades' and 'new_high_trades', with yrN_gain_perc means.
 
     The new-high row exists even when the group has no new high (NULL means).
     """
-    return finish_segment_means(segment_sums(returns, by, horizons), by, horizons)
+    return finish_segment_means(segment_sums(returns, by, horizons, whole=whole), by, horizons)
 
 
 def yearly_mean_returns(returns: DataFrame, by: Sequence[str], horizons: Sequence[int] = HORIZONS) -> DataFrame:

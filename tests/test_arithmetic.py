@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from highwater.functions.arithmetic import exact_mean, relative_return, sum_and_count
+from highwater.functions.arithmetic import exact_mean, relative_return, return_units, sum_and_count, whole_cents
 
 RETURN_CASES = [
     ("200.00", "200.01", "0.0001"),
@@ -27,6 +27,12 @@ def test_relative_return(spark, entry, exit_, expected):
     assert df.select(relative_return(F.col("a"), F.col("b")).alias("r")).first()["r"] == D(expected)
 
 
+@pytest.mark.parametrize("entry,exit_,expected", RETURN_CASES)
+def test_returns_of_whole_cents_are_whole_ten_thousandths(spark, entry, exit_, expected):
+    df = spark.createDataFrame([(D(entry), D(exit_))], "a decimal(8,2), b decimal(8,2)")
+    assert df.select(return_units(whole_cents("a"), whole_cents("b")).alias("r")).first()["r"] == D(expected) * 10000
+
+
 def test_zero_entry_price_is_an_error(spark):
     df = spark.createDataFrame([(D("0.00"), D("1.00"))], "a decimal(8,2), b decimal(8,2)")
     with pytest.raises(Exception, match="(?i)divi"):

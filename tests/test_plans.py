@@ -85,6 +85,19 @@ def test_returns_are_not_added_up_as_wide_decimals(spark, sf001, job):
     assert "partial_sum(" in plan and "partial_sum(cast(" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        panel_jobs.kind_segment_mean_report,
+        panel_jobs.instrument_segment_mean_report,
+    ],
+)
+def test_means_take_closes_as_whole_cents_from_the_first_shuffle_on(spark, sf001, job):
+    """Each close becomes a long once, before the shuffle by series, not in every later step."""
+    shuffled = _plan(job(spark, sf001)).split("Exchange hashpartitioning(instrument_id")[1:]
+    assert any("rint(" in below for below in shuffled)
+
+
 def test_only_entries_and_falls_are_sorted_backwards(spark, sf001):
     lines = _plan(timing_studies.pullback_wait_report(spark, sf001)).splitlines()
     backwards = next(i for i, line in enumerate(lines) if "Sort [" in line and "DESC" in line)
