@@ -20,25 +20,22 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from highwater.functions.arithmetic import exact_mean, mean_from, relative_return, sum_and_count
+from highwater.functions.arithmetic import exact_mean, mean_from, relative_return, return_units, sum_and_count
 from highwater.functions.dates import plus_years
 from highwater.operators.crossings import price_recoveries
 from highwater.operators.known_highs import known_new_highs
 from highwater.operators.series import FLAG, HIGH, PREV_HIGH, entry_date_filter, flag_new_highs, series_window
 from highwater.plans import reports
-from highwater.plans.forward import HORIZONS, START_DATE, horizon_cutoff, sweep_series
+from highwater.plans.forward import HORIZONS, START_DATE, horizon_finished, sweep_series
 from highwater.plans.index_jobs import BY as INDEX_BY
 from highwater.plans.index_jobs import index_series
 from highwater.plans.panel_jobs import BY, instrument_attributes, panel_returns, panel_series
+from highwater.sources.prices import last_close_date
 from highwater.sources.tables import read_table
 
 PULLBACKS = (5, 10, 20)
 
 
-def _finished(n: int) -> Column:
-    return ~(F.col("trade_date") > horizon_cutoff(F.col("last_date"), n))
-
-
 def _is_high() -> Column:
     return F.col(FLAG) == "y"
 
@@ -66,7 +63,7 @@ def pullback_outcomes(series: DataFrame, by: Sequence[str], horizons: Sequence[i
     entries = entry_date_filter(swept, START_DATE).where(_is_high())
     out = []
     for n in horizons:
-        exit_date, exit_price = F.col(f"h{n}.exit_date"), F.when(_finished(n), F.col(f"h{n}.exit_price"))
+        exit_date, exit_price = F.col(f"h{n}.exit_date"), F.when(horizon_finished(n), F.col(f"h{n}.exit_price"))
         out.append(relative_return(F.col("close_price"), exit_price).alias(f"now{n}"))
         for p in pullbacks:
             bought = F.when(F.col(f"next{p}.trade_date") < exit_date, F.col(f"next{p}.close"))
@@ -186,18 +183,17 @@ def delisting_bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Those entries end at the instrument's last close. Only entries that would
     have finished by the feed's last day count, and only delistings up to then.
     """
-    series = panel_series(spark, tables_dir)
-    latest = series.agg(F.max("trade_date").alias("latest"))  # a single row
-    whole = Window.partitionBy(*BY).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    swept = sweep_series(series, BY).withColumn("last_close", F.last("close_price", ignorenulls=True).over(whole))
-    entries = entry_date_filter(swept, START_DATE).crossJoin(F.broadcast(latest))
+    latest = last_close_date(read_table(spark, tables_dir, "daily_closes"), "instrument_id")
+    to_the_end = series_window(BY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    series = panel_series(spark, tables_dir, whole=True).withColumn("last_close", F.last("close_price", ignorenulls=True).over(to_the_end))
+    entries = entry_date_filter(sweep_series(series, BY, keep=["last_close"]), START_DATE).crossJoin(F.broadcast(latest))
     sums = [F.max("latest").alias("latest")]
     for n in HORIZONS:
         due = F.col("trade_date") <= plus_years(F.col("latest"), -n)
-        ordinary = relative_return(F.col("close_price"), F.when(_finished(n), F.col(f"h{n}.exit_price")))
-        closing = relative_return(F.col("close_price"), F.when(~_finished(n) & due, F.col("last_close")))
+        ordinary = return_units(F.col("close_price"), F.when(horizon_finished(n), F.col(f"h{n}.exit_price")))
+        closing = return_units(F.col("close_price"), F.when(~horizon_finished(n) & due, F.col("last_close")))
         for name, value in (("ordinary", ordinary), ("closing", closing)):
-            sums += sum_and_count(value, f"{name}_all{n}") + sum_and_count(F.when(_is_high(), value), f"{name}_new{n}")
+            sums += sum_and_count(value, f"{name}_all{n}", whole=True) + sum_and_count(F.when(_is_high(), value), f"{name}_new{n}", whole=True)
     per_instrument = entries.groupBy(*BY).agg(*sums).join(read_table(spark, tables_dir, "instruments").select(*BY, "delisted_on"), BY)
     gone = F.col("delisted_on") <= F.col("latest")
     kept = [F.when(gone, F.col(c)).otherwise(0).alias(c) if c.startswith("closing") else c for c in per_instrument.columns if c not in ("latest", "delisted_on")]

@@ -223,6 +223,22 @@ def positive_or_null(close: Column) -> Column:
     return close.isNull() | (close > 0)
 
 
+def last_close_date(feed: DataFrame, series: str) -> DataFrame:
+    """The last day with a usable chosen close in any series, as the only row and column, ``latest``.
+
+    If the last usable row of a series is dated after all its unusable ones, its day
+    has a usable close whichever row is chosen. So the latest such day is a lower
+    bound, and closes need choosing only from there on.
+    """
+    usable = positive_or_null(F.col("close_price"))
+    last_rows = feed.groupBy(series).agg(
+        F.max(F.when(usable, F.col("trade_date"))).alias("usable"), F.max(F.when(~usable, F.col("trade_date"))).alias("unusable")
+    )
+    bound = last_rows.where("unusable IS NULL OR usable > unusable").agg(F.max("usable"))
+    recent = feed.where(F.col("trade_date") >= F.coalesce(bound.scalar(), F.lit("0001-01-01").cast("date")))
+    return latest_closes(recent, series).where(usable).agg(F.max("trade_date").alias("latest"))
+
+
 def load_index_levels(index_levels: DataFrame) -> DataFrame:
     """Clean daily history of each benchmark index, latest revision per day.
 

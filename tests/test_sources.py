@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from highwater.plans import index_jobs
-from highwater.sources.prices import price_scan, price_scan_csv
+from highwater.sources.prices import last_close_date, price_scan, price_scan_csv
 from highwater.sources.tables import replace_table, stored_rows
 
 CSV_SCHEMA = StructType([StructField("trade_date", DateType()), StructField("close_price", DecimalType(8, 2))])
@@ -108,3 +108,21 @@ def test_latest_revision_matches_struct_order(spark):
     for key, members in want.items():
         best = max(members, key=order)
         assert (got[key]["close_price"], got[key]["received_at"], got[key]["revisions"]) == (best[2], best[3], len(members))
+
+
+@pytest.mark.parametrize(
+    "feed,expected",
+    [
+        # The later row of day 9 withdraws its close: day 7 is the last of series 1, day 8 that of series 2.
+        ([(1, 7, "5.00", 1), (1, 9, "5.00", 1), (1, 9, "0.00", 2), (2, 8, "4.00", 1)], 8),
+        # The later row of day 9 corrects a close of zero.
+        ([(1, 7, "5.00", 1), (1, 9, "0.00", 1), (1, 9, "5.00", 2), (2, 8, "4.00", 1)], 9),
+        # A missing close is a close; no series ends with a usable row.
+        ([(1, 5, None, 1), (1, 6, "0.00", 1)], 5),
+        ([(1, 6, "0.00", 1), (1, None, "3.00", 1)], None),
+    ],
+)
+def test_last_close_date_goes_by_chosen_closes(spark, feed, expected):
+    rows = [(i, day and dt.date(2020, 1, day), close and D(close), dt.datetime(2020, 2, at)) for i, day, close, at in feed]
+    df = spark.createDataFrame(rows, "instrument_id bigint, trade_date date, close_price decimal(8,2), received_at timestamp")
+    assert [r["latest"] for r in last_close_date(df, "instrument_id").collect()] == [expected and dt.date(2020, 1, expected)]
