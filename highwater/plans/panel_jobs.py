@@ -192,7 +192,7 @@ def kind_segment_mean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exchange_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sums = reports.segment_sums(panel_returns(spark, tables_dir), BY, yearly=True)
+    sums = reports.segment_sums(panel_returns(spark, tables_dir, whole=True), BY, yearly=True, whole=True)
     pooled = reports.rollup_sums(
         sums, instrument_attributes(spark, tables_dir), "instrument_id", ["exchange_code"], ["trade_year"]
     )
